@@ -1,0 +1,38 @@
+"""Every job that has reference SQL beside it returns the same rows as DuckDB running that SQL
+over the same Parquet tables, on the regular tables and on the copy with nulls, repeated rows
+and repeated keys."""
+
+import pytest
+
+from tests.oracle import assert_same, duck_rows
+from tillcast.plans import features, reports, sources, stats
+
+MODULES = (reports, features, sources, stats)
+
+PAIRS = [
+    (m, name)
+    for m in MODULES
+    for name in sorted(dir(m))
+    if name.endswith("_SQL") and name.isupper() and callable(getattr(m, name[:-4].lower(), None))
+]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("module,name", PAIRS, ids=[n for _, n in PAIRS])
+def test_job_matches_reference_sql(spark, module, name, folder, odd, sf001):
+    data_dir = odd if folder == "odd" else sf001
+    job = getattr(module, name[:-4].lower())
+    assert_same(job(spark, data_dir), data_dir, getattr(module, name))
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (stats.promo_effect_test, stats.PROMO_EFFECT_MOMENTS_SQL),
+        (stats.holiday_effect_test, stats.HOLIDAY_EFFECT_MOMENTS_SQL),
+        (stats.item_seasonality_test, stats.ITEM_SEASONALITY_STATISTIC_SQL),
+    ],
+)
+def test_statistics_match_reference_sql(spark, odd, job, sql):
+    cols = duck_rows(odd, sql)[0]
+    assert_same(job(spark, odd).select(*cols), odd, sql)

@@ -8,3 +8,11 @@ only where a value depends on earlier predictions or on a tree's structure.
 """
 
 __all__ = ["session"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run in Python workers (pandas UDFs, grouped and batched maps) are shipped
+# by value, so executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

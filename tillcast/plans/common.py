@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.sources import tables
 
 # Clean store-days in DuckDB: the latest delivered row per store and day.
-CLEAN_SALES_SQL = """clean as (
+CLEAN_SALES_CTE = """clean as (
   select * exclude (rn) from (
     select *, row_number() over (partition by store_id, sale_date order by loaded_at desc) rn
     from daily_sales) where rn = 1)"""
 
 # Open rows, feature rows (open with positive sales) and the enriched join in DuckDB.
-OPEN_SALES_SQL = CLEAN_SALES_SQL + """,
+OPEN_SALES_CTE = CLEAN_SALES_CTE + """,
 open_rows as (select * from clean where open = 1),
 feature_rows as (select * from clean where open = 1 and sales > 0),
 open_enriched as (select c.*, o.* exclude (store_id) from open_rows c left join outlets o using (store_id))"""

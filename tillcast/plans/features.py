@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast import session
 from tillcast.operators import features as FX
-from tillcast.plans.common import OPEN_SALES_SQL, clean_sales, trading_enriched, trading_sales
+from tillcast.plans.common import OPEN_SALES_CTE, clean_sales, trading_enriched, trading_sales
 from tillcast.sources import tables
 
 
@@ -51,7 +51,7 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FX.calendar_features(trading_sales(spark, data_dir))
 
 
-CALENDAR_FEATURES_SQL = "with " + OPEN_SALES_SQL + """
+CALENDAR_FEATURES_SQL = "with " + OPEN_SALES_CTE + """
 select store_id, sale_date, year(sale_date)::int as year, month(sale_date)::int as month, quarter(sale_date)::int as quarter,
   weekofyear(sale_date)::int week_of_year, day_of_week, (day_of_week in (6, 7))::int is_weekend,
   (day(sale_date) = 1)::int is_month_start, (sale_date = last_day(sale_date))::int is_month_end,
@@ -65,7 +65,7 @@ def holiday_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     return FX.holiday_proximity(trading_sales(spark, data_dir))
 
 
-HOLIDAY_PROXIMITY_SQL = "with " + OPEN_SALES_SQL + """,
+HOLIDAY_PROXIMITY_SQL = "with " + OPEN_SALES_CTE + """,
 h as (select *, case when coalesce(state_holiday, 'x') <> '0' then sale_date end hd from feature_rows)
 select store_id, sale_date,
   coalesce(first_value(hd ignore nulls) over (partition by store_id order by sale_date
@@ -79,7 +79,7 @@ def store_lag_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FX.store_lag_rolling(trading_sales(spark, data_dir))
 
 
-STORE_LAG_ROLLING_FEATURES_SQL = "with " + OPEN_SALES_SQL + """
+STORE_LAG_ROLLING_FEATURES_SQL = "with " + OPEN_SALES_CTE + """
 select store_id, sale_date, sales,
   lag(sales, 7) over w sales_lag_7, lag(sales, 14) over w sales_lag_14, lag(sales, 30) over w sales_lag_30,
   avg(sales) over (w rows between 7 preceding and 1 preceding)::double rolling_mean_7,
@@ -94,7 +94,7 @@ def competition_promo_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FX.competition_promo_features(trading_enriched(spark, data_dir))
 
 
-COMPETITION_PROMO_FEATURES_SQL = "with " + OPEN_SALES_SQL + """,
+COMPETITION_PROMO_FEATURES_SQL = "with " + OPEN_SALES_CTE + """,
 t as (select f.*, o.* exclude (store_id) from feature_rows f left join outlets o using (store_id)),
 m as (select median(competition_distance) md from t)
 select store_id, sale_date, coalesce(competition_distance, md)::double competition_distance,
@@ -117,7 +117,7 @@ def calendar_day_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return FX.calendar_day_lag(trading_sales(spark, data_dir))
 
 
-CALENDAR_DAY_LAG_SQL = "with " + OPEN_SALES_SQL + """,
+CALENDAR_DAY_LAG_SQL = "with " + OPEN_SALES_CTE + """,
 l as (select store_id, sale_date, sales, lag(sales, 7) over w row_lag_7, lag(sale_date, 7) over w lag_date
       from feature_rows window w as (partition by store_id order by sale_date))
 select l.store_id, l.sale_date, p.sales sales_7_days_ago, l.row_lag_7,
@@ -129,7 +129,7 @@ def recurring_holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return FX.recurring_holiday_calendar(trading_sales(spark, data_dir))
 
 
-RECURRING_HOLIDAY_CALENDAR_SQL = "with " + OPEN_SALES_SQL + """
+RECURRING_HOLIDAY_CALENDAR_SQL = "with " + OPEN_SALES_CTE + """
 select distinct month(sale_date)::int as month, day(sale_date)::int as day from feature_rows
 where coalesce(state_holiday, 'x') <> '0'"""
 
@@ -138,7 +138,7 @@ def promo_probability_by_weekday(spark: SparkSession, data_dir: str) -> DataFram
     return FX.promo_probability_by_weekday(trading_sales(spark, data_dir))
 
 
-PROMO_PROBABILITY_BY_WEEKDAY_SQL = "with " + OPEN_SALES_SQL + """
+PROMO_PROBABILITY_BY_WEEKDAY_SQL = "with " + OPEN_SALES_CTE + """
 select store_id, isodow(sale_date)::int day_of_week, avg(promo)::double promo_share,
   round_even(avg(promo), 0)::int promo_default
 from feature_rows group by 1, 2"""
@@ -149,7 +149,7 @@ def holdout_split(spark: SparkSession, data_dir: str, days: int = 42) -> DataFra
     return FX.holdout_split(tables.trading_days(clean), FX.holdout_cutoff(clean, days))
 
 
-HOLDOUT_SPLIT_SQL = "with " + OPEN_SALES_SQL + """,
+HOLDOUT_SPLIT_SQL = "with " + OPEN_SALES_CTE + """,
 c as (select max(sale_date) - 42 cutoff from clean)
 select store_id, sale_date, case when sale_date < cutoff then 'train' else 'test' end split, cutoff::date cutoff
 from feature_rows, c"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators import reports as R
-from tillcast.plans.common import OPEN_SALES_SQL, clean_sales, open_enriched, open_sales, trading_enriched, trading_sales
+from tillcast.plans.common import OPEN_SALES_CTE, clean_sales, open_enriched, open_sales, trading_enriched, trading_sales
 from tillcast.sources import tables
 
 
@@ -16,7 +16,7 @@ def demand_by_format_assortment(spark: SparkSession, data_dir: str) -> DataFrame
     return R.demand_by_format_assortment(open_enriched(spark, data_dir))
 
 
-DEMAND_BY_FORMAT_ASSORTMENT_SQL = "with " + OPEN_SALES_SQL + """
+DEMAND_BY_FORMAT_ASSORTMENT_SQL = "with " + OPEN_SALES_CTE + """
 select store_type, assortment, cast(sum(sales) as bigint) total_demand,
   cast(count(distinct store_id) as bigint) node_count,
   round(sum(sales) / count(distinct store_id), 2)::double avg_demand_per_node
@@ -27,7 +27,7 @@ def top20_demand_stores(spark: SparkSession, data_dir: str, n: int = 20) -> Data
     return R.top_demand_stores(open_enriched(spark, data_dir), n)
 
 
-TOP20_DEMAND_STORES_SQL = "with " + OPEN_SALES_SQL + """
+TOP20_DEMAND_STORES_SQL = "with " + OPEN_SALES_CTE + """
 select store_id, any_value(store_type) store_type, any_value(assortment) assortment,
   cast(sum(sales) as bigint) total_demand, round(avg(sales), 2)::double avg_daily_demand
 from open_enriched group by store_id order by total_demand desc, store_id limit 20"""
@@ -37,7 +37,7 @@ def promo_vs_nonpromo_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.promo_vs_nonpromo(open_sales(spark, data_dir))
 
 
-PROMO_VS_NONPROMO_DEMAND_SQL = "with " + OPEN_SALES_SQL + """
+PROMO_VS_NONPROMO_DEMAND_SQL = "with " + OPEN_SALES_CTE + """
 select case when promo = 1 then 'Promotional' else 'Non-Promotional' end period_type,
   count(*)::bigint days_observed, sum(sales)::bigint total_demand,
   round(avg(sales), 2)::double avg_daily_demand, round(avg(customers), 2)::double avg_daily_customers
@@ -48,7 +48,7 @@ def holiday_impact_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.holiday_impact_by_segment(open_enriched(spark, data_dir))
 
 
-HOLIDAY_IMPACT_BY_SEGMENT_SQL = "with " + OPEN_SALES_SQL + """
+HOLIDAY_IMPACT_BY_SEGMENT_SQL = "with " + OPEN_SALES_CTE + """
 select store_type distribution_segment,
   case when state_holiday <> '0' then 'Holiday' else 'Regular Day' end day_type,
   count(*)::bigint days_observed, round(avg(sales), 2)::double avg_daily_demand
@@ -59,7 +59,7 @@ def weekly_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.weekly_demand_trend(open_sales(spark, data_dir))
 
 
-WEEKLY_DEMAND_TREND_SQL = "with " + OPEN_SALES_SQL + """
+WEEKLY_DEMAND_TREND_SQL = "with " + OPEN_SALES_CTE + """
 select strftime(sale_date, '%Y-%W') year_week, sum(sales)::bigint total_demand,
   round(avg(sales), 2)::double avg_daily_demand
 from open_rows group by 1"""
@@ -69,7 +69,7 @@ def monthly_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.monthly_demand_trend(open_sales(spark, data_dir))
 
 
-MONTHLY_DEMAND_TREND_SQL = "with " + OPEN_SALES_SQL + """
+MONTHLY_DEMAND_TREND_SQL = "with " + OPEN_SALES_CTE + """
 select strftime(sale_date, '%Y-%m') year_month, sum(sales)::bigint total_demand,
   round(avg(sales), 2)::double avg_daily_demand
 from open_rows group by 1"""
@@ -79,7 +79,7 @@ def network_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.network_daily_demand(open_sales(spark, data_dir))
 
 
-NETWORK_DAILY_DEMAND_SQL = "with " + OPEN_SALES_SQL + """
+NETWORK_DAILY_DEMAND_SQL = "with " + OPEN_SALES_CTE + """
 select sale_date, sum(sales)::bigint total_sales, count(*)::bigint open_stores from open_rows group by 1"""
 
 
@@ -87,7 +87,7 @@ def network_total_and_top_store(spark: SparkSession, data_dir: str) -> DataFrame
     return R.network_total_and_top_store(open_sales(spark, data_dir))
 
 
-NETWORK_TOTAL_AND_TOP_STORE_SQL = "with " + OPEN_SALES_SQL + """,
+NETWORK_TOTAL_AND_TOP_STORE_SQL = "with " + OPEN_SALES_CTE + """,
 per_store as (select store_id, sum(sales) total from open_rows group by 1)
 select (select sum(total) from per_store)::bigint grand_total, (select count(*) from per_store)::bigint stores,
   store_id::bigint top_store_id, total::bigint top_store_total
@@ -98,7 +98,7 @@ def format_month_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.format_month_heatmap(trading_enriched(spark, data_dir, how="inner"))
 
 
-FORMAT_MONTH_HEATMAP_SQL = "with " + OPEN_SALES_SQL + """,
+FORMAT_MONTH_HEATMAP_SQL = "with " + OPEN_SALES_CTE + """,
 t as (select f.*, o.store_type from feature_rows f join outlets o using (store_id))
 select store_type, """ + ", ".join(
     f"avg(sales) filter (where month(sale_date) = {m})::double m{m:02d}" for m in range(1, 13)
@@ -110,7 +110,7 @@ def annual_run_rate(spark: SparkSession, data_dir: str, target_stores: int = R.T
     return R.annual_run_rate(trading_sales(spark, data_dir), target_stores)
 
 
-ANNUAL_RUN_RATE_SQL = "with " + OPEN_SALES_SQL + """
+ANNUAL_RUN_RATE_SQL = "with " + OPEN_SALES_CTE + """
 select avg(sales)::double mean_daily_sales, count(distinct store_id)::bigint stores,
   (avg(sales) * 365 * count(distinct store_id))::double run_rate_current, (avg(sales) * 365 * 500)::double run_rate_target
 from feature_rows"""
@@ -121,7 +121,7 @@ def enriched_null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.null_report(enriched, tables.ENRICHED_COLUMNS, 10)
 
 
-ENRICHED_NULL_REPORT_SQL = "with " + OPEN_SALES_SQL.replace("open_rows c left join", "clean c left join") + """,
+ENRICHED_NULL_REPORT_SQL = "with " + OPEN_SALES_CTE.replace("open_rows c left join", "clean c left join") + """,
 counts as (unpivot (select """ + ", ".join(
     f"count(*) filter (where {c} is null) as {c}" for c in tables.ENRICHED_COLUMNS
 ) + """ from open_enriched) on columns(*) into name column_name value null_count)
