@@ -5,9 +5,9 @@ and repeated keys."""
 import pytest
 
 from tests.oracle import assert_same, duck_rows
-from tillcast.plans import features, reports, sources, stats
+from tillcast.plans import features, forecast, procurement, reports, sources, stats
 
-MODULES = (reports, features, sources, stats)
+MODULES = (reports, features, sources, stats, forecast, procurement)
 
 PAIRS = [
     (m, name)

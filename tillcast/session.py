@@ -16,12 +16,15 @@ from pyspark.sql import SparkSession
 _LOCK = threading.Lock()
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tillcast") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tillcast", driver_memory: str = "12g"
+) -> SparkSession:
     """A session configured the way the jobs expect: UTC, AQE on, Arrow on, no UI."""
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
