@@ -122,6 +122,9 @@ class LeafPaths:
     value: np.ndarray  # (L,) leaf value times tree weight
     width: int
 
+    def to_arrays(self) -> dict:
+        return dict(self.__dict__)
+
     def expected_value(self) -> float:
         return float(np.sum(self.value * np.prod(self.z, axis=1)))
 
@@ -188,18 +191,20 @@ def tree_shap(paths: LeafPaths, x: np.ndarray, n_features: int, max_cells: int =
             shifted = np.zeros_like(poly)
             shifted[:, :, 1:] = poly[:, :, :-1]
             poly = poly * zj[..., None] + shifted * oj[..., None]
-        contrib = np.zeros((c, L, D))
+        # Σ_d w_d q_d of Π_{j≠i}: for o_i = 0 the factor is the constant z_i, so it is the
+        # weighted sum of the full product divided by z_i; for o_i = 1 the factor (z_i + u) is
+        # divided out by synthetic division from the top coefficient down.
+        full = poly[:, :, :D] @ weights
+        contrib = np.empty((c, L, D))
         for i in range(D):
-            zi = np.broadcast_to(z[:, :, i], (c, L))
+            zi = z[:, :, i]
             oi = o[:, :, i]
-            # Divide out the factor (z_i + o_i u): synthetic division where o_i = 1, scaling otherwise.
-            q = np.zeros((c, L, D))
-            q[:, :, D - 1] = poly[:, :, D]
+            q = poly[:, :, D]
+            acc = weights[D - 1] * q
             for k in range(D - 1, 0, -1):
-                q[:, :, k - 1] = poly[:, :, k] - zi * q[:, :, k]
-            scaled = poly[:, :, :D] / zi[..., None]
-            q = np.where(oi[..., None] > 0, q, scaled)
-            contrib[:, :, i] = (oi - zi) * (q @ weights)
+                q = poly[:, :, k] - zi * q
+                acc = acc + weights[k - 1] * q
+            contrib[:, :, i] = (oi - zi) * np.where(oi > 0, acc, full / zi)
         contrib *= paths.value[None, :, None]
         phi[start:start + c] = contrib.reshape(c, L * D) @ onehot
     return phi
