@@ -5,9 +5,9 @@ and repeated keys."""
 import pytest
 
 from tests.oracle import assert_same, duck_rows
-from tillcast.plans import features, forecast, procurement, reports, sources, stats
+from tillcast.plans import features, forecast, ingest, procurement, reports, sources, stats
 
-MODULES = (reports, features, sources, stats, forecast, procurement)
+MODULES = (reports, features, sources, stats, forecast, procurement, ingest)
 
 PAIRS = [
     (m, name)
@@ -36,3 +36,15 @@ def test_job_matches_reference_sql(spark, module, name, folder, odd, sf001):
 def test_statistics_match_reference_sql(spark, odd, job, sql):
     cols = duck_rows(odd, sql)[0]
     assert_same(job(spark, odd).select(*cols), odd, sql)
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (ingest.upsert_daily_sales, ingest.STORE_DAY_TABLE_SQL),
+        (ingest.daily_sales_stream_ingest, ingest.STORE_DAY_TABLE_SQL),
+        (ingest.streaming_network_demand, reports.NETWORK_DAILY_DEMAND_SQL),
+    ],
+)
+def test_upserts_equal_latest_delivery_per_store_day(spark, odd, job, sql):
+    assert_same(job(spark, odd), odd, sql)
