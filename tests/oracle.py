@@ -1,4 +1,4 @@
-"""Compare a Spark job with DuckDB reference SQL over the same Parquet tables."""
+"""Compare a Spark job with a DuckDB statement of its expected result over the same Parquet tables."""
 
 from __future__ import annotations
 

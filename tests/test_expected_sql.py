@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it returns the same rows as DuckDB running that SQL
+"""Every job that has a SQL statement of its result beside it returns the same rows as DuckDB running that SQL
 over the same Parquet tables, on the regular tables and on the copy with nulls, repeated rows
 and repeated keys."""
 
@@ -19,7 +19,7 @@ PAIRS = [
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 @pytest.mark.parametrize("module,name", PAIRS, ids=[n for _, n in PAIRS])
-def test_job_matches_reference_sql(spark, module, name, folder, odd, sf001):
+def test_job_matches_expected_sql(spark, module, name, folder, odd, sf001):
     data_dir = odd if folder == "odd" else sf001
     job = getattr(module, name[:-4].lower())
     assert_same(job(spark, data_dir), data_dir, getattr(module, name))
@@ -33,7 +33,7 @@ def test_job_matches_reference_sql(spark, module, name, folder, odd, sf001):
         (stats.item_seasonality_test, stats.ITEM_SEASONALITY_STATISTIC_SQL),
     ],
 )
-def test_statistics_match_reference_sql(spark, odd, job, sql):
+def test_statistics_match_expected_sql(spark, odd, job, sql):
     cols = duck_rows(odd, sql)[0]
     assert_same(job(spark, odd).select(*cols), odd, sql)
 

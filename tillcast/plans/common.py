@@ -1,5 +1,5 @@
 """Shared inputs of the jobs: clean store-days, feature rows and the DuckDB building blocks
-of the reference SQL that tests compare the jobs with."""
+of the SQL statements of expected results that tests compare the jobs with."""
 
 from __future__ import annotations
 
