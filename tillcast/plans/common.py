@@ -20,21 +20,28 @@ feature_rows as (select * from clean where open = 1 and sales > 0),
 open_enriched as (select c.*, o.* exclude (store_id) from open_rows c left join outlets o using (store_id))"""
 
 
-def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.clean_sales_for(spark, data_dir)
+def clean_sales(spark: SparkSession, data_dir: str, columns: list[str] | None = None, cluster_by_store: bool = False) -> DataFrame:
+    """Latest delivery per store-day, carrying ``columns`` (all when None)."""
+    return tables.clean_sales_for(spark, data_dir, columns, cluster_by_store)
 
 
-def open_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.open_days(clean_sales(spark, data_dir))
+def _with(columns: list[str] | None, *needed: str) -> list[str] | None:
+    return None if columns is None else list(dict.fromkeys([*columns, *needed]))
 
 
-def trading_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.trading_days(clean_sales(spark, data_dir))
+def open_sales(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return tables.open_days(clean_sales(spark, data_dir, _with(columns, "open")))
 
 
-def open_enriched(spark: SparkSession, data_dir: str, how: str = "left") -> DataFrame:
-    return tables.enrich(open_sales(spark, data_dir), tables.read_outlets(spark, data_dir), how)
+def trading_sales(spark: SparkSession, data_dir: str, columns: list[str] | None = None, cluster_by_store: bool = False) -> DataFrame:
+    return tables.trading_days(clean_sales(spark, data_dir, _with(columns, "open", "sales"), cluster_by_store))
 
 
-def trading_enriched(spark: SparkSession, data_dir: str, how: str = "left") -> DataFrame:
-    return tables.enrich(trading_sales(spark, data_dir), tables.read_outlets(spark, data_dir), how)
+def open_enriched(spark: SparkSession, data_dir: str, how: str = "left", columns: list[str] | None = None) -> DataFrame:
+    return tables.enrich(open_sales(spark, data_dir, columns), tables.read_outlets(spark, data_dir), how)
+
+
+def trading_enriched(
+    spark: SparkSession, data_dir: str, how: str = "left", columns: list[str] | None = None, cluster_by_store: bool = False
+) -> DataFrame:
+    return tables.enrich(trading_sales(spark, data_dir, columns, cluster_by_store), tables.read_outlets(spark, data_dir), how)

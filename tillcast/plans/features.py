@@ -11,6 +11,10 @@ from tillcast.plans.common import OPEN_SALES_CTE, clean_sales, trading_enriched,
 from tillcast.sources import tables
 
 
+# Sales columns the store feature table reads.
+FEATURE_SALES_COLUMNS = ["sales", "day_of_week", "promo", "state_holiday", "school_holiday"]
+
+
 def write_table(df: DataFrame, path: str, cluster_by: list[str] | None = None, sort_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing what this run wrote there) and read it back.
 
@@ -29,7 +33,7 @@ def write_table(df: DataFrame, path: str, cluster_by: list[str] | None = None, s
 
 def store_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store-day feature table as a plan (not stored)."""
-    return FX.store_features(trading_enriched(spark, data_dir))
+    return FX.store_features(trading_enriched(spark, data_dir, columns=FEATURE_SALES_COLUMNS, cluster_by_store=True))
 
 
 def store_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +52,7 @@ def stored_store_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FX.calendar_features(trading_sales(spark, data_dir))
+    return FX.calendar_features(trading_sales(spark, data_dir, ["day_of_week", "promo", "state_holiday", "school_holiday"]))
 
 
 CALENDAR_FEATURES_SQL = "with " + OPEN_SALES_CTE + """
@@ -62,7 +66,7 @@ from feature_rows"""
 
 
 def holiday_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FX.holiday_proximity(trading_sales(spark, data_dir))
+    return FX.holiday_proximity(trading_sales(spark, data_dir, ["state_holiday"], cluster_by_store=True))
 
 
 HOLIDAY_PROXIMITY_SQL = "with " + OPEN_SALES_CTE + """,
@@ -76,7 +80,7 @@ from h"""
 
 
 def store_lag_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FX.store_lag_rolling(trading_sales(spark, data_dir))
+    return FX.store_lag_rolling(trading_sales(spark, data_dir, ["sales"], cluster_by_store=True))
 
 
 STORE_LAG_ROLLING_FEATURES_SQL = "with " + OPEN_SALES_CTE + """
@@ -91,7 +95,7 @@ from feature_rows window w as (partition by store_id order by sale_date)"""
 
 
 def competition_promo_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FX.competition_promo_features(trading_enriched(spark, data_dir))
+    return FX.competition_promo_features(trading_enriched(spark, data_dir, columns=["sales"]))
 
 
 COMPETITION_PROMO_FEATURES_SQL = "with " + OPEN_SALES_CTE + """,
@@ -114,7 +118,7 @@ from t, m"""
 
 
 def calendar_day_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FX.calendar_day_lag(trading_sales(spark, data_dir))
+    return FX.calendar_day_lag(trading_sales(spark, data_dir, ["sales"], cluster_by_store=True))
 
 
 CALENDAR_DAY_LAG_SQL = "with " + OPEN_SALES_CTE + """,
@@ -126,7 +130,7 @@ from l left join feature_rows p on p.store_id = l.store_id and p.sale_date = l.s
 
 
 def recurring_holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FX.recurring_holiday_calendar(trading_sales(spark, data_dir))
+    return FX.recurring_holiday_calendar(trading_sales(spark, data_dir, ["state_holiday"]))
 
 
 RECURRING_HOLIDAY_CALENDAR_SQL = "with " + OPEN_SALES_CTE + """
@@ -135,7 +139,7 @@ where coalesce(state_holiday, 'x') <> '0'"""
 
 
 def promo_probability_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FX.promo_probability_by_weekday(trading_sales(spark, data_dir))
+    return FX.promo_probability_by_weekday(trading_sales(spark, data_dir, ["promo"]))
 
 
 PROMO_PROBABILITY_BY_WEEKDAY_SQL = "with " + OPEN_SALES_CTE + """
@@ -145,7 +149,7 @@ from feature_rows group by 1, 2"""
 
 
 def holdout_split(spark: SparkSession, data_dir: str, days: int = 42) -> DataFrame:
-    clean = clean_sales(spark, data_dir)
+    clean = clean_sales(spark, data_dir, ["open", "sales"])
     return FX.holdout_split(tables.trading_days(clean), FX.holdout_cutoff(clean, days))
 
 

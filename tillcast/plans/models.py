@@ -30,7 +30,7 @@ _FOREST_CACHE: dict[tuple, tuple[str, trees.FlatForest]] = {}
 
 def cutoff_date(spark: SparkSession, data_dir: str, days: int = 42):
     """The holdout cutoff as a scalar-subquery column."""
-    return FX.holdout_cutoff(clean_sales(spark, data_dir), days)
+    return FX.holdout_cutoff(clean_sales(spark, data_dir, []), days)
 
 
 def complete_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def train_global_boosted_trees(spark: SparkSession, data_dir: str, **overrides)
 def benchmark_store(spark: SparkSession, data_dir: str, preferred: int = BENCHMARK_STORE) -> int:
     """The preferred benchmark store when it trades, else the store with the largest total
     sales (ties to the smaller id)."""
-    totals = trading_sales(spark, data_dir).groupBy("store_id").agg(F.sum("sales").alias("total"))
+    totals = trading_sales(spark, data_dir, ["sales"]).groupBy("store_id").agg(F.sum("sales").alias("total"))
     row = totals.agg(
         F.max(F.when(F.col("store_id") == preferred, F.col("store_id"))).alias("preferred"),
         F.max_by("store_id", F.struct(F.col("total"), -F.col("store_id"))).alias("largest"),
@@ -112,9 +112,11 @@ def _dense_training_series(trading: DataFrame, cutoff) -> DataFrame:
     return g.select("store_id", "day", value.alias("value"))
 
 
-def per_store_seasonal_ar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly-seasonal ARIMA-style baseline for every store, forecast over the holdout days."""
-    clean = clean_sales(spark, data_dir)
+def per_store_seasonal_ar(spark: SparkSession, data_dir: str, store: int | None = None) -> DataFrame:
+    """Weekly-seasonal ARIMA-style baseline for every store (or one), forecast over the holdout days."""
+    clean = clean_sales(spark, data_dir, ["open", "sales"], cluster_by_store=True)
+    if store is not None:
+        clean = clean.where(F.col("store_id") == F.lit(store))
     trading = clean.where((F.col("open") == 1) & (F.col("sales") > 0))
     cutoff = FX.holdout_cutoff(clean)
     last_day = clean.select(F.max("sale_date")).scalar()
@@ -123,9 +125,11 @@ def per_store_seasonal_ar(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.seasonal_ar_forecasts(_dense_training_series(trading, cutoff), days)
 
 
-def per_store_additive_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Additive trend + seasonality + regressor baseline for every store over its holdout rows."""
-    clean = clean_sales(spark, data_dir)
+def per_store_additive_trend(spark: SparkSession, data_dir: str, store: int | None = None) -> DataFrame:
+    """Additive trend + seasonality + regressor baseline for every store (or one) over its holdout rows."""
+    clean = clean_sales(spark, data_dir, ["open", "sales", "promo", "state_holiday", "school_holiday"], cluster_by_store=True)
+    if store is not None:
+        clean = clean.where(F.col("store_id") == F.lit(store))
     cutoff = FX.holdout_cutoff(clean)
     rows = clean.where((F.col("open") == 1) & (F.col("sales") > 0)).withColumn("is_holiday", holiday_flag(F.col("state_holiday")))
     return M.additive_trend_forecasts(rows.where(F.col("sale_date") < cutoff), rows.where(F.col("sale_date") >= cutoff))
@@ -141,13 +145,13 @@ def model_comparison_and_selection(spark: SparkSession, data_dir: str, store: in
     for kind, df in scored.items():
         parts.append(df.withColumn("model", F.lit(kind)).withColumn("scope", F.lit("global")))
         parts.append(df.where(F.col("store_id") == bench).withColumn("model", F.lit(kind)).withColumn("scope", F.lit("store")))
-    clean = clean_sales(spark, data_dir)
+    clean = clean_sales(spark, data_dir, ["open", "sales"])
     cutoff = FX.holdout_cutoff(clean)
     bench_holdout = clean.where(
         (F.col("store_id") == bench) & (F.col("open") == 1) & (F.col("sales") > 0) & (F.col("sale_date") >= cutoff)
     ).select("store_id", "sale_date", F.col("sales").alias("actual"))
-    for kind, preds in (("seasonal_ar", per_store_seasonal_ar(spark, data_dir)), ("additive_trend", per_store_additive_trend(spark, data_dir))):
-        p = preds.where(F.col("store_id") == bench)
+    for kind, preds in (("seasonal_ar", per_store_seasonal_ar(spark, data_dir, bench)), ("additive_trend", per_store_additive_trend(spark, data_dir, bench))):
+        p = preds
         parts.append(bench_holdout.join(p, ["store_id", "sale_date"]).withColumn("model", F.lit(kind)).withColumn("scope", F.lit("store")))
     union = parts[0]
     for p in parts[1:]:

@@ -13,7 +13,7 @@ from tillcast.sources import tables
 
 
 def demand_by_format_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.demand_by_format_assortment(open_enriched(spark, data_dir))
+    return R.demand_by_format_assortment(open_enriched(spark, data_dir, columns=["sales"]))
 
 
 DEMAND_BY_FORMAT_ASSORTMENT_SQL = "with " + OPEN_SALES_CTE + """
@@ -24,7 +24,7 @@ from open_enriched group by 1, 2"""
 
 
 def top20_demand_stores(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    return R.top_demand_stores(open_enriched(spark, data_dir), n)
+    return R.top_demand_stores(open_enriched(spark, data_dir, columns=["sales"]), n)
 
 
 TOP20_DEMAND_STORES_SQL = "with " + OPEN_SALES_CTE + """
@@ -34,7 +34,7 @@ from open_enriched group by store_id order by total_demand desc, store_id limit
 
 
 def promo_vs_nonpromo_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.promo_vs_nonpromo(open_sales(spark, data_dir))
+    return R.promo_vs_nonpromo(open_sales(spark, data_dir, ["sales", "customers", "promo"]))
 
 
 PROMO_VS_NONPROMO_DEMAND_SQL = "with " + OPEN_SALES_CTE + """
@@ -45,7 +45,7 @@ from open_rows group by 1"""
 
 
 def holiday_impact_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.holiday_impact_by_segment(open_enriched(spark, data_dir))
+    return R.holiday_impact_by_segment(open_enriched(spark, data_dir, columns=["sales", "state_holiday"]))
 
 
 HOLIDAY_IMPACT_BY_SEGMENT_SQL = "with " + OPEN_SALES_CTE + """
@@ -56,7 +56,7 @@ from open_enriched group by 1, 2"""
 
 
 def weekly_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.weekly_demand_trend(open_sales(spark, data_dir))
+    return R.weekly_demand_trend(open_sales(spark, data_dir, ["sales"]))
 
 
 WEEKLY_DEMAND_TREND_SQL = "with " + OPEN_SALES_CTE + """
@@ -66,7 +66,7 @@ from open_rows group by 1"""
 
 
 def monthly_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.monthly_demand_trend(open_sales(spark, data_dir))
+    return R.monthly_demand_trend(open_sales(spark, data_dir, ["sales"]))
 
 
 MONTHLY_DEMAND_TREND_SQL = "with " + OPEN_SALES_CTE + """
@@ -76,7 +76,7 @@ from open_rows group by 1"""
 
 
 def network_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.network_daily_demand(open_sales(spark, data_dir))
+    return R.network_daily_demand(open_sales(spark, data_dir, ["sales"]))
 
 
 NETWORK_DAILY_DEMAND_SQL = "with " + OPEN_SALES_CTE + """
@@ -84,7 +84,7 @@ select sale_date, sum(sales)::bigint total_sales, count(*)::bigint open_stores f
 
 
 def network_total_and_top_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.network_total_and_top_store(open_sales(spark, data_dir))
+    return R.network_total_and_top_store(open_sales(spark, data_dir, ["sales"]))
 
 
 NETWORK_TOTAL_AND_TOP_STORE_SQL = "with " + OPEN_SALES_CTE + """,
@@ -95,7 +95,7 @@ from per_store order by total desc, store_id limit 1"""
 
 
 def format_month_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.format_month_heatmap(trading_enriched(spark, data_dir, how="inner"))
+    return R.format_month_heatmap(trading_enriched(spark, data_dir, how="inner", columns=["sales"]))
 
 
 FORMAT_MONTH_HEATMAP_SQL = "with " + OPEN_SALES_CTE + """,
@@ -107,7 +107,7 @@ from t group by store_type"""
 
 
 def annual_run_rate(spark: SparkSession, data_dir: str, target_stores: int = R.TARGET_NETWORK_STORES) -> DataFrame:
-    return R.annual_run_rate(trading_sales(spark, data_dir), target_stores)
+    return R.annual_run_rate(trading_sales(spark, data_dir, ["sales"]), target_stores)
 
 
 ANNUAL_RUN_RATE_SQL = "with " + OPEN_SALES_CTE + """
@@ -133,7 +133,7 @@ def store_sales_history(spark: SparkSession, data_dir: str, store: int | None =
     from tillcast.operators.features import store_history
     from tillcast.plans.models import benchmark_store
 
-    clean = clean_sales(spark, data_dir)
+    clean = clean_sales(spark, data_dir, ["open", "sales", "promo", "state_holiday"])
     store_id = benchmark_store(spark, data_dir) if store is None else store
     return store_history(clean, store_id)
 

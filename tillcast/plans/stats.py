@@ -29,11 +29,11 @@ def _effect(df: DataFrame, group_a, names: tuple[str, str, str]) -> DataFrame:
 
 
 def promo_effect_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _effect(open_sales(spark, data_dir), F.col("promo") == 1, ("promo_mean", "non_promo_mean", "pct_lift"))
+    return _effect(open_sales(spark, data_dir, ["sales", "promo"]), F.col("promo") == 1, ("promo_mean", "non_promo_mean", "pct_lift"))
 
 
 def holiday_effect_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _effect(open_sales(spark, data_dir), holiday_flag(F.col("state_holiday")) == 1, ("holiday_mean", "regular_mean", "pct_diff"))
+    return _effect(open_sales(spark, data_dir, ["sales", "state_holiday"]), holiday_flag(F.col("state_holiday")) == 1, ("holiday_mean", "regular_mean", "pct_diff"))
 
 
 def _effect_sql(cond: str, names: tuple[str, str, str]) -> str:
@@ -76,7 +76,7 @@ select a.m x, b.m y, corr(a.v, b.v)::double corr from long a join long b using (
 
 
 def sales_box_summary_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.box_summary(open_enriched(spark, data_dir, how="inner"), "store_type", "sales")
+    return S.box_summary(open_enriched(spark, data_dir, how="inner", columns=["sales"]), "store_type", "sales")
 
 
 SALES_BOX_SUMMARY_BY_STORE_TYPE_SQL = "with " + OPEN_SALES_CTE + """,
@@ -90,7 +90,7 @@ from t join q using (store_type) group by q.store_type"""
 
 
 def approx_sales_quartiles_by_store_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = open_enriched(spark, data_dir, how="inner")
+    rows = open_enriched(spark, data_dir, how="inner", columns=["sales"])
     return S.approx_quantiles(rows, "store_type", "sales", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
 
 
@@ -100,7 +100,7 @@ def approx_units_quantiles_by_item(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def _network_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.network_daily_demand(open_sales(spark, data_dir))
+    return R.network_daily_demand(open_sales(spark, data_dir, ["sales"]))
 
 
 def gap_filled_network_series(spark: SparkSession, data_dir: str) -> DataFrame:

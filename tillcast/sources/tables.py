@@ -90,15 +90,22 @@ def read_weather_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "weather_feed", WEATHER_FEED_SCHEMA)
 
 
-def latest_deliveries(daily_sales: DataFrame) -> DataFrame:
+def latest_deliveries(daily_sales: DataFrame, columns: list[str] | None = None, cluster_by_store: bool = False) -> DataFrame:
     """One row per (store_id, sale_date): the delivered row with the greatest loaded_at.
 
     Rows equal in (store_id, sale_date, loaded_at) are copies, so the pick is unique.
+    ``columns`` limits the carried columns to what the caller reads, so the scan reads only
+    those (Catalyst cannot prune fields inside the aggregate's struct by itself).
+    ``cluster_by_store`` shuffles by store only: per-store windows downstream then reuse this
+    partitioning instead of shuffling again (a store holds at most one row per day).
     """
     keys = ["store_id", "sale_date"]
-    rest = [c for c in SALES_COLUMNS if c not in keys]
-    latest = F.max_by(F.struct(*[F.col(c) for c in rest]), F.col("loaded_at")).alias("r")
-    return daily_sales.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"r.{c}").alias(c) for c in rest])
+    wanted = [c for c in SALES_COLUMNS if c not in keys and (columns is None or c in columns)]
+    source = daily_sales.repartition("store_id") if cluster_by_store else daily_sales
+    if not wanted:
+        return source.select(*keys).distinct()
+    latest = F.max_by(F.struct(*[F.col(c) for c in wanted]), F.col("loaded_at")).alias("r")
+    return source.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"r.{c}").alias(c) for c in wanted])
 
 
 def is_open(df_col_open: str = "open") -> Column:
@@ -138,8 +145,8 @@ def clean_item_units(item_units: DataFrame) -> DataFrame:
     return item_units.groupBy("store_id", "item_id", "sale_date").agg(F.max("units").alias("units"))
 
 
-def clean_sales_for(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_deliveries(read_daily_sales(spark, data_dir))
+def clean_sales_for(spark: SparkSession, data_dir: str, columns: list[str] | None = None, cluster_by_store: bool = False) -> DataFrame:
+    return latest_deliveries(read_daily_sales(spark, data_dir), columns, cluster_by_store)
 
 
 def enriched_for(spark: SparkSession, data_dir: str, how: str = "left") -> DataFrame:
