@@ -52,10 +52,12 @@ def two_sample_test(df: DataFrame, group_a: Column, value: str = "sales") -> Dat
     )
 
 
-def label_codes(df: DataFrame, column: str) -> DataFrame:
-    """0-based position of each distinct non-null value in sorted order (a tiny table)."""
-    values = df.select(column).where(F.col(column).isNotNull()).distinct()
-    return values.select(column, (F.row_number().over(Window.orderBy(column)) - 1).cast("int").alias(f"{column}_code"))
+def label_code(df: DataFrame, column: str) -> Column:
+    """0-based position of the row's value among the sorted distinct non-null values of
+    ``column`` in ``df`` (-1 for null). The sorted values come from a scalar subquery (one
+    small aggregate, bounded by the number of distinct labels)."""
+    labels = df.select(F.array_sort(F.collect_set(column))).scalar()
+    return F.when(F.col(column).isNull(), F.lit(-1)).otherwise(F.array_position(labels, F.col(column)) - 1).cast("int")
 
 
 def correlation_matrix(df: DataFrame, measures: list[str]) -> DataFrame:

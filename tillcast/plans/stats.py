@@ -55,12 +55,8 @@ HOLIDAY_EFFECT_MOMENTS_SQL = _effect_sql("coalesce(state_holiday, 'x') <> '0'",
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = open_enriched(spark, data_dir).withColumn("is_holiday", holiday_flag(F.col("state_holiday")))
-    for col in ("store_type", "assortment"):
-        codes = S.label_codes(rows, col)
-        rows = rows.join(F.broadcast(codes), col, "left").withColumn(
-            f"{col}_code", F.coalesce(F.col(f"{col}_code"), F.lit(-1))
-        )
-    return S.correlation_matrix(rows, CORRELATION_MEASURES)
+    coded = rows.select("*", *[S.label_code(rows, c).alias(f"{c}_code") for c in ("store_type", "assortment")])
+    return S.correlation_matrix(coded, CORRELATION_MEASURES)
 
 
 CORRELATION_MATRIX_SQL = "with " + OPEN_SALES_CTE + """,
