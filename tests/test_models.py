@@ -10,9 +10,9 @@ from tillcast.plans import attribution, forecast, items, models, procurement, re
 
 @pytest.fixture(scope="module")
 def fitted(spark, tiny):
-    models.fitted_global_model(spark, tiny, "random_forest", numTrees=5, maxDepth=5)
-    models.fitted_global_model(spark, tiny, "boosted_trees", maxIter=8, maxDepth=4)
-    items.fitted_item_model(spark, tiny, maxIter=5, maxDepth=3)
+    models.configure_model(spark, tiny, "random_forest", numTrees=5, maxDepth=5)
+    models.configure_model(spark, tiny, "boosted_trees", maxIter=8, maxDepth=4)
+    items.configure_item_model(spark, tiny, maxIter=5, maxDepth=3)
     return models.model_comparison_and_selection(spark, tiny).collect()
 
 

@@ -127,9 +127,18 @@ def test_holdout_split_is_disjoint_and_complete(spark, odd):
 
 
 def test_delivery_merge_resumes_after_a_stop(spark, odd):
-    partial = PI.upsert_daily_sales(spark, odd, days_per_batch=200, stop_after=2)
+    partial_rows = PI.upsert_daily_sales(spark, odd, days_per_batch=200, stop_after=2).count()
     resumed = PI.upsert_daily_sales(spark, odd, days_per_batch=200)
     full = tables.latest_deliveries(tables.read_daily_sales(spark, odd))
-    assert partial.count() <= resumed.count()
+    assert 0 < partial_rows <= resumed.count()
     assert resumed.exceptAll(full.select(*resumed.columns)).count() == 0
     assert full.select(*resumed.columns).exceptAll(resumed).count() == 0
+
+
+@pytest.mark.parametrize("values", [list(range(1, 1001)), [5.0] * 50 + [1.0, 9.0], [3.5], [float(i % 7) * 0.5 - 1 for i in range(2500)]])
+def test_exact_quantiles_match_the_exact_aggregate(spark, values):
+    df = spark.createDataFrame([(float(v),) for v in values], "x double")
+    probs = [0.0, 0.1, 0.5, 0.9, 1.0]
+    want = df.agg(F.percentile("x", F.array(*[F.lit(p) for p in probs]))).first()[0]
+    got = S.exact_quantiles(df, "x", probs, accuracy=100)
+    assert got == pytest.approx(want, abs=1e-12)

@@ -204,3 +204,41 @@ def monthly_profile(rows: DataFrame, keys: list[str], value: str = "units") -> D
 
 def is_holiday_col() -> Column:
     return holiday_flag(F.col("state_holiday"))
+
+
+def exact_quantiles(df: DataFrame, column: str, probs: list[float], accuracy: int = 10_000) -> list[float | None]:
+    """Quantiles with linear interpolation between order statistics, computed exactly without
+    gathering the column into one task.
+
+    An approximate pass (rank error at most n / accuracy) brackets every needed order
+    statistic; one pass counts the values below the bracket and returns the distinct values
+    inside it with their counts (about 4·n / accuracy values per quantile, whatever n is);
+    the exact order statistics are read off those counts.
+    """
+    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+    n = values.count()
+    if n == 0:
+        return [None for _ in probs]
+    slack = 2.0 / accuracy
+    edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-slack, slack)})
+    approx = values.agg(F.percentile_approx("v", F.array(*[F.lit(e) for e in edges]), accuracy).alias("q")).first()["q"]
+    bounds = dict(zip(edges, approx))
+    out = []
+    for p in probs:
+        lo_v, hi_v = bounds[min(1.0, max(0.0, p - slack))], bounds[min(1.0, max(0.0, p + slack))]
+        below = values.where(F.col("v") < lo_v).count()
+        band = values.where(F.col("v").between(lo_v, hi_v)).groupBy("v").count().orderBy("v").collect()
+        k = p * (n - 1)
+        lo_rank, hi_rank = int(k // 1), min(n - 1, int(-(-k // 1)))
+        picks = {}
+        seen = below
+        for row in band:
+            for r in (lo_rank, hi_rank):
+                if r not in picks and seen <= r < seen + row["count"]:
+                    picks[r] = row["v"]
+            seen += row["count"]
+        if lo_rank not in picks or hi_rank not in picks:
+            # The bracket missed (only possible if the approximation broke its bound): fall back to the exact aggregate.
+            return [float(x) for x in values.agg(F.percentile("v", F.array(*[F.lit(q) for q in probs])).alias("q")).first()["q"]]
+        out.append(picks[lo_rank] + (picks[hi_rank] - picks[lo_rank]) * (k - lo_rank))
+    return out

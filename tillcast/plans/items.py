@@ -18,7 +18,7 @@ from tillcast.plans.features import stored_item_features
 ITEM_HOLDOUT_DAYS = 90
 ITEM_KEYS = ["store_id", "item_id"]
 _LOCK = threading.RLock()
-_FOREST_CACHE: dict[tuple, trees.FlatForest] = {}
+_FOREST_CACHE: dict[str, trees.FlatForest] = {}
 
 
 def _item_model_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -27,25 +27,41 @@ def _item_model_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
     return rows.where(F.col("sale_date") <= cutoff), rows.where(F.col("sale_date") > cutoff)
 
 
+_SETTINGS: dict[tuple, dict] = {}
+
+
+def configure_item_model(spark: SparkSession, data_dir: str, **params) -> None:
+    """Settings used by this run for the item model (without a call the full defaults apply)."""
+    _SETTINGS[(spark.sparkContext.applicationId, data_dir)] = dict(params)
+
+
+def item_model_path(spark: SparkSession, data_dir: str, **overrides) -> str:
+    params = {**M.BOOSTED_TREES_PARAMS, **_SETTINGS.get((spark.sparkContext.applicationId, data_dir), {}), **overrides}
+    return session.registry_path(spark, data_dir, "item_boosted_trees", ["item_daily_units"], {**params, "max_bins": M.MAX_BINS})
+
+
 def fitted_item_model(spark: SparkSession, data_dir: str, **overrides) -> GBTRegressionModel:
-    path = session.model_path(spark, data_dir, "item_boosted_trees")
+    """The item model: loaded from the model registry when one of the same inputs and
+    settings exists, else fitted and stored there."""
+    params = {**M.BOOSTED_TREES_PARAMS, **_SETTINGS.get((spark.sparkContext.applicationId, data_dir), {}), **overrides}
+    path = item_model_path(spark, data_dir, **overrides)
     with _LOCK:
-        if not overrides:
+        try:
+            return GBTRegressionModel.load(path)
+        except Exception:
+            train, _ = _item_model_rows(spark, data_dir)
+            model = M.fit_boosted_trees(train, FX.ITEM_MODEL_INPUTS, "sales", ITEM_KEYS, **params)
             try:
-                return GBTRegressionModel.load(path)
+                model.write().save(path)
             except Exception:
                 pass
-        train, _ = _item_model_rows(spark, data_dir)
-        model = M.fit_boosted_trees(train, FX.ITEM_MODEL_INPUTS, "sales", ITEM_KEYS, **overrides)
-        model.write().overwrite().save(path)
-        _FOREST_CACHE.pop((spark.sparkContext.applicationId, data_dir), None)
-        return model
+            return model
 
 
-def item_model_training(spark: SparkSession, data_dir: str, **overrides) -> DataFrame:
+def item_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the store-article boosted trees on days up to the cutoff, score the last 90 days
     (predictions below zero become zero) and report counts and errors; metrics also go to JSON."""
-    model = fitted_item_model(spark, data_dir, **overrides)
+    model = fitted_item_model(spark, data_dir)
     train, test = _item_model_rows(spark, data_dir)
     scored = M.score(model, test, FX.ITEM_MODEL_INPUTS).withColumn("prediction", F.greatest(F.col("prediction"), F.lit(0.0)))
     metrics = M.error_metrics(scored, "sales", "prediction")
@@ -62,12 +78,12 @@ def item_model_training(spark: SparkSession, data_dir: str, **overrides) -> Data
 
 
 def item_forest(spark: SparkSession, data_dir: str) -> trees.FlatForest:
-    key = (spark.sparkContext.applicationId, data_dir)
+    path = item_model_path(spark, data_dir)
     with _LOCK:
-        if key not in _FOREST_CACHE:
+        if path not in _FOREST_CACHE:
             fitted_item_model(spark, data_dir)
-            _FOREST_CACHE[key] = trees.load_forest(spark, session.model_path(spark, data_dir, "item_boosted_trees"), "boosted_trees")
-        return _FOREST_CACHE[key]
+            _FOREST_CACHE[path] = trees.load_forest(spark, path, "boosted_trees")
+        return _FOREST_CACHE[path]
 
 
 def recursive_item_forecast(spark: SparkSession, data_dir: str, horizon: int = 7) -> DataFrame:

@@ -51,16 +51,39 @@ def _load(kind: str, path: str):
         return None
 
 
+_SETTINGS: dict[tuple, dict] = {}
+_MODELS: dict[str, object] = {}
+
+
+def configure_model(spark: SparkSession, data_dir: str, kind: str, **params) -> None:
+    """Settings used by this run for the global model ``kind`` over ``data_dir`` (for quick
+    trials; without a call the full default settings apply)."""
+    _SETTINGS[(spark.sparkContext.applicationId, data_dir, kind)] = dict(params)
+
+
+def model_settings(spark: SparkSession, data_dir: str, kind: str, **overrides) -> dict:
+    defaults = M.RANDOM_FOREST_PARAMS if kind == "random_forest" else M.BOOSTED_TREES_PARAMS
+    return {**defaults, **_SETTINGS.get((spark.sparkContext.applicationId, data_dir, kind), {}), **overrides}
+
+
 def fitted_global_model(spark: SparkSession, data_dir: str, kind: str, **overrides):
-    """The global model of ``kind`` for ``data_dir``: loaded if this run saved it, else fitted and saved."""
-    path = session.model_path(spark, data_dir, kind)
+    """The global model of ``kind`` for ``data_dir``: loaded from the model registry when a
+    model of the same inputs and settings exists, else fitted and stored there."""
+    params = model_settings(spark, data_dir, kind, **overrides)
+    path = session.registry_path(spark, data_dir, kind, ["daily_sales", "outlets"], {**params, "max_bins": M.MAX_BINS})
     with _LOCK:
-        model = None if overrides else _load(kind, path)
+        if path in _MODELS:
+            return _MODELS[path]
+        model = _load(kind, path)
         if model is None:
             train, _ = split_rows(spark, data_dir)
             fit = M.fit_random_forest if kind == "random_forest" else M.fit_boosted_trees
-            model = fit(train, FX.STORE_MODEL_INPUTS, "sales", ["store_id"], **overrides)
-            model.write().overwrite().save(path)
+            model = fit(train, FX.STORE_MODEL_INPUTS, "sales", ["store_id"], **params)
+            try:
+                model.write().save(path)
+            except Exception:
+                model = _load(kind, path) or model
+        _MODELS[path] = model
         return model
 
 

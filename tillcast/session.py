@@ -7,6 +7,8 @@ application wrote, so nothing that existed before the run is removed.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 import tempfile
 import threading
@@ -86,3 +88,30 @@ def stream_path(spark: SparkSession, data_dir: str, name: str) -> str:
 def _slug(data_dir: str) -> str:
     norm = os.path.normpath(str(data_dir)).strip("/")
     return "".join(ch if ch.isalnum() or ch in "._-" else "_" for ch in norm)[-120:] or "data"
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the files under ``paths`` (name, length, modification time), read through
+    the Hadoop file system of the session, so a changed input gives a new digest."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(conf)
+        for status in fs.listStatus(hp):
+            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+
+
+def registry_path(spark: SparkSession, data_dir: str, name: str, inputs: list[str], params: dict) -> str:
+    """Shared location of a fitted model, keyed by its input files and its parameters.
+
+    Models are written once and never replaced: another run over the same inputs with the
+    same parameters loads the stored model instead of fitting it again.
+    """
+    base = str(data_dir).rstrip("/")
+    digest = hashlib.sha1(
+        (input_fingerprint(spark, [f"{base}/{t}.parquet" for t in inputs]) + json.dumps(params, sort_keys=True, default=str)).encode()
+    ).hexdigest()[:20]
+    return f"{checkpoint_dir(spark)}/tillcast-models/{_slug(data_dir)}/{name}-{digest}"
