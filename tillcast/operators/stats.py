@@ -242,3 +242,22 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float], accuracy: in
             return [float(x) for x in values.agg(F.percentile("v", F.array(*[F.lit(q) for q in probs])).alias("q")).first()["q"]]
         out.append(picks[lo_rank] + (picks[hi_rank] - picks[lo_rank]) * (k - lo_rank))
     return out
+
+
+def seasonality_verdict(tests: DataFrame) -> DataFrame:
+    """A sentence per series from the seasonality test: seasonal with its swing between the
+    peak and trough months, or not clearly seasonal."""
+    def month_name(c: Column) -> Column:
+        return F.date_format(F.make_date(F.lit(2000), c, F.lit(1)), "MMM")
+
+    seasonal = F.concat(
+        F.lit("Seasonal (Kruskal-Wallis p = "), F.format_string("%.2e", F.col("p_value")), F.lit(", well below 0.05). Demand swings "),
+        F.format_string("%.0f", F.bround("seasonal_swing_pct", 0)), F.lit("% between the peak month ("), month_name(F.col("peak_month")),
+        F.lit(") and trough month ("), month_name(F.col("trough_month")), F.lit(")."),
+    )
+    p_text = F.coalesce(F.format_string("%.3f", F.col("p_value")), F.lit("n/a"))
+    flat = F.concat(
+        F.lit("Not clearly seasonal (Kruskal-Wallis p = "), p_text,
+        F.lit(", above 0.05) -- month-to-month demand differences aren't statistically significant for this item at this store."),
+    )
+    return tests.select("store_id", "item_id", "is_seasonal", F.when(F.col("is_seasonal"), seasonal).otherwise(flat).alias("verdict"))

@@ -138,6 +138,29 @@ def store_sales_history(spark: SparkSession, data_dir: str, store: int | None =
     return store_history(clean, store_id)
 
 
+def read_report(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
+    """A stored report (JSON or CSV with header); a missing report reads as an empty frame."""
+    try:
+        return spark.read.json(path) if fmt == "json" else spark.read.option("header", True).csv(path)
+    except Exception:
+        return spark.createDataFrame([], "report string").limit(0)
+
+
+def store_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores with trading days, ascending."""
+    return trading_sales(spark, data_dir, []).select("store_id").distinct().orderBy("store_id")
+
+
+def item_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles with recorded units, ascending."""
+    return tables.read_item_units(spark, data_dir).select("item_id").distinct().orderBy("item_id")
+
+
+def store_dates(spark: SparkSession, data_dir: str, store: int) -> DataFrame:
+    """Trading days of one store, newest first."""
+    return trading_sales(spark, data_dir, []).where(F.col("store_id") == F.lit(store)).select("sale_date").orderBy(F.col("sale_date").desc())
+
+
 # The named report library: report name -> job taking (spark, data_dir, **parameters).
 REPORT_LIBRARY: dict[str, Callable[..., DataFrame]] = {
     "demand_by_format_assortment": demand_by_format_assortment,

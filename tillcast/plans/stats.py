@@ -181,6 +181,11 @@ select store_id, item_id,
 from ps join tie using (store_id, item_id)"""
 
 
+def item_seasonality_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonality test of every store-article pair as a sentence for planners."""
+    return S.seasonality_verdict(item_seasonality_test(spark, data_dir))
+
+
 def item_monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.monthly_profile(item_rows(spark, data_dir), ["store_id", "item_id"], "units")
 
