@@ -142,3 +142,34 @@ def test_exact_quantiles_match_the_exact_aggregate(spark, values):
     want = df.agg(F.percentile("x", F.array(*[F.lit(p) for p in probs]))).first()[0]
     got = S.exact_quantiles(df, "x", probs, accuracy=100)
     assert got == pytest.approx(want, abs=1e-12)
+
+
+def _rank_error_ok(values_by_group, approx_rows, probs, names, tolerance):
+    for row in approx_rows:
+        vals = sorted(values_by_group[row[0]])
+        n = len(vals)
+        assert row["n"] == n
+        for p, name in zip(probs, names):
+            v = row[name]
+            lo = sum(1 for x in vals if x < v)
+            hi = sum(1 for x in vals if x <= v)
+            target = p * n
+            # Some rank held by the returned value lies within the tolerance of the exact rank.
+            assert lo - tolerance * n <= target <= hi + tolerance * n, (row[0], name, v, lo, hi, target)
+
+
+def test_approx_quantiles_respect_their_rank_error(spark, odd):
+    from tillcast.plans import stats as PS
+
+    rows = PS.approx_units_quantiles_by_item(spark, odd).collect()
+    units = tables.clean_item_units(tables.read_item_units(spark, odd)).where("units is not null").select("item_id", "units").collect()
+    groups = {}
+    for r in units:
+        groups.setdefault(r.item_id, []).append(r.units)
+    _rank_error_ok(groups, rows, [0.5, 0.9, 0.99], ["p50", "p90", "p99"], 0.005)
+    rows = PS.approx_sales_quartiles_by_store_type(spark, odd).collect()
+    sales = tables.enrich(tables.open_days(tables.clean_sales_for(spark, odd)), tables.read_outlets(spark, odd), "inner").select("store_type", "sales").collect()
+    groups = {}
+    for r in sales:
+        groups.setdefault(r.store_type, []).append(r.sales)
+    _rank_error_ok(groups, rows, [0.25, 0.5, 0.75], ["q1", "median", "q3"], 0.01)

@@ -161,6 +161,13 @@ def store_dates(spark: SparkSession, data_dir: str, store: int) -> DataFrame:
     return trading_sales(spark, data_dir, []).where(F.col("store_id") == F.lit(store)).select("sale_date").orderBy(F.col("sale_date").desc())
 
 
+STORE_SALES_HISTORY_SQL = "with " + OPEN_SALES_CTE + """,
+t as (select store_id, sum(sales) total from feature_rows group by 1),
+b as (select coalesce(max(store_id) filter (where store_id = 262), arg_max(store_id, (total, -store_id))) s from t)
+select sale_date, sales, promo, (case when state_holiday = '0' then 0 else 1 end)::int is_holiday
+from feature_rows, b where store_id = b.s"""
+
+
 # The named report library: report name -> job taking (spark, data_dir, **parameters).
 REPORT_LIBRARY: dict[str, Callable[..., DataFrame]] = {
     "demand_by_format_assortment": demand_by_format_assortment,
