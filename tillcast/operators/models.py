@@ -22,7 +22,7 @@ RANDOM_FOREST_PARAMS = dict(numTrees=200, maxDepth=16, minInstancesPerNode=3, se
 BOOSTED_TREES_PARAMS = dict(maxIter=400, maxDepth=7, stepSize=0.05, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42)
 MAX_BINS = 32
 # Memory for node statistics per pass; a larger budget splits more nodes per pass over the data.
-NODE_STATS_MB = 1024
+NODE_STATS_MB = 256
 # Training rows per partition beyond one partition per core.
 ROWS_PER_PARTITION = 200_000
 
