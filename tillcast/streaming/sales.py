@@ -49,10 +49,14 @@ def network_demand_stream(stream: DataFrame, table_path: str, demand_path: str,
     spark = stream.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(tables.latest_deliveries(batch), table_path, batch_id)
-        touched = batch.select("sale_date").distinct()
-        current = read_batches(spark, table_path).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        latest = tables.latest_deliveries(current.join(F.broadcast(touched), "sale_date", "left_semi"))
+        month = F.date_format("sale_date", "yyyy-MM").alias("sale_month")
+        write_batch_partition(tables.latest_deliveries(batch).select("*", month), table_path, batch_id, "sale_month")
+        touched = batch.select("sale_date", month).distinct()
+        # The semi-join on the partition column prunes the stored deltas to the touched months.
+        months = touched.select("sale_month").distinct()
+        current = read_batches(spark, table_path).where(F.col("batch_id") <= batch_id).join(F.broadcast(months), "sale_month", "left_semi")
+        current = current.join(F.broadcast(touched.select("sale_date")), "sale_date", "left_semi").drop("batch_id", "sale_month")
+        latest = tables.latest_deliveries(current)
         totals = latest.groupBy("sale_date").agg(
             F.sum(F.when(F.col("open") == 1, F.col("sales"))).alias("total_sales"),
             F.count_if(F.col("open") == 1).alias("open_stores"),

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
+    """Write ``df`` as the partition(s) of ``batch_id`` (optionally split further by
+    ``partition_by`` columns); a rerun of the batch replaces exactly these partitions."""
     out = df.withColumn("batch_id", F.lit(int(batch_id)))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("batch_id", *partition_by)
         .parquet(path)
     )
 
