@@ -205,3 +205,33 @@ select count(*)::bigint rows, count(distinct (store_id, item_id))::bigint pairs,
   count(distinct item_id)::bigint items, count(*) filter (where sale_date <= cutoff)::bigint train_rows,
   count(*) filter (where sale_date > cutoff)::bigint test_rows, any_value(cutoff)::date cutoff
 from r, c"""
+
+
+def _store_feature_table_sql() -> str:
+    base = "with " + OPEN_SALES_CTE + "\nselect store_id, sale_date, sales, promo, school_holiday from feature_rows"
+    parts = {
+        "b": base,
+        "c": CALENDAR_FEATURES_SQL,
+        "h": HOLIDAY_PROXIMITY_SQL,
+        "l": STORE_LAG_ROLLING_FEATURES_SQL,
+        "k": COMPETITION_PROMO_FEATURES_SQL,
+    }
+    source = {
+        "store_id": "b", "promo": "b", "school_holiday": "b",
+        "competition_distance": "k", "promo2": "k", "months_since_competition": "k", "has_competition_info": "k",
+        "is_promo2_month": "k", "days_to_holiday": "h", "days_since_holiday": "h",
+    }
+    for c in FX.STORE_MODEL_INPUTS:
+        if c.startswith(("store_type_", "assortment_")):
+            source[c] = "k"
+        elif c.startswith(("sales_lag_", "rolling_", "store_avg")):
+            source[c] = "l"
+        else:
+            source.setdefault(c, "c")
+    cols = ["b.sale_date", "b.sales"] + [f"{source[c]}.{c}" for c in FX.STORE_MODEL_INPUTS]
+    joins = " ".join(f"join ({sql}) {alias} on {alias}.store_id = b.store_id and {alias}.sale_date = b.sale_date" for alias, sql in parts.items() if alias != "b")
+    return f"select {', '.join(cols)} from ({parts['b']}) b {joins}"
+
+
+# The whole feature table as the join of its parts.
+STORE_FEATURE_TABLE_SQL = _store_feature_table_sql()
