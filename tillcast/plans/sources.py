@@ -25,7 +25,7 @@ def load_sales_star(spark: SparkSession, data_dir: str) -> DataFrame:
         ["store_id", "sale_date"],
     )
     outlets = write_table(tables.read_outlets(spark, data_dir), session.table_path(spark, data_dir, "outlets"))
-    enriched = tables.enrich(sales.drop("loaded_at"), outlets).select(*tables.ENRICHED_COLUMNS[:1], "sale_date", *tables.ENRICHED_COLUMNS[2:])
+    enriched = tables.enrich(sales.drop("loaded_at"), outlets).select(*tables.ENRICHED_COLUMNS)
     enriched.createOrReplaceTempView(ENRICHED_VIEW)
     return enriched
 
