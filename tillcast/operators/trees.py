@@ -12,8 +12,7 @@ the row (o = 1 if the row satisfies every split on that feature along the path,
 its cover share (z = product of child/parent cover ratios of the feature's splits). The
 Shapley value of feature i within a leaf with m path features is
 v · (o_i − z_i) · Σ_d d!(m−d−1)!/m! · c_d, with c_d the u^d coefficients of
-Π_{j≠i}(z_j + o_j·u). Paths are padded with neutral players (o = z = 1), which by the
-null-player property change no other player's value, so all leaves share one width.
+Π_{j≠i}(z_j + o_j·u); that weighted sum is evaluated by exact quadrature (see ``_shap_group``).
 """
 
 from __future__ import annotations
@@ -165,46 +164,59 @@ def shapley_weights(m: int) -> np.ndarray:
     return np.array([math.factorial(d) * math.factorial(m - d - 1) / math.factorial(m) for d in range(m)])
 
 
-def tree_shap(paths: LeafPaths, x: np.ndarray, n_features: int, max_cells: int = 4_000_000) -> np.ndarray:
-    """Path-dependent Shapley values (n × n_features) of rows ``x`` for the ensemble."""
+def tree_shap(paths: LeafPaths, x: np.ndarray, n_features: int, max_cells: int = 8_000_000) -> np.ndarray:
+    """Path-dependent Shapley values (n × n_features) of rows ``x`` for the ensemble.
+
+    Leaves are grouped by the number m of distinct features on their path, so each group is
+    evaluated at its own width (cost per row about Σ leaves_m · m²/2) instead of the widest path's.
+    """
     n = x.shape[0]
-    L, D = paths.feature.shape
-    weights = shapley_weights(D)
-    real = paths.feature >= 0
-    feat_safe = np.where(real, paths.feature, 0)
-    onehot = np.zeros((L * D, n_features))
-    flat = feat_safe.reshape(-1)
-    onehot[np.arange(L * D)[real.reshape(-1)], flat[real.reshape(-1)]] = 1.0
     phi = np.zeros((n, n_features))
-    chunk = max(1, max_cells // max(1, L * (D + 1)))
-    z = paths.z[None, :, :]
+    widths = (paths.feature >= 0).sum(axis=1)
+    for m in np.unique(widths):
+        if m == 0:
+            continue  # a single-leaf tree: a constant, part of the base value only
+        rows_m = np.nonzero(widths == m)[0]
+        _shap_group(
+            paths.feature[rows_m, :m], paths.lo[rows_m, :m], paths.hi[rows_m, :m], paths.z[rows_m, :m],
+            paths.value[rows_m], x, phi, max_cells,
+        )
+    return phi
+
+
+def _shap_group(feature, lo, hi, zs, value, x, phi, max_cells) -> None:
+    """Contributions of the leaves of one path width m.
+
+    The Shapley weights are Beta integrals, w_d = d!(m-d-1)!/m! = ∫0^1 t^d (1-t)^(m-1-d) dt, so
+    Σ_d w_d c_d over the coefficients of Π_{j≠i}(z_j + o_j u) equals
+    ∫0^1 Π_{j≠i}(z_j(1-t) + o_j t) dt, a polynomial of degree m-1 in t that Gauss–Legendre
+    quadrature with ceil(m/2) nodes integrates exactly (the identity behind Linear TreeSHAP,
+    Yu et al., 2022). For o_i = 0 the term reduces to -∫ Π_j(...)/(1-t) dt, the same for every
+    such feature of the leaf.
+    """
+    n = x.shape[0]
+    L, D = feature.shape
+    G = (D + 1) // 2
+    nodes, gw = np.polynomial.legendre.leggauss(G)
+    t = (nodes + 1.0) / 2.0
+    w = gw / 2.0
+    a = zs[:, :, None] * (1.0 - t)  # (L, D, G) factor when the row misses the feature's interval
+    b = a + t  # factor when it satisfies it
+    one_minus_z = 1.0 - zs
+    # Contributions are summed per feature with one sorted gather and a segmented sum.
+    flat = feature.reshape(-1)
+    order = np.argsort(flat, kind="stable")
+    present, starts = np.unique(flat[order], return_index=True)
+    chunk = max(1, max_cells // max(1, L * D * G))
     for start in range(0, n, chunk):
         xs = x[start:start + chunk]
-        vals = xs[:, feat_safe]  # (c, L, D)
-        o = np.where(real[None], (vals > paths.lo[None]) & (vals <= paths.hi[None]), True).astype(float)
+        vals = xs[:, feature]  # (c, L, D)
+        o = (vals > lo[None]) & (vals <= hi[None])
         c = xs.shape[0]
-        poly = np.zeros((c, L, D + 1))
-        poly[:, :, 0] = 1.0
-        for j in range(D):
-            zj = z[:, :, j]
-            oj = o[:, :, j]
-            shifted = np.zeros_like(poly)
-            shifted[:, :, 1:] = poly[:, :, :-1]
-            poly = poly * zj[..., None] + shifted * oj[..., None]
-        # Σ_d w_d q_d of Π_{j≠i}: for o_i = 0 the factor is the constant z_i, so it is the
-        # weighted sum of the full product divided by z_i; for o_i = 1 the factor (z_i + u) is
-        # divided out by synthetic division from the top coefficient down.
-        full = poly[:, :, :D] @ weights
-        contrib = np.empty((c, L, D))
-        for i in range(D):
-            zi = z[:, :, i]
-            oi = o[:, :, i]
-            q = poly[:, :, D]
-            acc = weights[D - 1] * q
-            for k in range(D - 1, 0, -1):
-                q = poly[:, :, k] - zi * q
-                acc = acc + weights[k - 1] * q
-            contrib[:, :, i] = (oi - zi) * np.where(oi > 0, acc, full / zi)
-        contrib *= paths.value[None, :, None]
-        phi[start:start + c] = contrib.reshape(c, L * D) @ onehot
-    return phi
+        fac = np.where(o[..., None], b[None], a[None])  # (c, L, D, G)
+        wf = fac.prod(axis=2) * w  # (c, L, G)
+        k0 = (wf / (1.0 - t)).sum(axis=-1)  # (c, L)
+        k1 = (wf[:, :, None, :] / b[None]).sum(axis=-1)  # (c, L, D)
+        contrib = np.where(o, one_minus_z[None] * k1, -k0[..., None]) * value[None, :, None]
+        sums = np.add.reduceat(contrib.reshape(c, L * D)[:, order], starts, axis=1)
+        phi[start:start + c, present] += sums
