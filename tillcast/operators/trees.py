@@ -200,23 +200,30 @@ def _shap_group(feature, lo, hi, zs, value, x, phi, max_cells) -> None:
     nodes, gw = np.polynomial.legendre.leggauss(G)
     t = (nodes + 1.0) / 2.0
     w = gw / 2.0
-    a = zs[:, :, None] * (1.0 - t)  # (L, D, G) factor when the row misses the feature's interval
-    b = a + t  # factor when it satisfies it
-    one_minus_z = 1.0 - zs
+    # Leaf-last layouts keep the inner loops contiguous: (D, G, L) and (G, L).
+    zT = np.ascontiguousarray(zs.T)  # (D, L)
+    a = zT[:, None, :] * (1.0 - t)[None, :, None]  # factor when the row misses the feature's interval
+    b = a + t[None, :, None]  # factor when it satisfies it
+    ratio = b / a
+    inv_b = 1.0 / b
+    base = a.prod(axis=0)  # (G, L)
+    featT, loT, hiT = feature.T, lo.T, hi.T
     # Contributions are summed per feature with one sorted gather and a segmented sum.
-    flat = feature.reshape(-1)
+    flat = featT.reshape(-1)
     order = np.argsort(flat, kind="stable")
     present, starts = np.unique(flat[order], return_index=True)
-    chunk = max(1, max_cells // max(1, L * D * G))
+    chunk = max(1, max_cells // max(1, L * (D + G)))
     for start in range(0, n, chunk):
         xs = x[start:start + chunk]
-        vals = xs[:, feature]  # (c, L, D)
-        o = (vals > lo[None]) & (vals <= hi[None])
         c = xs.shape[0]
-        fac = np.where(o[..., None], b[None], a[None])  # (c, L, D, G)
-        wf = fac.prod(axis=2) * w  # (c, L, G)
-        k0 = (wf / (1.0 - t)).sum(axis=-1)  # (c, L)
-        k1 = (wf[:, :, None, :] / b[None]).sum(axis=-1)  # (c, L, D)
-        contrib = np.where(o, one_minus_z[None] * k1, -k0[..., None]) * value[None, :, None]
-        sums = np.add.reduceat(contrib.reshape(c, L * D)[:, order], starts, axis=1)
+        vals = xs[:, featT]  # (c, D, L)
+        o = (vals > loT[None]) & (vals <= hiT[None])
+        F = np.broadcast_to(base, (c, G, L)).copy()
+        for j in range(D):
+            F *= np.where(o[:, j, None, :], ratio[j][None], 1.0)
+        F *= w[None, :, None]
+        k0 = np.einsum("cgl,g->cl", F, 1.0 / (1.0 - t))
+        k1 = np.einsum("cgl,igl->cil", F, inv_b)
+        contrib = np.where(o, (1.0 - zT)[None] * k1, -k0[:, None, :]) * value[None, None, :]
+        sums = np.add.reduceat(contrib.reshape(c, D * L)[:, order], starts, axis=1)
         phi[start:start + c, present] += sums
