@@ -66,11 +66,17 @@ def model_settings(spark: SparkSession, data_dir: str, kind: str, **overrides) -
     return {**defaults, **_SETTINGS.get((spark.sparkContext.applicationId, data_dir, kind), {}), **overrides}
 
 
+def global_model_path(spark: SparkSession, data_dir: str, kind: str, **overrides) -> str:
+    """Registry location of the global model of ``kind`` under the run's settings."""
+    params = model_settings(spark, data_dir, kind, **overrides)
+    return session.registry_path(spark, data_dir, kind, ["daily_sales", "outlets"], {**params, "max_bins": M.MAX_BINS})
+
+
 def fitted_global_model(spark: SparkSession, data_dir: str, kind: str, **overrides):
     """The global model of ``kind`` for ``data_dir``: loaded from the model registry when a
     model of the same inputs and settings exists, else fitted and stored there."""
     params = model_settings(spark, data_dir, kind, **overrides)
-    path = session.registry_path(spark, data_dir, kind, ["daily_sales", "outlets"], {**params, "max_bins": M.MAX_BINS})
+    path = global_model_path(spark, data_dir, kind, **overrides)
     with _LOCK:
         if path in _MODELS:
             return _MODELS[path]

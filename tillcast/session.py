@@ -115,3 +115,14 @@ def registry_path(spark: SparkSession, data_dir: str, name: str, inputs: list[st
         (input_fingerprint(spark, [f"{base}/{t}.parquet" for t in inputs]) + json.dumps(params, sort_keys=True, default=str)).encode()
     ).hexdigest()[:20]
     return f"{checkpoint_dir(spark)}/tillcast-models/{_slug(data_dir)}/{name}-{digest}"
+
+
+def path_state(spark: SparkSession, path: str) -> str:
+    """'complete' when ``path`` holds a finished Spark write (its _SUCCESS marker), 'partial'
+    when it exists without one, 'absent' otherwise."""
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hp):
+        return "absent"
+    return "complete" if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")) else "partial"
