@@ -52,12 +52,15 @@ def two_sample_test(df: DataFrame, group_a: Column, value: str = "sales") -> Dat
     )
 
 
-def label_code(df: DataFrame, column: str) -> Column:
-    """0-based position of the row's value among the sorted distinct non-null values of
-    ``column`` in ``df`` (-1 for null). The sorted values come from a scalar subquery (one
-    small aggregate, bounded by the number of distinct labels)."""
-    labels = df.select(F.array_sort(F.collect_set(column))).scalar()
-    return F.when(F.col(column).isNull(), F.lit(-1)).otherwise(F.array_position(labels, F.col(column)) - 1).cast("int")
+def label_codes(df: DataFrame, columns: list[str]) -> dict[str, Column]:
+    """Per column, the 0-based position of the row's value among the sorted distinct non-null
+    values of that column in ``df`` (-1 for null). All sorted value lists come from one scalar
+    subquery (a single small aggregate, bounded by the number of distinct labels)."""
+    lists = df.select(F.struct(*[F.array_sort(F.collect_set(c)).alias(c) for c in columns])).scalar()
+    return {
+        c: F.when(F.col(c).isNull(), F.lit(-1)).otherwise(F.array_position(lists[c], F.col(c)) - 1).cast("int")
+        for c in columns
+    }
 
 
 def correlation_matrix(df: DataFrame, measures: list[str]) -> DataFrame:

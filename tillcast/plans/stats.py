@@ -55,7 +55,8 @@ HOLIDAY_EFFECT_MOMENTS_SQL = _effect_sql("coalesce(state_holiday, 'x') <> '0'",
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = open_enriched(spark, data_dir).withColumn("is_holiday", holiday_flag(F.col("state_holiday")))
-    coded = rows.select("*", *[S.label_code(rows, c).alias(f"{c}_code") for c in ("store_type", "assortment")])
+    codes = S.label_codes(rows, ["store_type", "assortment"])
+    coded = rows.select("*", *[code.alias(f"{c}_code") for c, code in codes.items()])
     return S.correlation_matrix(coded, CORRELATION_MEASURES)
 
 
