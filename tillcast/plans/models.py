@@ -202,6 +202,8 @@ def promote_serving_model(spark: SparkSession, data_dir: str, kind: str) -> None
     """Save the chosen global model as the serving model and record the selection."""
     model = fitted_global_model(spark, data_dir, kind)
     model.write().overwrite().save(session.model_path(spark, data_dir, "serving"))
+    with _LOCK:
+        _MODELS.pop(session.model_path(spark, data_dir, "serving"), None)
     selection = spark.createDataFrame([(kind,)], "model string")
     selection.coalesce(1).write.mode("overwrite").json(session.report_path(spark, data_dir, "model_selection"))
     with _LOCK:
@@ -219,8 +221,13 @@ def serving_kind(spark: SparkSession, data_dir: str) -> str:
 
 
 def serving_model(spark: SparkSession, data_dir: str):
+    """The promoted model of this run (loaded once per run and input folder)."""
     kind = serving_kind(spark, data_dir)
-    return kind, _MODEL_CLASSES[kind].load(session.model_path(spark, data_dir, "serving"))
+    key = session.model_path(spark, data_dir, "serving")
+    with _LOCK:
+        if key not in _MODELS:
+            _MODELS[key] = _MODEL_CLASSES[kind].load(key)
+        return kind, _MODELS[key]
 
 
 def serving_forest(spark: SparkSession, data_dir: str) -> tuple[str, trees.FlatForest]:
