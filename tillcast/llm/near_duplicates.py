@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.columns import stored
 from tillcast.llm.components import connected_components
-from tillcast.llm.shingles import WordHashes, shingle_hashes
+from tillcast.llm.shingles import WordHasher, shingle_hashes
 
 
 @dataclass(frozen=True)
@@ -57,11 +57,12 @@ def minima(hashes: np.ndarray, family: tuple[np.ndarray, np.ndarray]) -> np.ndar
 
 def _sketcher(settings: NearDuplicateSettings) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, family = WordHashes(), _hash_family(settings.bands * ROWS_PER_BAND)
+        words, family = WordHasher(), _hash_family(settings.bands * ROWS_PER_BAND)
         for batch in batches:
             sizes, keys, bands = [], [], []
-            for text in batch.column(1):
-                found = np.unique(shingle_hashes(words.of(text.as_py()), settings.shingle_words))
+            hashes, bounds = words(batch.column(1))
+            for first, last in zip(bounds[:-1], bounds[1:]):
+                found = np.unique(shingle_hashes(hashes[first:last], settings.shingle_words))
                 sizes.append(len(found))
                 keys.append(xxhash.xxh128_digest(found.tobytes()) if len(found) else None)
                 bands.append(minima(found, family).view(np.int64) if len(found) else None)
@@ -82,13 +83,14 @@ def _confirmer(settings: NearDuplicateSettings) -> Callable[[Iterator[pa.RecordB
     """Keep the pairs (a, b, text of a, text of b) whose full sets are alike."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, last, other = WordHashes(), None, None
+        words, last, other = WordHasher(), None, None
         for batch in batches:
             kept = []
-            for text_a, text_b in zip(batch.column(2), batch.column(3)):
-                if (text := text_b.as_py()) != last or other is None:
+            hashes, bounds = words(batch.column(2))
+            for i, text in enumerate(batch.column(3).to_pylist()):
+                if text != last or other is None:
                     last, other = text, np.unique(shingle_hashes(words.of(text), settings.shingle_words))
-                own = np.unique(shingle_hashes(words.of(text_a.as_py()), settings.shingle_words))
+                own = np.unique(shingle_hashes(hashes[bounds[i] : bounds[i + 1]], settings.shingle_words))
                 kept.append(_alike(own, other, settings.percent))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
@@ -99,7 +101,7 @@ def _block_links(settings: NearDuplicateSettings) -> Callable[[pd.DataFrame], pd
     """Links between members of two blocks of a bucket that join different components."""
 
     def links(rows: pd.DataFrame) -> pd.DataFrame:
-        words = WordHashes()
+        words = WordHasher()
         bands = np.array(rows["bands"].tolist(), dtype=np.int64).view(np.uint16)
         component = rows["component"].to_numpy().copy()
         ids, block = rows["id"].to_numpy(), rows["block"].to_numpy()

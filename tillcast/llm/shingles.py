@@ -3,31 +3,24 @@
 from __future__ import annotations
 
 import numpy as np
-import xxhash
+import pyarrow as pa
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FOLD = np.uint64(0xD6E8FEB86659FD93)
+_BASE = 0x5851F42D4C957F2D
+_CHUNK = 1 << 18  # bytes hashed at a time
 
+_SPACE = np.zeros(256, dtype=bool)
+_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# A random number for each byte; A-Z share those of a-z.
+_BYTE = np.random.default_rng(7).integers(1, 2**63, size=256, dtype=np.int64).astype(np.uint64)
+_BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered while a task meets the same words again.
 
-    A-Z are lower-cased; words are separated by ASCII white space. The memory is cleared when
-    it holds ``limit`` words, so an unbounded vocabulary costs time, not memory."""
-
-    def __init__(self, limit: int = 500_000):
-        super().__init__()
-        self.limit = limit
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-    def of(self, text: str | None) -> np.ndarray:
-        if len(self) > self.limit:
-            self.clear()
-        words = (text or "").encode("utf-8", "replace").lower().split()
-        return np.fromiter(map(self.__getitem__, words), dtype=np.uint64, count=len(words))
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, base, dtype=np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -36,6 +29,54 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+class WordHasher:
+    """64-bit hashes of the words of many texts at once, straight from an Arrow column.
+
+    A-Z count as lower-case; words are separated by ASCII white space. A word's hash is a
+    polynomial of its bytes, taken as the difference of two running totals."""
+
+    def __init__(self) -> None:
+        self._grow(_CHUNK)
+
+    def _grow(self, size: int) -> None:
+        self.powers = _powers(_BASE, size)
+        self.inverses = _powers(pow(_BASE, -1, 2**64), size)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all words, and where the words of each text begin (one more at the end)."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        _, offsets, data = texts.buffers()
+        if not len(texts) or data is None:
+            return np.empty(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
+        offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        signs = np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]]
+        offsets = offsets - offsets[0]
+        blank = np.ones(len(signs) + 2, dtype=bool)
+        blank[1:-1] = _SPACE[signs]
+        inside = ~blank[1:-1]
+        before, after = blank[:-2].copy(), blank[2:].copy()
+        before[offsets[offsets < len(signs)]] = True
+        after[offsets[offsets > 0] - 1] = True
+        starts, ends = np.flatnonzero(inside & before), np.flatnonzero(inside & after) + 1
+        hashes = np.empty(len(starts), dtype=np.uint64)
+        first = 0
+        while first < len(starts):
+            low = starts[first]
+            last = max(first + 1, int(np.searchsorted(ends, low + _CHUNK, "right")))
+            size = int(ends[last - 1] - low)
+            if size > len(self.powers):
+                self._grow(size)
+            totals = np.zeros(size + 1, dtype=np.uint64)
+            np.cumsum(_BYTE[signs[low : low + size]] * self.powers[:size], out=totals[1:])
+            begin, end = starts[first:last] - low, ends[first:last] - low
+            hashes[first:last] = (totals[end] - totals[begin]) * self.inverses[begin] + (end - begin).astype(np.uint64)
+            first = last
+        return mixed(hashes), np.searchsorted(starts, offsets)
+
+    def of(self, text: str | None) -> np.ndarray:
+        return self(pa.array([text], pa.string()))[0]
+
+
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     """The hash of each run of ``size`` words, in text order.
 
