@@ -45,8 +45,8 @@ class WordMemory(dict):
         self.tokenizer, self.limit = tokenizer, limit
 
     def learn(self, words: list[str]) -> None:
-        """Tokenize new words, joined in lines of 32 to spare calls."""
-        lines = [words[i : i + 32] for i in range(0, len(words), 32)]
+        """Tokenize new words, joined in long lines to spare calls."""
+        lines = [words[i : i + 256] for i in range(0, len(words), 256)]
         for line, found in zip(lines, self.tokenizer.encode_batch([" ".join(x) for x in lines], add_special_tokens=False)):
             ends = np.cumsum([len(w) + 1 for w in line])
             at = np.searchsorted(ends, [start for start, _ in found.offsets], "right")
@@ -58,7 +58,7 @@ class WordMemory(dict):
         split = [t.split() for t in texts]
         if len(self) > self.limit:
             self.clear()
-        self.learn([w for w in dict.fromkeys(w for words in split for w in words) if w not in self])
+        self.learn(list(set().union(*split).difference(self)))
         return (b"".join(map(self.__getitem__, words)) for words in split)
 
 
