@@ -10,8 +10,8 @@ _FOLD = np.uint64(0xD6E8FEB86659FD93)
 _BASE = 0x5851F42D4C957F2D
 _CHUNK = 1 << 18  # bytes hashed at a time
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+WHITE_SPACE = np.zeros(256, dtype=bool)
+WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 # A random number for each byte; A-Z share those of a-z.
 _BYTE = np.random.default_rng(7).integers(1, 2**63, size=256, dtype=np.int64).astype(np.uint64)
 _BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
@@ -32,10 +32,12 @@ def mixed(values: np.ndarray) -> np.ndarray:
 class WordHasher:
     """64-bit hashes of the words of many texts at once, straight from an Arrow column.
 
-    A-Z count as lower-case; words are separated by ASCII white space. A word's hash is a
-    polynomial of its bytes, taken as the difference of two running totals."""
+    A-Z count as lower-case; words are separated by the bytes of ``blank``, ASCII white space by
+    default. A word's hash is a polynomial of its bytes, taken as the difference of two running
+    totals."""
 
-    def __init__(self) -> None:
+    def __init__(self, blank: np.ndarray = WHITE_SPACE) -> None:
+        self.blank = blank
         self._grow(_CHUNK)
 
     def _grow(self, size: int) -> None:
@@ -52,7 +54,7 @@ class WordHasher:
         signs = np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]]
         offsets = offsets - offsets[0]
         blank = np.ones(len(signs) + 2, dtype=bool)
-        blank[1:-1] = _SPACE[signs]
+        blank[1:-1] = self.blank[signs]
         inside = ~blank[1:-1]
         before, after = blank[:-2].copy(), blank[2:].copy()
         before[offsets[offsets < len(signs)]] = True
