@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -188,18 +189,37 @@ def find_benchmark_passages(
     blank texts on either side match nothing; an empty benchmark gives an empty result; repeated
     rows each give their matches; other columns are ignored."""
     source = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
+    searches = [_searcher(index, least) for index in _indexes(benchmark, shingle_words, items_at_a_time)]
+    found = [source.mapInArrow(search, "id long, item_id long, first_word long, similarity double") for search in searches]
+    return reduce(DataFrame.union, found).withColumnRenamed("id", key)
+
+
+def _indexes(benchmark: DataFrame, shingle_words: int, items_at_a_time: int) -> Iterator[BenchmarkIndex]:
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").distinct()
     blocks = max(1, -(-items.count() // items_at_a_time))
-    found = None
     for block in range(blocks):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
-        index = BenchmarkIndex.build(sorted(map(tuple, chosen)), shingle_words)
-        part = source.mapInArrow(_searcher(index, least), "id long, item_id long, first_word long, similarity double")
-        found = part if found is None else found.union(part)
-    return found.withColumnRenamed("id", key)
+        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        yield BenchmarkIndex.build(sorted(map(tuple, chosen)), shingle_words)
+
+
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, text: str = "text", shingle_words: int = 5, least: float = 0.8, items_at_a_time: int = 20_000
+) -> DataFrame:
+    """``documents`` without those that hold a passage of ``benchmark``.
+
+    Rows are judged where they lie and keep all columns."""
+    place = documents.columns.index(text)
+
+    def without(index: BenchmarkIndex) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hashes = WordHasher()
+            for batch in batches:
+                clean = np.ones(batch.num_rows, dtype=bool)
+                clean[[row for row, _ in index.passages(*hashes(batch.column(place)), least)]] = False
+                yield batch.filter(pa.array(clean))
 
+        return keep
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``documents`` without those that hold a passage of ``benchmark``; null keys are kept."""
-    found = find_benchmark_passages(documents, benchmark, key, text).select(key).distinct()
-    return documents.join(found, key, "left_anti")
+    for index in _indexes(benchmark, shingle_words, items_at_a_time):
+        documents = documents.mapInArrow(without(index), documents.schema)
+    return documents

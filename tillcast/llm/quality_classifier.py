@@ -152,3 +152,18 @@ def rate_quality(documents: DataFrame, model: OrdinalModel, key: str = "doc_id",
     kind = documents.schema[key].dataType.simpleString()
     rated = documents.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(_rater(model), f"id {kind}, expected_grade double, top_probability double")
     return rated.select(F.col("id").alias(key), "expected_grade", "top_probability", (F.col("top_probability") >= min_probability).alias("kept"))
+
+
+def drop_low_quality(documents: DataFrame, model: OrdinalModel, text: str = "text", min_probability: float = 0.5) -> DataFrame:
+    """``documents`` without those whose chance of the highest grade is under ``min_probability``.
+
+    Rows are judged where they lie and keep all columns."""
+    place = documents.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        extract = TextFeatures()
+        for batch in batches:
+            top = model.above(model.score(extract(batch.column(place))))[:, -1]
+            yield batch.filter(pa.array(top >= min_probability))
+
+    return documents.mapInArrow(keep, documents.schema)
