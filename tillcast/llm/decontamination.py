@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.shingles import WordHasher, mixed, shingle_hashes
+from tillcast.llm.shingles import WordHasher, mixed, shingle_hashes, slices
 
 RADIUS = 7
 _STEP = 16_384  # windows whose counters are in memory at a time
@@ -163,7 +163,7 @@ class BenchmarkIndex:
 def _searcher(index: BenchmarkIndex, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHasher()
-        for batch in batches:
+        for batch in slices(batches):
             found = index.passages(*hashes(batch.column(1)), least)
             rows = [(t, index.ids[i], -first, alike) for (t, i), (alike, first) in sorted(found.items())]
             at, items, firsts, alike = zip(*rows) if rows else ((), (), (), ())
@@ -213,7 +213,7 @@ def drop_contaminated(
     def without(index: BenchmarkIndex) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = WordHasher()
-            for batch in batches:
+            for batch in slices(batches):
                 clean = np.ones(batch.num_rows, dtype=bool)
                 clean[[row for row, _ in index.passages(*hashes(batch.column(place)), least)]] = False
                 yield batch.filter(pa.array(clean))

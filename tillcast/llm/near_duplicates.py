@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.columns import stored
 from tillcast.llm.components import connected_components
-from tillcast.llm.shingles import WordHasher, shingle_hashes
+from tillcast.llm.shingles import WordHasher, shingle_hashes, slices
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ def minima(hashes: np.ndarray, family: tuple[np.ndarray, np.ndarray]) -> np.ndar
 def _sketcher(settings: NearDuplicateSettings) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, family = WordHasher(), _hash_family(settings.bands * ROWS_PER_BAND)
-        for batch in batches:
+        for batch in slices(batches):
             sizes, keys, bands = [], [], []
             hashes, bounds = words(batch.column(1))
             for first, last in zip(bounds[:-1], bounds[1:]):
@@ -84,7 +84,7 @@ def _confirmer(settings: NearDuplicateSettings) -> Callable[[Iterator[pa.RecordB
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, last, other = WordHasher(), None, None
-        for batch in batches:
+        for batch in slices(batches):
             kept = []
             hashes, bounds = words(batch.column(2))
             for i, text in enumerate(batch.column(3).to_pylist()):

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.shingles import WHITE_SPACE, WordHasher, mixed
+from tillcast.llm.shingles import WHITE_SPACE, WordHasher, mixed, slices
 
 BUCKETS = 1 << 18
 
@@ -46,7 +46,7 @@ class TextFeatures:
             repeats = (own[1:] == own[:-1]).mean() if len(own) > 1 else 0.0
             shape = np.array([np.log2(1 + len(own)), 100 + np.ceil(np.log2(1 + 64 * repeats))]).astype(np.uint64)
             parts = [word_buckets[word_bounds[i] : word_bounds[i + 1]], self._bucket(2, kinds), self._bucket(3, kinds + share), self._bucket(4, shape)]
-            found.append(np.unique(np.concatenate(parts)))
+            found.append(np.unique(np.concatenate(parts)).astype(np.int32))
         return found
 
 
@@ -65,7 +65,7 @@ class OrdinalModel:
         return np.array([self.weights[f].sum() for f in features])
 
 
-def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, grade_count: int, steps: int = 150, penalty: float = 1e-4, min_texts: int = 5) -> OrdinalModel:
+def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, grade_count: int, steps: int = 300, penalty: float = 2e-4, min_texts: int = 5) -> OrdinalModel:
     """Maximum likelihood with an L2 penalty, by Adam steps over all texts.
 
     Features of fewer than ``min_texts`` texts keep a weight of zero. Without texts, every grade
@@ -77,10 +77,11 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, grade_count: int
         return model
     flat, sizes = np.concatenate(features), np.array([len(f) for f in features])
     used = np.flatnonzero(np.bincount(flat, minlength=BUCKETS) >= min_texts)
-    place = np.full(BUCKETS, -1)
+    place = np.full(BUCKETS, -1, dtype=np.int32)
     place[used] = np.arange(len(used))
-    text = np.repeat(np.arange(len(features)), sizes)[place[flat] >= 0]
-    column = place[flat][place[flat] >= 0]
+    column, text = place[flat], np.repeat(np.arange(len(features), dtype=np.int32), sizes)
+    column, text = column[column >= 0], text[column >= 0]
+    del flat
     # The first threshold and the logarithms of the gaps keep the thresholds in order.
     x = np.concatenate([np.zeros(len(used)), thresholds[:1], np.log(np.diff(thresholds))])
     mean, square = np.zeros_like(x), np.zeros_like(x)
@@ -109,7 +110,7 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray, grade_count: int
 def _trainer(grade_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         extract, features, grades = TextFeatures(), [], []
-        for batch in batches:
+        for batch in slices(batches):
             features += extract(batch.column(0))
             grades += batch.column(1).to_pylist()
         model = fit_ordinal(features, np.array(grades, dtype=np.int64), grade_count)
@@ -119,7 +120,7 @@ def _trainer(grade_count: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
 
 
 def train_quality_classifier(
-    documents: DataFrame, ratings: DataFrame, key: str = "doc_id", text: str = "text", grade: str = "grade", grade_count: int = 3, max_rated: int = 12_000
+    documents: DataFrame, ratings: DataFrame, key: str = "doc_id", text: str = "text", grade: str = "grade", grade_count: int = 3, max_rated: int = 15_000
 ) -> OrdinalModel:
     """Fit the model on ``ratings`` (key, grade from 0 up) of ``documents``.
 
@@ -136,7 +137,7 @@ def train_quality_classifier(
 def _rater(model: OrdinalModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         extract = TextFeatures()
-        for batch in batches:
+        for batch in slices(batches):
             above = model.above(model.score(extract(batch.column(batch.num_columns - 1))))
             columns = [*batch.columns[:-1], pa.array(above.sum(axis=1)), pa.array(above[:, -1])]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "expected_grade", "top_probability"])
@@ -162,7 +163,7 @@ def drop_low_quality(documents: DataFrame, model: OrdinalModel, text: str = "tex
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         extract = TextFeatures()
-        for batch in batches:
+        for batch in slices(batches):
             top = model.above(model.score(extract(batch.column(place))))[:, -1]
             yield batch.filter(pa.array(top >= min_probability))
 

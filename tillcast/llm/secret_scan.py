@@ -55,13 +55,20 @@ def train_character_model(samples: DataFrame, text: str = "text", label: str = "
     size = len(ALPHABET)
     runs = samples.select(F.lower(F.col(text)).alias("t"), F.col(label).alias("secret")).where("length(t) > 1 and secret is not null")
     pairs = runs.select("secret", F.explode(F.transform(F.sequence(F.lit(1), F.length("t") - 1), lambda i: F.substring(F.col("t"), i, F.lit(2)))).alias("pair"))
-    counts = {True: [smoothing] * size**2, False: [smoothing] * size**2}
+    seen = {True: [0.0] * size**2, False: [0.0] * size**2}
     place = {c: i for i, c in enumerate(ALPHABET)}
     known = F.regexp_replace("pair", "[^a-z0-9+/_=]", "?")
     for row in pairs.groupBy("secret", known.alias("pair")).count().collect():
-        counts[bool(row["secret"])][place[row["pair"][0]] * size + place[row["pair"][1]]] += row["count"]
-    totals = {k: [sum(v[a * size : (a + 1) * size]) for a in range(size)] for k, v in counts.items()}
-    return CharacterModel(tuple(math.log(counts[True][i] / totals[True][i // size]) - math.log(counts[False][i] / totals[False][i // size]) for i in range(size**2)))
+        seen[bool(row["secret"])][place[row["pair"][0]] * size + place[row["pair"][1]]] += row["count"]
+
+    def logarithms(counts: list[float]) -> list[float]:
+        """log P(b | a), drawn towards how common b is where few pairs begin with a."""
+        common = [1.0 + sum(counts[b::size]) for b in range(size)]
+        prior = [smoothing * size * c / sum(common) for c in common]
+        starts = [sum(counts[a * size : (a + 1) * size]) + sum(prior) for a in range(size)]
+        return [math.log((counts[a * size + b] + prior[b]) / starts[a]) for a in range(size) for b in range(size)]
+
+    return CharacterModel(tuple(r - o for r, o in zip(logarithms(seen[True]), logarithms(seen[False]))))
 
 
 def label_samples(documents: DataFrame, text: str = "text", key: str = "doc_id", max_documents: int = 4000, random_strings: int = 4000) -> DataFrame:

@@ -40,14 +40,14 @@ class WordMemory(dict):
     Their tokens never span white space, so each distinct word is tokenized once per task. The
     memory is cleared when it holds ``limit`` words."""
 
-    def __init__(self, tokenizer: Tokenizer, limit: int = 1_500_000):
+    def __init__(self, tokenizer: Tokenizer, limit: int = 400_000):
         super().__init__()
         self.tokenizer, self.limit = tokenizer, limit
 
     def learn(self, words: list[str]) -> None:
         """Tokenize new words, joined in long lines to spare calls."""
-        lines = [words[i : i + 256] for i in range(0, len(words), 256)]
-        for line, found in zip(lines, self.tokenizer.encode_batch([" ".join(x) for x in lines], add_special_tokens=False)):
+        for line in (words[i : i + 256] for i in range(0, len(words), 256)):
+            found = self.tokenizer.encode(" ".join(line), add_special_tokens=False)
             ends = np.cumsum([len(w) + 1 for w in line])
             at = np.searchsorted(ends, [start for start, _ in found.offsets], "right")
             cuts = np.searchsorted(at, np.arange(len(line) + 1)) * 4
@@ -75,8 +75,8 @@ def _tokenize(tokenizer_json: str, end_id: int, by_word: bool) -> Callable[[Batc
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, types)], ["shard", "block", "ids", "sizes", "tokens"])
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 1024):
-                keys, texts, shards = (c.to_pylist() for c in batch.slice(start, 1024).columns)
+            for start in range(0, batch.num_rows, 256):
+                keys, texts, shards = (c.to_pylist() for c in batch.slice(start, 256).columns)
                 if by_word:
                     coded = memory.encode(texts)
                 else:
