@@ -1,8 +1,8 @@
 """Near-duplicate documents: MinHash bands propose pairs, full shingle sets confirm them.
 
 Exact copies (equal shingle sets) are merged first by a grouped minimum. The others meet in
-band buckets. In a bucket, every member is compared with the smallest one only, which joins a
-group of thousands of copies with as many comparisons as members. Buckets that still hold
+band buckets. In a bucket, every member is compared with three others only (the first, the last
+and one drawn by hash), which joins a group of thousands of copies with a few comparisons each. Buckets that still hold
 several components afterwards are compared in full, in blocks, among members that are not yet
 connected; so no link between different texts is lost, and no group is gathered in one task."""
 
@@ -130,7 +130,8 @@ def _block_links(settings: NearDuplicateSettings) -> Callable[[pd.DataFrame], pd
 
 
 def _pivot_links(members: DataFrame, buckets: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    pairs = members.join(buckets, ["band", "key"]).where("id <> pivot").select("id", "pivot").distinct()
+    met = members.join(buckets, ["band", "key"]).select("id", F.explode("pivots").alias("pivot")).where("id <> pivot")
+    pairs = met.select(F.greatest("id", "pivot").alias("id"), F.least("id", "pivot").alias("pivot")).distinct()
     with_own = pairs.join(texts, "id").withColumnRenamed("text", "text_a")
     with_both = with_own.join(texts.select(F.col("id").alias("pivot"), F.col("text").alias("text_b")), "pivot")
     return with_both.select(F.col("id").alias("a"), F.col("pivot").alias("b"), "text_a", "text_b").mapInArrow(_confirmer(settings), "a long, b long")
@@ -169,7 +170,8 @@ def find_near_duplicates(
     identified = sketches.where("set_key is not null and id is not null")
     distinct = stored(identified.groupBy("set_key").agg(F.min(F.struct("id", "bands")).alias("r")).select("set_key", "r.id", "r.bands"), "distinct")
     rows = distinct.select("id", F.posexplode("bands").alias("band", "key"))
-    buckets = rows.groupBy("band", "key").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1").select("band", "key", "pivot")
+    pivots = F.array_distinct(F.array(F.min("id"), F.max("id"), F.min_by("id", F.xxhash64("id")))).alias("pivots")
+    buckets = rows.groupBy("band", "key").agg(pivots, F.count("*").alias("n")).where("n > 1").select("band", "key", "pivots")
     buckets = stored(buckets, "buckets")
     members = stored(rows.join(buckets.select("band", "key"), ["band", "key"]), "members")
     texts = stored(source.join(members.select("id").distinct(), "id", "left_semi"), "texts")
