@@ -4,6 +4,7 @@ attributions, comparison and procurement tables."""
 import pytest
 from pyspark.sql import functions as F
 
+from tillcast import session
 from tillcast.operators import features as FX
 from tillcast.plans import attribution, forecast, items, models, procurement, reports
 
@@ -90,3 +91,12 @@ def test_item_forecast_is_clipped(spark, tiny, fitted):
 def test_unknown_store_history_is_an_error(spark, tiny):
     with pytest.raises(ValueError, match="store -7"):
         reports.store_sales_history(spark, tiny, store=-7)
+
+
+def test_a_broken_off_save_is_passed_over(spark, tmp_path):
+    path = str(tmp_path / "model")
+    assert session.model_folder(spark, path) == path
+    spark.range(1).write.parquet(f"{path}/metadata")  # the data, written last, is missing
+    assert session.model_folder(spark, path) == f"{path}-1"
+    spark.range(1).write.parquet(f"{path}-1/data")
+    assert session.model_folder(spark, path) == f"{path}-1"

@@ -173,3 +173,9 @@ def test_approx_quantiles_respect_their_rank_error(spark, odd):
     for r in sales:
         groups.setdefault(r.store_type, []).append(r.sales)
     _rank_error_ok(groups, rows, [0.25, 0.5, 0.75], ["q1", "median", "q3"], 0.01)
+
+
+def test_series_state_ends_at_the_last_row_even_without_a_value(spark):
+    rows = spark.sql("select 1L store_id, date'2023-01-01' + i sale_date, if(i < 8, i, null) sales from (select explode(sequence(0, 9)) i)")
+    state = FC.series_state(rows, ["store_id"], "sales", 3, ["store_id"]).first()
+    assert (str(state.last_date), state.recent, state.n_hist, state.sum_hist) == ("2023-01-10", [5.0, 6.0, 7.0], 8, 28.0)

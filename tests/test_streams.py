@@ -4,10 +4,12 @@ double counts rows."""
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillcast.operators import reports as R
+from tillcast.plans import ingest
 from tillcast.sources import tables
 from tillcast.streaming import sales as SS
 from tillcast.streaming import weather as SW
@@ -25,6 +27,10 @@ def _split_by_load_order(spark, odd, folder, parts=4):
     return paths
 
 
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
 def _stage(src, inbox, name):
     for f in os.listdir(src):
         if f.endswith(".parquet"):
@@ -69,4 +75,23 @@ def test_weather_windows_across_batches_match_one_batch(spark, odd, tmp_path):
     SW.windows_stream(one_src, str(tmp_path / "windows1"), str(tmp_path / "ckpt1"))
     one = SW.windows_table(spark, str(tmp_path / "windows1"))
     cols = ["station", "window_start", "readings", F.round("avg_temperature", 9).alias("t"), "max_precipitation"]
-    assert many.select(cols).exceptAll(one.select(cols)).count() == 0 and one.select(cols).exceptAll(many.select(cols)).count() == 0
+    assert _rows(many.select(cols)) == _rows(one.select(cols))
+
+
+@pytest.mark.parametrize(
+    "table, job",
+    [
+        ("weather_feed", ingest.latest_weather_per_station),
+        ("weather_feed", ingest.weather_refresh_windows),
+        ("daily_sales", ingest.daily_sales_stream_ingest),
+        ("daily_sales", ingest.streaming_network_demand),
+    ],
+)
+def test_a_folder_of_files_in_any_order_gives_the_result_of_one_file(spark, odd, tmp_path, table, job):
+    raw = spark.read.parquet(f"{odd}/{table}.parquet")
+    raw.repartition(4, F.rand(3)).write.parquet(str(tmp_path / f"{table}.parquet"))
+    one = job(spark, odd)
+    many = job(spark, str(tmp_path))
+    rounded = [F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in one.dtypes]
+    expected = _rows(one.select(rounded))
+    assert expected and _rows(many.select(rounded)) == expected

@@ -205,10 +205,6 @@ def monthly_profile(rows: DataFrame, keys: list[str], value: str = "units") -> D
     )
 
 
-def is_holiday_col() -> Column:
-    return holiday_flag(F.col("state_holiday"))
-
-
 def exact_quantiles(df: DataFrame, column: str, probs: list[float], accuracy: int = 10_000) -> list[float | None]:
     """Quantiles with linear interpolation between order statistics, computed exactly without
     gathering the column into one task.
@@ -253,14 +249,15 @@ def seasonality_verdict(tests: DataFrame) -> DataFrame:
     def month_name(c: Column) -> Column:
         return F.date_format(F.make_date(F.lit(2000), c, F.lit(1)), "MMM")
 
+    def p_value(pattern: str) -> Column:
+        return F.concat(F.lit(" (p = "), F.format_string(pattern, F.col("p_value")), F.lit(")"))
+
+    swing = F.format_string("%.0f", F.bround("seasonal_swing_pct", 0))
     seasonal = F.concat(
-        F.lit("Seasonal (Kruskal-Wallis p = "), F.format_string("%.2e", F.col("p_value")), F.lit(", well below 0.05). Demand swings "),
-        F.format_string("%.0f", F.bround("seasonal_swing_pct", 0)), F.lit("% between the peak month ("), month_name(F.col("peak_month")),
-        F.lit(") and trough month ("), month_name(F.col("trough_month")), F.lit(")."),
+        F.lit("Sales depend on the month"), p_value("%.2g"), F.lit(": highest in "), month_name(F.col("peak_month")),
+        F.lit(", lowest in "), month_name(F.col("trough_month")), F.lit(", "), swing, F.lit("% apart."),
     )
-    p_text = F.coalesce(F.format_string("%.3f", F.col("p_value")), F.lit("n/a"))
-    flat = F.concat(
-        F.lit("Not clearly seasonal (Kruskal-Wallis p = "), p_text,
-        F.lit(", above 0.05) -- month-to-month demand differences aren't statistically significant for this item at this store."),
+    flat = F.when(F.col("p_value").isNull(), F.lit("Too few sales to tell whether they depend on the month.")).otherwise(
+        F.concat(F.lit("No dependence of sales on the month found"), p_value("%.3f"), F.lit("."))
     )
     return tests.select("store_id", "item_id", "is_seasonal", F.when(F.col("is_seasonal"), seasonal).otherwise(flat).alias("verdict"))

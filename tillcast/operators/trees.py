@@ -160,10 +160,6 @@ def leaf_paths(f: FlatForest) -> LeafPaths:
     return LeafPaths(feature, lo, hi, z, value, width)
 
 
-def shapley_weights(m: int) -> np.ndarray:
-    return np.array([math.factorial(d) * math.factorial(m - d - 1) / math.factorial(m) for d in range(m)])
-
-
 def tree_shap(paths: LeafPaths, x: np.ndarray, n_features: int, max_cells: int = 8_000_000) -> np.ndarray:
     """Path-dependent Shapley values (n × n_features) of rows ``x`` for the ensemble.
 

@@ -36,19 +36,22 @@ def store_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return FX.store_features(trading_enriched(spark, data_dir, columns=FEATURE_SALES_COLUMNS, cluster_by_store=True))
 
 
+def _features_path(spark: SparkSession, data_dir: str, name: str, inputs: list[str]) -> str:
+    """Where features are stored: another place as soon as an input file changes."""
+    digest = session.input_fingerprint(spark, [f"{str(data_dir).rstrip('/')}/{t}.parquet" for t in inputs])
+    return session.table_path(spark, data_dir, f"{name}-{digest}")
+
+
 def store_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the store-day feature table; returns the stored rows."""
-    path = session.table_path(spark, data_dir, "store_features")
+    path = _features_path(spark, data_dir, "store_features", ["daily_sales", "outlets"])
     return write_table(store_feature_frame(spark, data_dir), path, ["store_id"], ["store_id", "sale_date"])
 
 
 def stored_store_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table of this run, built on first use."""
-    path = session.table_path(spark, data_dir, "store_features")
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return store_feature_table(spark, data_dir)
+    path = _features_path(spark, data_dir, "store_features", ["daily_sales", "outlets"])
+    return spark.read.parquet(path) if session.path_state(spark, path) == "complete" else store_feature_table(spark, data_dir)
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,16 +172,13 @@ def item_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the store-article feature table; returns the stored rows."""
-    path = session.table_path(spark, data_dir, "item_features")
+    path = _features_path(spark, data_dir, "item_features", ["item_daily_units"])
     return write_table(item_feature_frame(spark, data_dir), path, ["store_id", "item_id"], ["store_id", "item_id", "sale_date"])
 
 
 def stored_item_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = session.table_path(spark, data_dir, "item_features")
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return item_feature_table(spark, data_dir)
+    path = _features_path(spark, data_dir, "item_features", ["item_daily_units"])
+    return spark.read.parquet(path) if session.path_state(spark, path) == "complete" else item_feature_table(spark, data_dir)
 
 
 ITEM_FEATURE_TABLE_SQL = """with r as (select distinct store_id, item_id, sale_date, units from item_daily_units)

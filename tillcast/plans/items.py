@@ -37,7 +37,8 @@ def configure_item_model(spark: SparkSession, data_dir: str, **params) -> None:
 
 def item_model_path(spark: SparkSession, data_dir: str, **overrides) -> str:
     params = {**M.BOOSTED_TREES_PARAMS, **_SETTINGS.get((spark.sparkContext.applicationId, data_dir), {}), **overrides}
-    return session.registry_path(spark, data_dir, "item_boosted_trees", ["item_daily_units"], {**params, "max_bins": M.MAX_BINS})
+    path = session.registry_path(spark, data_dir, "item_boosted_trees", ["item_daily_units"], {**params, "max_bins": M.MAX_BINS})
+    return session.model_folder(spark, path)
 
 
 def fitted_item_model(spark: SparkSession, data_dir: str, **overrides) -> GBTRegressionModel:
@@ -46,16 +47,12 @@ def fitted_item_model(spark: SparkSession, data_dir: str, **overrides) -> GBTReg
     params = {**M.BOOSTED_TREES_PARAMS, **_SETTINGS.get((spark.sparkContext.applicationId, data_dir), {}), **overrides}
     path = item_model_path(spark, data_dir, **overrides)
     with _LOCK:
-        try:
+        if session.path_state(spark, path) != "absent":
             return GBTRegressionModel.load(path)
-        except Exception:
-            train, _ = _item_model_rows(spark, data_dir)
-            model = M.fit_boosted_trees(train, FX.ITEM_MODEL_INPUTS, "sales", ITEM_KEYS, **params)
-            try:
-                model.write().save(path)
-            except Exception:
-                pass
-            return model
+        train, _ = _item_model_rows(spark, data_dir)
+        model = M.fit_boosted_trees(train, FX.ITEM_MODEL_INPUTS, "sales", ITEM_KEYS, **params)
+        model.write().save(path)
+        return model
 
 
 def item_model_training(spark: SparkSession, data_dir: str) -> DataFrame:

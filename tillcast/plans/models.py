@@ -44,11 +44,9 @@ def split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return rows.where(F.col("sale_date") < cutoff), rows.where(F.col("sale_date") >= cutoff)
 
 
-def _load(kind: str, path: str):
-    try:
-        return _MODEL_CLASSES[kind].load(path)
-    except Exception:
-        return None
+def _load(spark: SparkSession, kind: str, path: str):
+    """The saved model at ``path``, or None when there is none yet."""
+    return None if session.path_state(spark, path) == "absent" else _MODEL_CLASSES[kind].load(path)
 
 
 _SETTINGS: dict[tuple, dict] = {}
@@ -69,7 +67,8 @@ def model_settings(spark: SparkSession, data_dir: str, kind: str, **overrides) -
 def global_model_path(spark: SparkSession, data_dir: str, kind: str, **overrides) -> str:
     """Registry location of the global model of ``kind`` under the run's settings."""
     params = model_settings(spark, data_dir, kind, **overrides)
-    return session.registry_path(spark, data_dir, kind, ["daily_sales", "outlets"], {**params, "max_bins": M.MAX_BINS})
+    path = session.registry_path(spark, data_dir, kind, ["daily_sales", "outlets"], {**params, "max_bins": M.MAX_BINS})
+    return session.model_folder(spark, path)
 
 
 def fitted_global_model(spark: SparkSession, data_dir: str, kind: str, **overrides):
@@ -80,15 +79,12 @@ def fitted_global_model(spark: SparkSession, data_dir: str, kind: str, **overrid
     with _LOCK:
         if path in _MODELS:
             return _MODELS[path]
-        model = _load(kind, path)
+        model = _load(spark, kind, path)
         if model is None:
             train, _ = split_rows(spark, data_dir)
             fit = M.fit_random_forest if kind == "random_forest" else M.fit_boosted_trees
             model = fit(train, FX.STORE_MODEL_INPUTS, "sales", ["store_id"], **params)
-            try:
-                model.write().save(path)
-            except Exception:
-                model = _load(kind, path) or model
+            model.write().save(path)
         _MODELS[path] = model
         return model
 
@@ -144,11 +140,12 @@ def _dense_training_series(trading: DataFrame, cutoff) -> DataFrame:
 def per_store_seasonal_ar(spark: SparkSession, data_dir: str, store: int | None = None) -> DataFrame:
     """Weekly-seasonal ARIMA-style baseline for every store (or one), forecast over the holdout days."""
     clean = clean_sales(spark, data_dir, ["open", "sales"], cluster_by_store=True)
+    # The whole network sets the holdout days, also for a single store.
+    cutoff = FX.holdout_cutoff(clean)
+    last_day = clean.select(F.max("sale_date")).scalar()
     if store is not None:
         clean = clean.where(F.col("store_id") == F.lit(store))
     trading = clean.where((F.col("open") == 1) & (F.col("sales") > 0))
-    cutoff = FX.holdout_cutoff(clean)
-    last_day = clean.select(F.max("sale_date")).scalar()
     stores = trading.where(F.col("sale_date") < cutoff).select("store_id").distinct()
     days = stores.select("store_id", F.explode(F.sequence(cutoff, last_day, F.expr("interval 1 day"))).alias("day"))
     return M.seasonal_ar_forecasts(_dense_training_series(trading, cutoff), days)
@@ -157,9 +154,9 @@ def per_store_seasonal_ar(spark: SparkSession, data_dir: str, store: int | None
 def per_store_additive_trend(spark: SparkSession, data_dir: str, store: int | None = None) -> DataFrame:
     """Additive trend + seasonality + regressor baseline for every store (or one) over its holdout rows."""
     clean = clean_sales(spark, data_dir, ["open", "sales", "promo", "state_holiday", "school_holiday"], cluster_by_store=True)
+    cutoff = FX.holdout_cutoff(clean)
     if store is not None:
         clean = clean.where(F.col("store_id") == F.lit(store))
-    cutoff = FX.holdout_cutoff(clean)
     rows = clean.where((F.col("open") == 1) & (F.col("sales") > 0)).withColumn("is_holiday", holiday_flag(F.col("state_holiday")))
     return M.additive_trend_forecasts(rows.where(F.col("sale_date") < cutoff), rows.where(F.col("sale_date") >= cutoff))
 

@@ -117,6 +117,18 @@ def registry_path(spark: SparkSession, data_dir: str, name: str, inputs: list[st
     return f"{checkpoint_dir(spark)}/tillcast-models/{_slug(data_dir)}/{name}-{digest}"
 
 
+def model_folder(spark: SparkSession, path: str) -> str:
+    """The folder of a model registered at ``path``: the complete one, or a free one to save to.
+
+    A save that broke off leaves a folder without finished data (written last); it is passed over,
+    so it is neither loaded nor in the way."""
+    number, folder = 0, path
+    while path_state(spark, folder) != "absent" and path_state(spark, f"{folder}/data") != "complete":
+        number += 1
+        folder = f"{path}-{number}"
+    return folder
+
+
 def path_state(spark: SparkSession, path: str) -> str:
     """'complete' when ``path`` holds a finished Spark write (its _SUCCESS marker), 'partial'
     when it exists without one, 'absent' otherwise."""

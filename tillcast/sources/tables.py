@@ -74,6 +74,11 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -
     return spark.read.schema(schema).parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def stream_source(data_dir: str, name: str) -> str:
+    """The path of a table for a file stream: as a pattern, it matches one file as well as a folder."""
+    return f"{str(data_dir).rstrip('/')}/{name}.parque[t]"
+
+
 def read_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "outlets", OUTLETS_SCHEMA)
 
@@ -108,10 +113,6 @@ def latest_deliveries(daily_sales: DataFrame, columns: list[str] | None = None,
     return source.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"r.{c}").alias(c) for c in wanted])
 
 
-def is_open(df_col_open: str = "open") -> Column:
-    return F.col(df_col_open) == 1
-
-
 def open_days(clean_sales: DataFrame) -> DataFrame:
     """Rows of outlets that were open (zero-sales days included)."""
     return clean_sales.filter(F.col("open") == 1)
@@ -147,7 +148,3 @@ def clean_item_units(item_units: DataFrame) -> DataFrame:
 
 def clean_sales_for(spark: SparkSession, data_dir: str, columns: list[str] | None = None, cluster_by_store: bool = False) -> DataFrame:
     return latest_deliveries(read_daily_sales(spark, data_dir), columns, cluster_by_store)
-
-
-def enriched_for(spark: SparkSession, data_dir: str, how: str = "left") -> DataFrame:
-    return enrich(clean_sales_for(spark, data_dir), read_outlets(spark, data_dir), how)

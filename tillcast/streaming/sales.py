@@ -22,8 +22,7 @@ def sales_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     return (
         spark.readStream.schema(tables.DAILY_SALES_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", "daily_sales*.parquet")
-        .parquet(str(data_dir))
+        .parquet(tables.stream_source(data_dir, "daily_sales"))
     )
 
 

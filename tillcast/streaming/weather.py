@@ -18,8 +18,7 @@ def feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int =
     return (
         spark.readStream.schema(tables.WEATHER_FEED_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", "weather_feed*.parquet")
-        .parquet(str(data_dir))
+        .parquet(tables.stream_source(data_dir, "weather_feed"))
     )
 
 
@@ -31,8 +30,10 @@ def latest_per_station(readings: DataFrame) -> DataFrame:
 
 def latest_stream(stream: DataFrame, table_path: str, checkpoint: str) -> None:
     """Streaming aggregation in complete mode (state: one row per station); each batch writes
-    the full current table under its batch id, and readers take the newest batch."""
-    readings = W.readings(W.parse_messages(stream.withWatermark("received_at", "1 hour").dropDuplicatesWithinWatermark(["message_id"])))
+    the full current table under its batch id, and readers take the newest batch. Repeats of a
+    message do not change the greatest reading, so they need no removal and files may come in
+    any order."""
+    readings = W.readings(W.parse_messages(stream))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, table_path, batch_id)
@@ -46,14 +47,13 @@ def latest_table(spark: SparkSession, table_path: str) -> DataFrame:
     return stored.where(F.col("batch_id") == newest).select(*LATEST_COLUMNS)
 
 
-def kept_readings(readings: DataFrame, prior_max=None, delay_minutes: int = 60, bucket_minutes: int = 60) -> DataFrame:
+def kept_readings(readings: DataFrame, delay_minutes: int = 60, bucket_minutes: int = 5) -> DataFrame:
     """Drop readings observed more than ``delay_minutes`` before the greatest observed_at of
     the readings received before them (received_at order, ties by message_id).
 
     The running maximum is exact and distributed: readings are cut into buckets of receipt
     time; a bucket's running maximum is a window inside the bucket, combined with the prefix
-    maximum of all earlier buckets (a table with one row per bucket). ``prior_max`` carries
-    the maximum of earlier micro-batches.
+    maximum of all earlier buckets (a table with one row per bucket).
     """
     step = bucket_minutes * 60 * 1_000_000
     b = readings.withColumn("bucket", F.floor(F.unix_micros("received_at") / step))
@@ -62,50 +62,34 @@ def kept_readings(readings: DataFrame, prior_max=None, delay_minutes: int = 60,
         "bucket", F.max("bucket_max").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)).alias("before")
     )
     w = Window.partitionBy("bucket").orderBy("received_at", "message_id").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = b.join(F.broadcast(prefix), "bucket").withColumn("inside", F.max("observed_at").over(w))
+    ranked = b.join(prefix, "bucket").withColumn("inside", F.max("observed_at").over(w))
     seen = F.greatest(F.col("before"), F.col("inside"))
-    if prior_max is not None:
-        seen = F.greatest(seen, F.lit(prior_max).cast("timestamp"))
     late = seen.isNotNull() & (F.col("observed_at") < seen - F.expr(f"interval {delay_minutes} minutes"))
     return ranked.where(~late).drop("bucket", "before", "inside")
 
 
 def window_aggregates(kept: DataFrame, minutes: int = 15) -> DataFrame:
-    """Partial aggregates per (station, window start) that later batches can be added to."""
+    """Number, mean temperature and greatest precipitation of the readings per station and window."""
     return kept.groupBy("station", floor_minutes(F.col("observed_at"), minutes).alias("window_start")).agg(
         F.count(F.lit(1)).alias("readings"),
-        F.sum("temperature").alias("temp_sum"),
-        F.count("temperature").alias("temp_n"),
+        F.avg("temperature").alias("avg_temperature"),
         F.max("precipitation").alias("max_precipitation"),
-        F.max("observed_at").alias("max_observed"),
     )
 
 
-def windows_stream(stream: DataFrame, table_path: str, checkpoint: str, delay_minutes: int = 60) -> None:
-    """Per micro-batch: new distinct readings, late ones dropped against the running maximum
-    (carried across batches through the stored aggregates), partial window aggregates stored
-    under the batch id. Retries of a message are removed across batches by stateful
-    de-duplication (a retry repeats the whole row, so its receipt time is the same)."""
-    spark = stream.sparkSession
-    unique = stream.withWatermark("received_at", "1 hour").dropDuplicatesWithinWatermark(["message_id"])
+def windows_stream(stream: DataFrame, table_path: str, checkpoint: str) -> None:
+    """Store the parsed readings of each micro-batch under its batch id.
+
+    Whether a reading is late depends on all readings received before it, which may come in a
+    later file; :func:`windows_table` decides it from everything stored."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prior = None
-        if batch_id > 0:
-            try:
-                prior = read_batches(spark, table_path).where(F.col("batch_id") < batch_id).select(F.max("max_observed")).first()[0]
-            except Exception:
-                prior = None
-        readings = W.readings(W.parse_messages(batch))
-        write_batch_partition(window_aggregates(kept_readings(readings, prior, delay_minutes)), table_path, batch_id)
+        write_batch_partition(W.readings(W.parse_messages(W.distinct_messages(batch))), table_path, batch_id)
 
-    run_available(unique.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
+    run_available(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
 
 
-def windows_table(spark: SparkSession, table_path: str) -> DataFrame:
-    stored = read_batches(spark, table_path)
-    return stored.groupBy("station", "window_start").agg(
-        F.sum("readings").alias("readings"),
-        (F.sum("temp_sum") / F.sum("temp_n")).alias("avg_temperature"),
-        F.max("max_precipitation").alias("max_precipitation"),
-    )
+def windows_table(spark: SparkSession, table_path: str, delay_minutes: int = 60) -> DataFrame:
+    """The windows over all stored readings: repeats count once, late readings are dropped."""
+    stored = W.distinct_messages(read_batches(spark, table_path)).drop("batch_id")
+    return window_aggregates(kept_readings(stored, delay_minutes))
