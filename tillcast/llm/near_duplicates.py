@@ -3,8 +3,9 @@
 Exact copies (equal shingle sets) are merged first by a grouped minimum. The others meet in
 band buckets. In a bucket, every member is compared with the smallest one only, which joins a
 group of thousands of copies with as many comparisons as members. Buckets that still hold
-several components afterwards are compared in full, in blocks, among members that are not yet
-connected; so no link between different texts is lost, and no group is gathered in one task."""
+several components afterwards are compared in full, in blocks: members outside the largest
+component with all others. No link between different texts is lost, and no group is gathered in
+one task."""
 
 from __future__ import annotations
 
@@ -27,14 +28,15 @@ from tillcast.llm.shingles import WordHasher, shingle_hashes, slices
 class NearDuplicateSettings:
     """``percent``: least 100 * |A and B| / |A or B| of a link. With 32 bands of 4 minima, a pair
     right at 80 % misses all buckets with a chance of 5e-8. ``block``: members of a bucket that
-    one task compares in full at a time."""
+    one task compares in full with as many others; long texts count as several members."""
 
     shingle_words: int = 5
     percent: int = 80
     bands: int = 32
-    block: int = 256
+    block: int = 512
 
 
+LONG_TEXT = 2048  # shingles that count as one member of a block
 ROWS_PER_BAND = 4  # four 16-bit minima make one 64-bit band
 _SKETCH = "id long, n_shingles long, set_key binary, bands array<long>"
 
@@ -137,17 +139,31 @@ def _pivot_links(members: DataFrame, buckets: DataFrame, texts: DataFrame, setti
 
 
 def _remaining_links(members: DataFrame, groups: DataFrame, sketches: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Links inside buckets of three or more members that lie in several components."""
+    """Links inside buckets of three or more members that lie in several components.
+
+    Members of a bucket's largest component meet only the others, which also meet each other."""
     placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("band", "key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who")
+    parts = placed.groupBy("band", "key", "component").agg(
+        F.count("*").alias("n"), F.sum("load").alias("load"), F.bit_xor(F.xxhash64("id")).alias("who")
+    )
+    mixed = parts.groupBy("band", "key").agg(
+        F.max(F.struct("load", "component")).alias("main"),
+        F.sum("load").alias("load"),
+        F.sum("n").alias("n"),
+        F.count("*").alias("parts"),
+        F.bit_xor("who").alias("who"),
     )
     # Buckets of the same members, met in several bands, are compared once.
-    once = mixed.where("low <> high and n > 2").groupBy("who", "n").agg(F.min(F.struct("band", "key")).alias("b")).select("b.band", "b.key", "n")
-    blocks = F.ceil(F.col("n") / settings.block).cast("int")
-    dealt = placed.join(once, ["band", "key"]).withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    tasks = dealt.select("band", "key", "id", "component", "block", partner).withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
+    once = mixed.where("parts > 1 and n > 2").groupBy("who", "n").agg(F.min(F.struct("band", "key", "main", "load")).alias("b"))
+    # The other members take the first blocks, those of the largest component the blocks after them.
+    n_other = F.ceil((F.col("b.load") - F.col("b.main.load")) / settings.block).cast("int")
+    n_main = F.ceil(F.col("b.main.load") / settings.block).cast("int")
+    once = once.select("b.band", "b.key", F.col("b.main.component").alias("main"), n_other.alias("n_other"), n_main.alias("n_main"))
+    dealt = placed.join(once, ["band", "key"]).withColumns({"in_main": F.col("component") == F.col("main"), "hash": F.xxhash64("id")})
+    block = F.when(F.col("in_main"), F.col("n_other") + F.pmod("hash", "n_main")).otherwise(F.pmod("hash", "n_other")).cast("int")
+    last = F.when(F.col("in_main"), F.col("n_other") - 1).otherwise(F.col("n_other") + F.col("n_main") - 1)
+    tasks = dealt.select("band", "key", "id", "component", block.alias("block"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    tasks = tasks.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}).drop("other")
     full = tasks.join(sketches.select("id", "bands"), "id").join(texts, "id")
     return full.groupBy("band", "key", "i", "j").applyInPandas(_block_links(settings), "a long, b long")
 
@@ -167,8 +183,8 @@ def find_near_duplicates(
     sketches = stored(source.mapInArrow(_sketcher(settings), _SKETCH), "sketches")
 
     identified = sketches.where("set_key is not null and id is not null")
-    distinct = stored(identified.groupBy("set_key").agg(F.min(F.struct("id", "bands")).alias("r")).select("set_key", "r.id", "r.bands"), "distinct")
-    rows = distinct.select("id", F.posexplode("bands").alias("band", "key"))
+    distinct = stored(identified.groupBy("set_key").agg(F.min(F.struct("id", "n_shingles", "bands")).alias("r")).select("set_key", "r.*"), "distinct")
+    rows = distinct.select("id", F.ceil(F.col("n_shingles") / LONG_TEXT).alias("load"), F.posexplode("bands").alias("band", "key"))
     buckets = rows.groupBy("band", "key").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1").select("band", "key", "pivot")
     buckets = stored(buckets, "buckets")
     members = stored(rows.join(buckets.select("band", "key"), ["band", "key"]), "members")
