@@ -140,8 +140,19 @@ def test_exact_quantiles_match_the_exact_aggregate(spark, values):
     df = spark.createDataFrame([(float(v),) for v in values], "x double")
     probs = [0.0, 0.1, 0.5, 0.9, 1.0]
     want = df.agg(F.percentile("x", F.array(*[F.lit(p) for p in probs]))).first()[0]
-    got = S.exact_quantiles(df, "x", probs, accuracy=100)
-    assert got == pytest.approx(want, abs=1e-12)
+    for limit in (20, 10_000):  # with narrowing, and all values at once
+        assert S.exact_quantiles(df, "x", probs, limit=limit) == pytest.approx(want, abs=1e-12)
+
+
+def test_stock_in_units_and_flag_filter(spark):
+    rows = [(1, "On Track", 50.0, 120.0), (2, "Overstock Risk", None, 10.0)]
+    recs = spark.createDataFrame(rows, "store_id long, risk_flag string, safety_stock double, reorder_point double")
+    found = PR.stock_in_units(recs, 2.5).orderBy("store_id").collect()
+    assert [(r.safety_stock_units, r.reorder_point_units) for r in found] == [(20.0, 48.0), (None, 4.0)]
+    assert [r.store_id for r in PR.filter_flags(recs, ["Overstock Risk"]).collect()] == [2]
+    assert PR.filter_flags(recs, []).count() == 2
+    with pytest.raises(ValueError):
+        PR.stock_in_units(recs, 0)
 
 
 def _rank_error_ok(values_by_group, approx_rows, probs, names, tolerance):

@@ -10,6 +10,7 @@ so memory is bounded by the number of distinct (integer) measures, not by rows.
 
 from __future__ import annotations
 
+import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -205,42 +206,41 @@ def monthly_profile(rows: DataFrame, keys: list[str], value: str = "units") -> D
     )
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: list[float], accuracy: int = 10_000) -> list[float | None]:
-    """Quantiles with linear interpolation between order statistics, computed exactly without
-    gathering the column into one task.
-
-    An approximate pass (rank error at most n / accuracy) brackets every needed order
-    statistic; one pass counts the values below the bracket and returns the distinct values
-    inside it with their counts (about 4·n / accuracy values per quantile, whatever n is);
-    the exact order statistics are read off those counts.
-    """
+def _order_statistic(values: DataFrame, rank: int, n: int, limit: int) -> float:
+    """The value at ``rank`` (from 0) among the ``n`` rows of ``v``.
+
+    Approximate percentiles narrow the range around it until ``limit`` rows are left to sort."""
+    v = F.col("v")
+    while n > limit:
+        around = [F.lit(min(1.0, max(0.0, rank / n + d))) for d in (-2.0 / limit, 2.0 / limit)]
+        low, high = values.agg(F.percentile_approx("v", F.array(*around), limit).alias("q")).first()["q"]
+        below, to_low, below_high, to_high = values.agg(*[F.count_if(c) for c in (v < low, v <= low, v < high, v <= high)]).first()
+        if below <= rank < to_low:
+            return low
+        if below_high <= rank < to_high:
+            return high
+        if rank < below:
+            values, n = values.where(v < low), below
+        elif rank < below_high:
+            values, rank, n = values.where((v > low) & (v < high)), rank - to_low, below_high - to_low
+        else:
+            values, rank, n = values.where(v > high), rank - to_high, n - to_high
+    return sorted(row["v"] for row in values.collect())[rank]
+
+
+def exact_quantiles(df: DataFrame, column: str, probs: list[float], limit: int = 10_000) -> list[float | None]:
+    """Quantiles with linear interpolation between order statistics, computed exactly.
+
+    At most ``limit`` values are gathered at a time, however many rows there are. Null and NaN
+    are ignored; without other values every quantile is None."""
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
     n = values.count()
     if n == 0:
         return [None for _ in probs]
-    slack = 2.0 / accuracy
-    edges = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-slack, slack)})
-    approx = values.agg(F.percentile_approx("v", F.array(*[F.lit(e) for e in edges]), accuracy).alias("q")).first()["q"]
-    bounds = dict(zip(edges, approx))
-    out = []
-    for p in probs:
-        lo_v, hi_v = bounds[min(1.0, max(0.0, p - slack))], bounds[min(1.0, max(0.0, p + slack))]
-        below = values.where(F.col("v") < lo_v).count()
-        band = values.where(F.col("v").between(lo_v, hi_v)).groupBy("v").count().orderBy("v").collect()
-        k = p * (n - 1)
-        lo_rank, hi_rank = int(k // 1), min(n - 1, int(-(-k // 1)))
-        picks = {}
-        seen = below
-        for row in band:
-            for r in (lo_rank, hi_rank):
-                if r not in picks and seen <= r < seen + row["count"]:
-                    picks[r] = row["v"]
-            seen += row["count"]
-        if lo_rank not in picks or hi_rank not in picks:
-            # The bracket missed (only possible if the approximation broke its bound): fall back to the exact aggregate.
-            return [float(x) for x in values.agg(F.percentile("v", F.array(*[F.lit(q) for q in probs])).alias("q")).first()["q"]]
-        out.append(picks[lo_rank] + (picks[hi_rank] - picks[lo_rank]) * (k - lo_rank))
-    return out
+    places = [p * (n - 1) for p in probs]
+    ranks = {r for k in places for r in (math.floor(k), math.ceil(k))}
+    at = {r: _order_statistic(values, r, n, limit) for r in sorted(ranks)}
+    return [at[math.floor(k)] + (at[math.ceil(k)] - at[math.floor(k)]) * (k - math.floor(k)) for k in places]
 
 
 def seasonality_verdict(tests: DataFrame) -> DataFrame:

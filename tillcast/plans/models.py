@@ -210,11 +210,9 @@ def promote_serving_model(spark: SparkSession, data_dir: str, kind: str) -> None
 def serving_kind(spark: SparkSession, data_dir: str) -> str:
     """Kind of the serving model, running the comparison when this run has not selected one."""
     path = session.report_path(spark, data_dir, "model_selection")
-    try:
-        return spark.read.schema("model string").json(path).first()["model"]
-    except Exception:
+    if session.path_state(spark, path) != "complete":
         model_comparison_and_selection(spark, data_dir)
-        return spark.read.schema("model string").json(path).first()["model"]
+    return spark.read.schema("model string").json(path).first()["model"]
 
 
 def serving_model(spark: SparkSession, data_dir: str):
