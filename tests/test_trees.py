@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillcast.operators import models as M
-from tillcast.operators.trees import FlatForest, leaf_paths, load_forest, tree_shap
+from tillcast.operators.trees import FlatForest, load_forest, tree_shap
 
 
 def _hand_forest(seed=0, trees=3, depth=3, n_features=4):
@@ -56,7 +56,7 @@ def test_tree_shap_equals_brute_force(seed):
     n_features = 4
     forest = _hand_forest(seed, n_features=n_features)
     x = np.random.default_rng(seed + 10).normal(size=(6, n_features))
-    phi = tree_shap(leaf_paths(forest), x, n_features)
+    phi = tree_shap(forest, x, n_features)
     for r in range(len(x)):
         expected = np.zeros(n_features)
         for i in range(n_features):
@@ -71,10 +71,9 @@ def test_tree_shap_equals_brute_force(seed):
 def test_unused_feature_gets_zero_and_sum_is_prediction():
     forest = _hand_forest(3, n_features=3)
     x = np.random.default_rng(4).normal(size=(20, 5))
-    paths = leaf_paths(forest)
-    phi = tree_shap(paths, x, 5)
+    phi = tree_shap(forest, x, 5)
     assert np.all(phi[:, 3:] == 0.0)
-    assert np.allclose(phi.sum(axis=1) + paths.expected_value(), forest.predict(x), atol=1e-9)
+    assert np.allclose(phi.sum(axis=1) + forest.expected_value(), forest.predict(x), atol=1e-9)
 
 
 @pytest.mark.parametrize("kind", ["random_forest", "boosted_trees"])
@@ -92,6 +91,5 @@ def test_flat_forest_predicts_like_spark(spark, tmp_path, kind):
     scored = M.score(model, df, ["a", "b"]).select("a", "b", "prediction").toPandas()
     ours = forest.predict(scored[["a", "b"]].to_numpy())
     assert np.allclose(ours, scored["prediction"].to_numpy(), atol=1e-9)
-    paths = leaf_paths(forest)
-    phi = tree_shap(paths, scored[["a", "b"]].to_numpy(), 2)
-    assert np.allclose(phi.sum(axis=1) + paths.expected_value(), ours, rtol=1e-9, atol=1e-6)
+    phi = tree_shap(forest, scored[["a", "b"]].to_numpy(), 2)
+    assert np.allclose(phi.sum(axis=1) + forest.expected_value(), ours, rtol=1e-9, atol=1e-6)

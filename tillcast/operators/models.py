@@ -8,10 +8,13 @@ of calendar days, with numpy least squares inside the task.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
+from pyspark import SparkContext
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,8 +26,10 @@ BOOSTED_TREES_PARAMS = dict(maxIter=400, maxDepth=7, stepSize=0.05, subsamplingR
 MAX_BINS = 32
 # Memory for node statistics per pass; a larger budget splits more nodes per pass over the data.
 NODE_STATS_MB = 256
-# Training rows per partition beyond one partition per core.
-ROWS_PER_PARTITION = 200_000
+# Training rows per partition. Every partition sends statistics of all nodes, so few are best.
+ROWS_PER_PARTITION = 50_000
+# A random forest is fitted as so many smaller ones side by side.
+FOREST_PARTS = 8
 
 
 def drop_incomplete(df: DataFrame, inputs: list[str], label: str) -> DataFrame:
@@ -37,20 +42,43 @@ def assemble(df: DataFrame, inputs: list[str]) -> DataFrame:
 
 
 def _training_frame(df: DataFrame, inputs: list[str], label: str, keys: list[str]) -> DataFrame:
-    """Assembled rows in a fixed layout: clustered by series and sorted by date, so a fit
-    with a fixed seed sees the same partitions whatever order the input arrived in."""
+    """Assembled rows in a layout that only the rows decide: clustered by series and sorted by
+    date, so a fit with a fixed seed gives the same model on every cluster."""
     rows = assemble(df, inputs).select(*keys, "sale_date", F.col(label).cast("double").alias("label"), "features")
-    n = rows.count()
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, -(-n // ROWS_PER_PARTITION))
+    parts = max(1, -(-rows.count() // ROWS_PER_PARTITION))
     return rows.repartition(parts, *keys).sortWithinPartitions(*keys, "sale_date")
 
 
+def _joined(forests: list[RandomForestRegressionModel]) -> RandomForestRegressionModel:
+    """One model of the trees of all ``forests``."""
+    context = SparkContext._active_spark_context
+    package = context._jvm.org.apache.spark.ml.regression
+    trees = [tree for forest in forests for tree in forest._call_java("trees")]
+    array = context._gateway.new_array(package.DecisionTreeRegressionModel, len(trees))
+    for i, tree in enumerate(trees):
+        array[i] = tree
+    joined = package.RandomForestRegressionModel(forests[0].uid, array, forests[0].numFeatures)
+    joined.set(joined.numTrees(), len(trees))
+    return RandomForestRegressionModel(joined)
+
+
 def fit_random_forest(train: DataFrame, inputs: list[str], label: str, keys: list[str], **overrides):
+    """Trees of a forest are independent, so ``FOREST_PARTS`` jobs with seeds of their own fit them."""
     params = {**RANDOM_FOREST_PARAMS, **overrides}
-    est = RandomForestRegressor(featuresCol="features", labelCol="label", maxBins=MAX_BINS, maxMemoryInMB=NODE_STATS_MB, **params)
+    count, seed = params.pop("numTrees"), params.pop("seed")
     data = _training_frame(train, inputs, label, keys).persist()
-    try:
+
+    def fit(part: int) -> RandomForestRegressionModel:
+        own = len(range(part, count, FOREST_PARTS))
+        est = RandomForestRegressor(
+            featuresCol="features", labelCol="label", maxBins=MAX_BINS, maxMemoryInMB=NODE_STATS_MB, numTrees=own, seed=seed + part, **params
+        )
         return est.fit(data)
+
+    try:
+        data.count()
+        with ThreadPoolExecutor(FOREST_PARTS) as pool:
+            return _joined(list(pool.map(fit, range(min(count, FOREST_PARTS)))))
     finally:
         data.unpersist()
 

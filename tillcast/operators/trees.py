@@ -10,18 +10,20 @@ Attribution is path-dependent TreeSHAP (Lundberg, Erion and Lee, 2018): each lea
 product game over the distinct features on its root path, where a feature either follows
 the row (o = 1 if the row satisfies every split on that feature along the path, else 0) or
 its cover share (z = product of child/parent cover ratios of the feature's splits). The
-Shapley value of feature i within a leaf with m path features is
-v · (o_i − z_i) · Σ_d d!(m−d−1)!/m! · c_d, with c_d the u^d coefficients of
-Π_{j≠i}(z_j + o_j·u); that weighted sum is evaluated by exact quadrature (see ``_shap_group``).
+Shapley value of feature i is v · (o_i − z_i) · ∫0^1 Π_{j≠i}(z_j(1−t) + o_j t) dt, which
+Gauss–Legendre quadrature evaluates exactly (the identity behind Linear TreeSHAP, Yu et al., 2022).
+Leaves share the products of their common path, and a split adds its feature's part once for all
+leaves below it, so the cost per row grows with the number of nodes.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass
@@ -58,26 +60,33 @@ class FlatForest:
         return out
 
 
-def load_forest(spark: SparkSession, model_path: str, kind: str) -> FlatForest:
-    """Flatten a saved ``RandomForestRegressionModel`` (kind 'random_forest') or
-    ``GBTRegressionModel`` (kind 'boosted_trees')."""
-    nodes = (
-        spark.read.parquet(f"{model_path}/data")
-        .selectExpr(
-            "treeID", "nodeData.id as id", "nodeData.prediction as prediction",
-            "get(nodeData.impurityStats, 0) as cover", "nodeData.leftChild as left_child",
-            "nodeData.rightChild as right_child", "nodeData.split.featureIndex as feature",
-            "get(nodeData.split.leftCategoriesOrThreshold, 0) as threshold",
-        )
-        .toPandas()
-        .sort_values(["treeID", "id"], kind="stable")
+    def expected_value(self) -> float:
+        """The ensemble's mean prediction over its training rows, by the cover of the leaves."""
+        sizes = np.diff(np.append(self.roots, len(self.value)))
+        share = np.repeat(self.weights / self.cover[self.roots], sizes) * self.cover
+        return float(np.sum(np.where(self.left < 0, share * self.value, 0.0)))
+
+
+def saved_nodes(spark: SparkSession, model_path: str, kind: str) -> DataFrame:
+    """One row per node of a saved ``RandomForestRegressionModel`` (kind 'random_forest') or
+    ``GBTRegressionModel`` (kind 'boosted_trees'), with the weight of its tree."""
+    nodes = spark.read.parquet(f"{model_path}/data").selectExpr(
+        "treeID as tree", "nodeData.id as id", "nodeData.prediction as prediction",
+        "get(nodeData.impurityStats, 0) as cover", "nodeData.leftChild as left_child",
+        "nodeData.rightChild as right_child", "nodeData.split.featureIndex as feature",
+        "get(nodeData.split.leftCategoriesOrThreshold, 0) as threshold",
     )
-    meta = spark.read.parquet(f"{model_path}/treesMetadata").selectExpr("_1 as treeID", "_3 as weights").toPandas().sort_values("treeID")
-    weights = meta["weights"].to_numpy(dtype=float)
+    weights = spark.read.parquet(f"{model_path}/treesMetadata").selectExpr("_1 as tree", "_3 as weight")
     if kind == "random_forest":
         # A forest averages its trees; saved weights are all 1.0.
-        weights = np.full(len(weights), 1.0 / len(weights))
-    tree_sizes = nodes.groupby("treeID").size().reindex(meta["treeID"]).to_numpy()
+        weights = weights.withColumn("weight", F.lit(1.0 / weights.count()))
+    return nodes.join(F.broadcast(weights), "tree")  # one row per tree of the model
+
+
+def flatten(nodes: pd.DataFrame) -> FlatForest:
+    """The trees of ``saved_nodes`` rows as flat arrays."""
+    nodes = nodes.sort_values(["tree", "id"], kind="stable")
+    tree_sizes = nodes.groupby("tree").size().to_numpy()
     offsets = np.concatenate([[0], np.cumsum(tree_sizes)[:-1]]).astype(np.int64)
     tree_offset = np.repeat(offsets, tree_sizes)
     left = nodes["left_child"].to_numpy(dtype=np.int64)
@@ -91,13 +100,18 @@ def load_forest(spark: SparkSession, model_path: str, kind: str) -> FlatForest:
         value=nodes["prediction"].to_numpy(dtype=float),
         cover=nodes["cover"].to_numpy(dtype=float),
         roots=offsets,
-        weights=weights,
+        weights=nodes["weight"].to_numpy(dtype=float)[offsets],
         max_depth=0,
     )
     forest.max_depth = _depth(forest)
     return forest
 
 
+def load_forest(spark: SparkSession, model_path: str, kind: str) -> FlatForest:
+    """A saved model as flat arrays, for predictions inside tasks."""
+    return flatten(saved_nodes(spark, model_path, kind).toPandas())
+
+
 def _depth(f: FlatForest) -> int:
     depth = 0
     frontier = list(f.roots)
@@ -110,116 +124,61 @@ def _depth(f: FlatForest) -> int:
     return depth
 
 
-@dataclass
-class LeafPaths:
-    """Every leaf of the ensemble as a padded list of (feature, lo, hi, z) path players."""
+def tree_shap(forest: FlatForest, x: np.ndarray, n_features: int, block: int = 2048) -> np.ndarray:
+    """Path-dependent Shapley values (n × n_features) of rows ``x`` for the ensemble."""
+    phi = np.zeros((n_features, len(x)))
+    for start in range(0, len(x), block):
+        part = slice(start, start + block)
+        columns = np.ascontiguousarray(x[part].T)
+        for root, weight in zip(forest.roots, forest.weights):
+            phi[:, part] += weight * _one_tree(forest, int(root), columns)
+    return phi.T
 
-    feature: np.ndarray  # (L, D) int32, -1 for neutral padding
-    lo: np.ndarray  # (L, D) rows satisfy the feature's path iff lo < x <= hi
-    hi: np.ndarray
-    z: np.ndarray  # (L, D) cover share, 1 for padding
-    value: np.ndarray  # (L,) leaf value times tree weight
-    width: int
 
-    def to_arrays(self) -> dict:
-        return dict(self.__dict__)
-
-    def expected_value(self) -> float:
-        return float(np.sum(self.value * np.prod(self.z, axis=1)))
-
-
-def leaf_paths(f: FlatForest) -> LeafPaths:
-    leaves: list[tuple[dict, float]] = []
-    for root, w in zip(f.roots, f.weights):
-        stack = [(int(root), {})]
-        while stack:
-            node, path = stack.pop()
-            if f.left[node] < 0:
-                leaves.append((path, w * f.value[node]))
-                continue
-            feat, thr = int(f.feature[node]), float(f.threshold[node])
-            parent_cover = f.cover[node]
-            for child, is_left in ((int(f.left[node]), True), (int(f.right[node]), False)):
-                lo, hi, z = path.get(feat, (-math.inf, math.inf, 1.0))
-                lo, hi = (lo, min(hi, thr)) if is_left else (max(lo, thr), hi)
-                share = f.cover[child] / parent_cover if parent_cover > 0 else 0.0
-                new_path = dict(path)
-                new_path[feat] = (lo, hi, z * share)
-                stack.append((child, new_path))
-    width = max(1, max((len(p) for p, _ in leaves), default=1))
-    n = len(leaves)
-    feature = np.full((n, width), -1, dtype=np.int32)
-    lo = np.full((n, width), -np.inf)
-    hi = np.full((n, width), np.inf)
-    z = np.ones((n, width))
-    value = np.zeros(n)
-    for k, (path, v) in enumerate(leaves):
-        value[k] = v
-        for j, (feat, (a, b, share)) in enumerate(sorted(path.items())):
-            feature[k, j], lo[k, j], hi[k, j], z[k, j] = feat, a, b, share
-    return LeafPaths(feature, lo, hi, z, value, width)
-
-
-def tree_shap(paths: LeafPaths, x: np.ndarray, n_features: int, max_cells: int = 8_000_000) -> np.ndarray:
-    """Path-dependent Shapley values (n × n_features) of rows ``x`` for the ensemble.
-
-    Leaves are grouped by the number m of distinct features on their path, so each group is
-    evaluated at its own width (cost per row about Σ leaves_m · m²/2) instead of the widest path's.
-    """
-    n = x.shape[0]
-    phi = np.zeros((n, n_features))
-    widths = (paths.feature >= 0).sum(axis=1)
-    for m in np.unique(widths):
-        if m == 0:
-            continue  # a single-leaf tree: a constant, part of the base value only
-        rows_m = np.nonzero(widths == m)[0]
-        _shap_group(
-            paths.feature[rows_m, :m], paths.lo[rows_m, :m], paths.hi[rows_m, :m], paths.z[rows_m, :m],
-            paths.value[rows_m], x, phi, max_cells,
-        )
+@dataclass
+class _Player:
+    """A feature on the current path: its cover share, the rows that satisfy its splits so far,
+    and its factor at each quadrature node for rows that do not (``missed``) and do (``met``)."""
+
+    share: float
+    follows: np.ndarray
+    missed: np.ndarray
+    met: np.ndarray
+
+    def without(self, weights: np.ndarray, below: np.ndarray) -> np.ndarray:
+        """(o − z) times the integral of ``below`` with this feature's factor taken out."""
+        missed, met = np.stack([weights / self.missed, weights / self.met]) @ below
+        return np.where(self.follows, (1.0 - self.share) * met, -self.share * missed)
+
+
+def _one_tree(forest: FlatForest, root: int, x: np.ndarray) -> np.ndarray:
+    """Contributions (features × rows) of the tree at ``root`` for the columns ``x``."""
+    n_features, n = x.shape
+    nodes, weights = np.polynomial.legendre.leggauss(max(1, (min(forest.max_depth, n_features) + 1) // 2))
+    t, weights = (nodes + 1.0) / 2.0, weights / 2.0
+    phi = np.zeros((n_features, n))
+    unseen = _Player(1.0, np.ones(n, dtype=bool), 1.0 - t, np.ones(len(t)))
+
+    def visit(node: int, product: np.ndarray, path: dict[int, _Player]) -> np.ndarray:
+        """The sum over the leaves below ``node`` of value times path product."""
+        if forest.left[node] < 0:
+            return product * forest.value[node]
+        feature = int(forest.feature[node])
+        before, goes_left = path.get(feature, unseen), x[feature] <= forest.threshold[node]
+        total = np.zeros_like(product)
+        for child, taken in ((forest.left[node], goes_left), (forest.right[node], ~goes_left)):
+            share = before.share * forest.cover[child] / forest.cover[node]
+            missed = share * (1.0 - t)
+            player = _Player(share, before.follows & taken, missed, missed + t)
+            # Rows that missed the feature before, miss it here, or still satisfy it.
+            change = np.stack([missed / before.missed, missed / before.met, player.met / before.met], axis=1)
+            state = before.follows.astype(np.intp) + player.follows
+            below = visit(int(child), product * np.take(change, state, axis=1), {**path, feature: player})
+            phi[feature] += player.without(weights, below)
+            if before is not unseen:
+                phi[feature] -= before.without(weights, below)
+            total += below
+        return total
+
+    visit(root, np.ones((len(t), n)), {})
     return phi
-
-
-def _shap_group(feature, lo, hi, zs, value, x, phi, max_cells) -> None:
-    """Contributions of the leaves of one path width m.
-
-    The Shapley weights are Beta integrals, w_d = d!(m-d-1)!/m! = ∫0^1 t^d (1-t)^(m-1-d) dt, so
-    Σ_d w_d c_d over the coefficients of Π_{j≠i}(z_j + o_j u) equals
-    ∫0^1 Π_{j≠i}(z_j(1-t) + o_j t) dt, a polynomial of degree m-1 in t that Gauss–Legendre
-    quadrature with ceil(m/2) nodes integrates exactly (the identity behind Linear TreeSHAP,
-    Yu et al., 2022). For o_i = 0 the term reduces to -∫ Π_j(...)/(1-t) dt, the same for every
-    such feature of the leaf.
-    """
-    n = x.shape[0]
-    L, D = feature.shape
-    G = (D + 1) // 2
-    nodes, gw = np.polynomial.legendre.leggauss(G)
-    t = (nodes + 1.0) / 2.0
-    w = gw / 2.0
-    # Leaf-last layouts keep the inner loops contiguous: (D, G, L) and (G, L).
-    zT = np.ascontiguousarray(zs.T)  # (D, L)
-    a = zT[:, None, :] * (1.0 - t)[None, :, None]  # factor when the row misses the feature's interval
-    b = a + t[None, :, None]  # factor when it satisfies it
-    ratio = b / a
-    inv_b = 1.0 / b
-    base = a.prod(axis=0)  # (G, L)
-    featT, loT, hiT = feature.T, lo.T, hi.T
-    # Contributions are summed per feature with one sorted gather and a segmented sum.
-    flat = featT.reshape(-1)
-    order = np.argsort(flat, kind="stable")
-    present, starts = np.unique(flat[order], return_index=True)
-    chunk = max(1, max_cells // max(1, L * (D + G)))
-    for start in range(0, n, chunk):
-        xs = x[start:start + chunk]
-        c = xs.shape[0]
-        vals = xs[:, featT]  # (c, D, L)
-        o = (vals > loT[None]) & (vals <= hiT[None])
-        F = np.broadcast_to(base, (c, G, L)).copy()
-        for j in range(D):
-            F *= np.where(o[:, j, None, :], ratio[j][None], 1.0)
-        F *= w[None, :, None]
-        k0 = np.einsum("cgl,g->cl", F, 1.0 / (1.0 - t))
-        k1 = np.einsum("cgl,igl->cil", F, inv_b)
-        contrib = np.where(o, (1.0 - zT)[None] * k1, -k0[:, None, :]) * value[None, None, :]
-        sums = np.add.reduceat(contrib.reshape(c, D * L)[:, order], starts, axis=1)
-        phi[start:start + c, present] += sums

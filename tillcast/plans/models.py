@@ -8,6 +8,8 @@ of the same run, so the serving model is trained once per run and input folder.
 from __future__ import annotations
 
 import threading
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +27,7 @@ GLOBAL_MODELS = ("random_forest", "boosted_trees")
 BENCHMARK_STORE = 262
 _MODEL_CLASSES = {"random_forest": RandomForestRegressionModel, "boosted_trees": GBTRegressionModel}
 _LOCK = threading.RLock()
+_FIT_LOCKS: defaultdict[str, threading.RLock] = defaultdict(threading.RLock)  # one per model path
 _FOREST_CACHE: dict[tuple, tuple[str, trees.FlatForest]] = {}
 
 
@@ -77,6 +80,8 @@ def fitted_global_model(spark: SparkSession, data_dir: str, kind: str, **overrid
     params = model_settings(spark, data_dir, kind, **overrides)
     path = global_model_path(spark, data_dir, kind, **overrides)
     with _LOCK:
+        lock = _FIT_LOCKS[path]
+    with lock:
         if path in _MODELS:
             return _MODELS[path]
         model = _load(spark, kind, path)
@@ -166,6 +171,9 @@ def model_comparison_and_selection(spark: SparkSession, data_dir: str, store: in
     per-store baselines on the benchmark store; promote the global model with the lowest MAPE
     to serving model; write the comparison as CSV and JSON and the selection report."""
     bench = benchmark_store(spark, data_dir) if store is None else store
+    stored_store_features(spark, data_dir)
+    with ThreadPoolExecutor(len(GLOBAL_MODELS)) as pool:  # the fits share the cluster
+        list(pool.map(lambda kind: fitted_global_model(spark, data_dir, kind), GLOBAL_MODELS))
     scored = {k: _holdout_predictions(spark, data_dir, k) for k in GLOBAL_MODELS}
     parts = []
     for kind, df in scored.items():
