@@ -90,6 +90,40 @@ def test_benchmark_passages(spark):
     assert find_benchmark_passages(frame, benchmark.limit(0)).count() == 0
 
 
+def best_run(text: str, item: str) -> tuple[float, int]:
+    """Highest similarity of a run as long as ``item``, and the first such run."""
+
+    def shingles(words: list) -> collections.Counter:
+        return collections.Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+    words, own = text.lower().split(), shingles(item.lower().split())
+    runs = [shingles(words[i : i + len(item.split())]) for i in range(len(words) - 4)]
+    alike, first = max(((own & run).total() / (own | run).total(), -i) for i, run in enumerate(runs))
+    return alike, -first
+
+
+def test_edited_benchmark_passages(spark):
+    rng = random.Random(11)
+    items, documents = [], []
+    for i, size in enumerate((60, 80, 100, 122, 150, 180, 220, 260, 300) * 3):
+        words = sentence(rng, size).split()
+        items.append((i, " ".join(words)))
+        spare = (size - 4) // 9 - 4  # words of one phrase that can change with 0.8 still reached
+        if i // 9 == 0:
+            words[size // 2 : size // 2 + spare] = ["other"] * spare
+        elif i // 9 == 1:
+            words[size // 2 : size // 2] = ["added"] * (spare // 2)
+        else:
+            words = words[spare // 3 : size // 2] + ["added"] * (spare // 2) + words[size // 2 : size - spare // 3]
+        documents.append((i, f"{sentence(rng, 30)} {' '.join(words)} {sentence(rng, 30)}", "s", i, "", "", ""))
+    frame, benchmark = spark.createDataFrame(documents, SCHEMA), spark.createDataFrame(items, "item_id long, text string")
+    found = {r.doc_id: (r.item_id, r.similarity, r.first_word) for r in find_benchmark_passages(frame, benchmark).collect()}
+    expected = {i: (i, *best_run(documents[i][1], text)) for i, text in items}
+    assert min(alike for _, alike, _ in expected.values()) >= 0.8
+    assert found == expected
+    assert drop_contaminated(frame, benchmark).count() == 0
+
+
 def test_targets_are_divided_by_weight():
     assert fair_targets([100, 100], [1, 3], 1.0, 3) == [50, 150]
     assert fair_targets([10, 190], [3, 1], 1.0, 3) == [30, 170]

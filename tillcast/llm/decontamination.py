@@ -1,8 +1,8 @@
-"""Benchmark passages inside documents, found by SimHash over windows as long as the items.
+"""Benchmark passages inside documents: runs of words as long as an item and similar to it.
 
-Each run of words as long as an item has a 64-bit SimHash. An index over four 16-bit blocks
-finds every item within ``RADIUS`` differing bits: with at most seven, some block differs in one
-bit at most. The exact similarity of weighted shingles then decides."""
+A run at least ``least`` similar to an item lacks at most 1 - ``least`` of the item's shingles. So
+of any larger share of them, its seeds, it holds one. Where a document has a seed, the exact
+similarity of weighted shingles decides on every run around it, so that none is missed."""
 
 from __future__ import annotations
 
@@ -15,119 +15,70 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.shingles import WordHasher, mixed, shingle_hashes, slices
+from tillcast.llm.shingles import WordHasher, shingle_hashes, slices
 
-RADIUS = 7
-_STEP = 16_384  # windows whose counters are in memory at a time
-_LONGEST = 122  # words; a byte counts the bits of a window, longer items are met by their ends
-
-# Eight bytes of 0 or 1, one for each bit of a byte.
-_SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").copy().view(np.uint64)[:, 0]
-_HIGH = np.uint64(0x8080808080808080)
-_GATHER = np.uint64(0x0002040810204081)
-
-
-def _window_sizes() -> list[int]:
-    """1 to 8 words, then steps of a quarter."""
-    sizes = list(range(1, 9))
-    while sizes[-1] < _LONGEST:
-        sizes.append(min(_LONGEST, sizes[-1] + sizes[-1] // 4))
-    return sizes
-
-
-def _counters(words: np.ndarray) -> np.ndarray:
-    """Running totals of each hash bit over the words, eight to an integer.
-
-    Differences of two rows are exact counts as long as a window has under 256 words."""
-    bits = _SPREAD[mixed(words).view(np.uint8).reshape(-1, 8)]
-    totals = np.zeros((len(words) + 1, 8), dtype=np.uint64)
-    np.cumsum(bits, axis=0, out=totals[1:])
-    return totals
-
-
-def window_fingerprints(totals: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of each window of ``size`` words: the majority of every bit."""
-    counts = totals[size:] - totals[:-size]
-    counts += np.uint64((127 - size // 2) * 0x0101010101010101)
-    counts &= _HIGH
-    counts >>= np.uint64(7)
-    counts *= _GATHER << np.uint64(7)
-    counts >>= np.uint64(56)
-    return counts.astype(np.uint8).view(np.uint64)[:, 0]
+_STEP = 1 << 18  # words whose shingles are in memory at a time
 
 
 @dataclass
-class _SizeIndex:
-    """Fingerprints of the items' ends for one window size, found by any of four blocks."""
+class _Seeds:
+    """The seeds of one width in words, by hash, with the item of each."""
 
-    size: int
-    prints: np.ndarray
+    width: int
+    hashes: np.ndarray
     items: np.ndarray
-    offsets: np.ndarray  # where the item starts, from the start of the window
-    keys: list[np.ndarray]
-    rows: list[np.ndarray]
-    known: np.ndarray
+    shift: np.uint64
+    known: np.ndarray  # whether any seed begins with these bits
 
     @classmethod
-    def build(cls, size: int, ends: list[tuple[int, int, int]]) -> _SizeIndex:
-        prints, items, offsets = (np.array(x, dtype=t) for x, t in zip(zip(*ends), (np.uint64, np.int64, np.int64)))
-        flips = np.array([0, *(1 << b for b in range(16))], dtype=np.uint16)
-        keys, rows, known = [], [], np.zeros((4, 65_536), dtype=bool)
-        for block, values in enumerate(prints.view(np.uint16).reshape(-1, 4).T):
-            near = (values[:, None] ^ flips).ravel()
-            order = np.argsort(near, kind="stable")
-            keys.append(near[order])
-            rows.append(order // len(flips))
-            known[block, near] = True
-        return cls(size, prints, items, offsets, keys, rows, known)
-
-    def search(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(window, entry) of every pair within the radius, closest first."""
-        windows, entries, distances = [], [], []
-        for block, values in enumerate(prints.view(np.uint16).reshape(-1, 4).T):
-            hit = np.flatnonzero(self.known[block].take(values))
-            first = np.searchsorted(self.keys[block], values[hit], "left")
-            count = np.searchsorted(self.keys[block], values[hit], "right") - first
-            window = np.repeat(hit, count)
-            place = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-            entry = self.rows[block][place]
-            distance = np.bitwise_count(prints[window] ^ self.prints[entry])
-            close = distance <= RADIUS
-            windows.append(window[close])
-            entries.append(entry[close])
-            distances.append(distance[close])
-        order = np.argsort(np.concatenate(distances), kind="stable")
-        return np.concatenate(windows)[order], np.concatenate(entries)[order]
+    def build(cls, width: int, hashes: np.ndarray, items: np.ndarray) -> _Seeds:
+        order, bits = np.argsort(hashes, kind="stable"), len(hashes).bit_length() + 4
+        known, shift = np.zeros(1 << bits, dtype=bool), np.uint64(64 - bits)
+        known[hashes >> shift] = True
+        return cls(width, hashes[order], items[order], shift, known)
+
+    def search(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(first word, item) of every seed in ``words``."""
+        found = shingle_hashes(words, self.width)
+        hit = np.flatnonzero(self.known[found >> self.shift])
+        first = np.searchsorted(self.hashes, found[hit], "left")
+        count = np.searchsorted(self.hashes, found[hit], "right") - first
+        entry = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return np.repeat(hit, count), self.items[entry]
 
 
 @dataclass
 class BenchmarkIndex:
-    """The items of a benchmark: their shingles, and fingerprints by window size."""
+    """The items of a benchmark: their shingles, and their seeds by width."""
 
     ids: list[int]
     lengths: list[int]
     shingles: list[tuple[np.ndarray, np.ndarray]]
-    by_size: list[_SizeIndex]
+    seeds: list[_Seeds]
     shingle_words: int
+    least: float
 
     @classmethod
-    def build(cls, items: list[tuple[int, str]], shingle_words: int) -> BenchmarkIndex:
-        hashes, sizes = WordHasher(), np.array(_window_sizes())
-        ids, lengths, shingles, ends = [], [], [], {}
+    def build(cls, items: list[tuple[int, str]], shingle_words: int, least: float) -> BenchmarkIndex:
+        hashes = WordHasher()
+        ids, lengths, shingles = [], [], []
         for item, text in items:
             words = hashes.of(text)
             if not len(words):
                 continue
-            size = int(sizes[sizes <= len(words)][-1])
-            found = window_fingerprints(_counters(words), size)
-            entries = ends.setdefault(size, [])
-            entries.append((int(found[0]), len(ids), 0))
-            if len(words) > size:
-                entries.append((int(found[-1]), len(ids), size - len(words)))
             ids.append(item)
             lengths.append(len(words))
             shingles.append(np.unique(shingle_hashes(words, shingle_words), return_counts=True))
-        return cls(ids, lengths, shingles, [_SizeIndex.build(s, e) for s, e in sorted(ends.items())], shingle_words)
+        common = np.unique(np.concatenate([own for own, _ in shingles]), return_counts=True) if shingles else ()
+        by_width: dict[int, list[tuple[np.ndarray, int]]] = {}
+        for i, (own, weights) in enumerate(shingles):
+            # Shingles of few items first: phrases that many share would be met too often.
+            order = np.argsort(common[1][np.searchsorted(common[0], own)], kind="stable")
+            enough = np.cumsum(weights[order]) > (1 - least) * weights.sum() + 1e-6
+            chosen = own[order[: int(enough.argmax()) + 1 if enough.any() else len(own)]]
+            by_width.setdefault(min(shingle_words, lengths[i]), []).append((chosen, i))
+        seeds = [_Seeds.build(w, np.concatenate([s for s, _ in x]), np.repeat([i for _, i in x], [len(s) for s, _ in x])) for w, x in sorted(by_width.items())]
+        return cls(ids, lengths, shingles, seeds, shingle_words, least)
 
     def similarity(self, item: int, words: np.ndarray) -> float:
         """Shared weight over joint weight of the shingles; a shingle weighs its occurrences."""
@@ -137,34 +88,45 @@ class BenchmarkIndex:
         shared = int(np.minimum(weights[a], counts[b]).sum())
         return shared / (int(weights.sum()) + int(counts.sum()) - shared)
 
-    def passages(self, words: np.ndarray, bounds: np.ndarray, least: float) -> dict[tuple[int, int], tuple[float, int]]:
+    def _limits(self, item: int, words: np.ndarray, runs: int, width: int) -> np.ndarray:
+        """What the similarity of each of the first ``runs`` runs in ``words`` cannot exceed."""
+        found = shingle_hashes(words, width)
+        known = np.concatenate(([0], np.cumsum(np.isin(found, self.shingles[item][0]))))
+        size, first = self.lengths[item] - width + 1, np.arange(runs)
+        last = np.minimum(first + size, len(found))
+        shared = known[last] - known[first]
+        return shared / (size + last - first - shared)
+
+    def passages(self, words: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], tuple[float, int]]:
         """Best (similarity, first word) by (text, item) in texts joined end to end."""
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        seen: set[tuple[int, int]] = set()
-        for start in range(0, len(words) if self.by_size else 0, _STEP):
-            totals = _counters(words[start : start + _STEP + _LONGEST - 1])
-            for index in self.by_size:
-                if len(totals) <= index.size:
-                    continue
-                found, entries = index.search(window_fingerprints(totals, index.size)[:_STEP])
-                for window, entry in zip((found + start).tolist(), entries.tolist()):
-                    item = int(index.items[entry])
-                    text = int(np.searchsorted(bounds, window, "right")) - 1
-                    first = max(window + int(index.offsets[entry]), int(bounds[text]))
-                    if window + index.size > bounds[text + 1] or (first, item) in seen or best.get((text, item), (0.0, 0))[0] == 1.0:
-                        continue
-                    seen.add((first, item))
-                    alike = self.similarity(item, words[first : min(first + self.lengths[item], int(bounds[text + 1]))])
-                    if alike >= least and (alike, int(bounds[text]) - first) > best.get((text, item), (0.0, 0)):
-                        best[(text, item)] = (alike, int(bounds[text]) - first)
+        for seeds in self.seeds:
+            for start in range(0, len(words), _STEP):
+                places, items = seeds.search(words[start : start + _STEP + seeds.width - 1])
+                places += start
+                texts = np.searchsorted(bounds, places, "right") - 1
+                inside = places + seeds.width <= bounds[texts + 1]
+                order = np.lexsort((places, items, texts))
+                pair, after = None, 0  # runs before ``after`` have been compared
+                for text, item, place in zip(*(x[order][inside[order]].tolist() for x in (texts, items, places))):
+                    begin, end, length = int(bounds[text]), int(bounds[text + 1]), self.lengths[item]
+                    first = max(begin, place - length + seeds.width, after if pair == (text, item) else 0)
+                    pair, after = (text, item), place + 1
+                    limits = self._limits(item, words[first : min(place + length, end)], after - first, seeds.width)
+                    for run in np.argsort(-limits, kind="stable").tolist():
+                        known = best.get(pair, (self.least, -end))
+                        if limits[run] < known[0] or known[0] == 1.0:
+                            break
+                        alike = self.similarity(item, words[first + run : min(first + run + length, end)])
+                        best |= {pair: (alike, begin - first - run)} if (alike, begin - first - run) > known else {}
         return best
 
 
-def _searcher(index: BenchmarkIndex, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _searcher(index: BenchmarkIndex) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHasher()
         for batch in slices(batches):
-            found = index.passages(*hashes(batch.column(1)), least)
+            found = index.passages(*hashes(batch.column(1)))
             rows = [(t, index.ids[i], -first, alike) for (t, i), (alike, first) in sorted(found.items())]
             at, items, firsts, alike = zip(*rows) if rows else ((), (), (), ())
             columns = [batch.column(0).take(pa.array(at, pa.int64())), pa.array(items, pa.int64()), pa.array(firsts, pa.int64()), pa.array(alike, pa.float64())]
@@ -189,17 +151,17 @@ def find_benchmark_passages(
     blank texts on either side match nothing; an empty benchmark gives an empty result; repeated
     rows each give their matches; other columns are ignored."""
     source = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    searches = [_searcher(index, least) for index in _indexes(benchmark, shingle_words, items_at_a_time)]
+    searches = [_searcher(index) for index in _indexes(benchmark, shingle_words, least, items_at_a_time)]
     found = [source.mapInArrow(search, "id long, item_id long, first_word long, similarity double") for search in searches]
     return reduce(DataFrame.union, found).withColumnRenamed("id", key)
 
 
-def _indexes(benchmark: DataFrame, shingle_words: int, items_at_a_time: int) -> Iterator[BenchmarkIndex]:
+def _indexes(benchmark: DataFrame, shingle_words: int, least: float, items_at_a_time: int) -> Iterator[BenchmarkIndex]:
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").distinct()
     blocks = max(1, -(-items.count() // items_at_a_time))
     for block in range(blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        yield BenchmarkIndex.build(sorted(map(tuple, chosen)), shingle_words)
+        yield BenchmarkIndex.build(sorted(map(tuple, chosen)), shingle_words, least)
 
 
 def drop_contaminated(
@@ -215,11 +177,11 @@ def drop_contaminated(
             hashes = WordHasher()
             for batch in slices(batches):
                 clean = np.ones(batch.num_rows, dtype=bool)
-                clean[[row for row, _ in index.passages(*hashes(batch.column(place)), least)]] = False
+                clean[[row for row, _ in index.passages(*hashes(batch.column(place)))]] = False
                 yield batch.filter(pa.array(clean))
 
         return keep
 
-    for index in _indexes(benchmark, shingle_words, items_at_a_time):
+    for index in _indexes(benchmark, shingle_words, least, items_at_a_time):
         documents = documents.mapInArrow(without(index), documents.schema)
     return documents
