@@ -88,9 +88,32 @@ BASE_PATTERNS = (
     ),
 )
 
+# Account numbers by length: the countries that use it.
+_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST",
+    26: "DZ|IR|IS|TR",
+    27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+_ACCOUNT = "(?:" + "|".join(f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{size - 4}}}" for size, codes in _COUNTRIES.items()) + ")(?![A-Za-z0-9])"
+
 # Looser forms, kept only where a checksum or the words before them speak for personal data.
 CONTEXT_PATTERNS = (
-    Pattern("iban", "(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", passes_mod97, near("iban|account|bank", 1.0, 0.9)),
+    Pattern("iban", f"(?<![A-Za-z0-9])[A-Z]{{2}}[0-9]{{2}}(?<=(?={_ACCOUNT}).{{4}})", passes_mod97, near("iban|account|bank", 1.0, 0.9), _ACCOUNT),
     Pattern(
         "local_phone",
         "(?<![0-9+().-])\\(?[0-9]{2,5}+\\)?[ /-][0-9][0-9 -]{4,12}[0-9](?![0-9])",

@@ -20,12 +20,15 @@ SPAN = "struct<start:int,rank:int,end:int,kind:string,text:string,score:double>"
 class Pattern:
     """Leftmost non-overlapping matches of a regular expression that pass ``valid``.
 
-    ``score`` rates a match from its text and the text before it; the default is 1."""
+    ``score`` rates a match from its text and the text before it; the default is 1. Where ``regex``
+    takes only the beginning of a span, ``whole`` matches all of it from there on: a span can then
+    begin inside one that is not valid."""
 
     kind: str
     regex: str
     valid: Callable[[Column], Column] = lambda match: F.lit(True)
     score: Callable[[Column, Column], Column] = lambda match, before: F.lit(1.0)
+    whole: str | None = None
 
 
 def _starts(gaps: Column, matches: Column) -> Column:
@@ -53,6 +56,8 @@ def find(text: Column, pattern: Pattern, rank: int = 0) -> Column:
             def spans(starts: Column) -> Column:
                 def span(match: Column, i: Column) -> Column:
                     start = F.get(starts, i)
+                    if pattern.whole:
+                        match = F.regexp_extract(F.substr(text, start + 1), pattern.whole, 0)
                     rated = pattern.score(match, F.get(gaps, i)).cast("double")
                     parts = {"start": start, "rank": F.lit(rank), "end": start + F.length(match), "kind": F.lit(pattern.kind), "text": match, "score": rated}
                     return F.struct(*[v.alias(k) for k, v in parts.items()])
