@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.spans import Pattern, find_all, overlaps
 
-CONTEXT_CHARS = 40
-
 
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]+", "")
@@ -47,8 +45,7 @@ def near(words: str, found: float, otherwise: float):
     """A score of ``found`` when one of ``words`` stands shortly before the match."""
 
     def score(match: Column, before: Column) -> Column:
-        tail = F.substring(before, -CONTEXT_CHARS, CONTEXT_CHARS)
-        return F.when(tail.rlike(f"(?i)\\b(?:{words})\\b"), found).otherwise(otherwise)
+        return F.when(before.rlike(f"(?i)\\b(?:{words})\\b"), found).otherwise(otherwise)
 
     return score
 

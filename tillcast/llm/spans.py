@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.columns import let
 
+CONTEXT_CHARS = 40
 SPAN = "struct<start:int,rank:int,end:int,kind:string,text:string,score:double>"
 
 
@@ -20,9 +21,9 @@ SPAN = "struct<start:int,rank:int,end:int,kind:string,text:string,score:double>"
 class Pattern:
     """Leftmost non-overlapping matches of a regular expression that pass ``valid``.
 
-    ``score`` rates a match from its text and the text before it; the default is 1. Where ``regex``
-    takes only the beginning of a span, ``whole`` matches all of it from there on: a span can then
-    begin inside one that is not valid."""
+    ``score`` rates a match from its text and the ``CONTEXT_CHARS`` characters before it; the default
+    is 1. Where ``regex`` takes only the beginning of a span, ``whole`` matches all of it from there
+    on: a span can then begin inside one that is not valid."""
 
     kind: str
     regex: str
@@ -58,7 +59,8 @@ def find(text: Column, pattern: Pattern, rank: int = 0) -> Column:
                     start = F.get(starts, i)
                     if pattern.whole:
                         match = F.regexp_extract(F.substr(text, start + 1), pattern.whole, 0)
-                    rated = pattern.score(match, F.get(gaps, i)).cast("double")
+                    before = F.substring(text, F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT_CHARS)))
+                    rated = pattern.score(match, before).cast("double")
                     parts = {"start": start, "rank": F.lit(rank), "end": start + F.length(match), "kind": F.lit(pattern.kind), "text": match, "score": rated}
                     return F.struct(*[v.alias(k) for k, v in parts.items()])
 
