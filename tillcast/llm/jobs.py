@@ -69,8 +69,11 @@ def classified_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversation_events(conversations: DataFrame) -> DataFrame:
-    """Rows of whole messages (conv_id, turn, role, text) as an event log."""
-    return conversations.select("conv_id", F.col("turn").alias("seq"), F.lit("message").alias("event"), F.lit(None).cast("string").alias("message_id"), "role", "text")
+    """Rows of whole messages (conv_id, turn, role, text) as an event log.
+
+    Each row has a message id of its own, so repeated rows stay messages of their own."""
+    message_id = F.monotonically_increasing_id().cast("string").alias("message_id")
+    return conversations.select("conv_id", F.col("turn").alias("seq"), F.lit("message").alias("event"), message_id, "role", "text")
 
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
