@@ -1,8 +1,9 @@
 """Web archives: WARC records in ZIP packages, written in parallel and read by byte ranges.
 
-A package holds two stored (uncompressed) members: ``archive/data.warc.gz``, a compressed member
-per record, and ``indexes/index.cdxj``, a line per record with its place. Readers fetch the
-directory at the end of the package, then the index, and then only the records' own bytes."""
+A package is written with two stored (uncompressed) members: ``archive/data.warc.gz``, a compressed
+member per record, and ``indexes/index.cdxj``, a line per record with its place. Readers fetch the
+directory at the end of the package, then all indexes, and then only the records' own bytes.
+Archives that no index names are gone through from end to end."""
 
 from __future__ import annotations
 
@@ -13,6 +14,7 @@ import json
 import struct
 import uuid
 import zipfile
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -25,7 +27,8 @@ from pyspark.sql import functions as F
 from tillcast.llm.columns import stored
 from tillcast.session import run_dir
 
-DATA, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
+ARCHIVES, INDEXES = "archive/", "indexes/"
+DATA, INDEX = "data.warc.gz", "index.cdxj"
 _IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PAGE = "urn:page:"
 
@@ -80,15 +83,15 @@ def _writer(folder: str, captured: str) -> Callable[[Batches], Batches]:
         store, name = open_store(path)
         store.create_dir(name.rpartition("/")[0])
         with store.open_output_stream(name) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as package:
-            with package.open(DATA, "w", force_zip64=True) as data:
+            with package.open(ARCHIVES + DATA, "w", force_zip64=True) as data:
                 for batch in batches:
                     for page_id, url, html, first in zip(*(column for column in batch.columns)):
                         page_id, first = page_id.as_py(), first.as_py()
                         record = gzip.compress(warc_record(page_id, url.as_py(), (html.as_py() or "").encode(), first, captured), 4, mtime=0)
                         data.write(record)
-                        lines.append(json.dumps({"page": page_id, "offset": place, "length": len(record)}))
+                        lines.append(json.dumps({"page": page_id, "filename": DATA, "offset": place, "length": len(record)}))
                         place += len(record)
-            package.writestr(INDEX, "\n".join(lines))
+            package.writestr(INDEXES + INDEX, "\n".join(lines))
         yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([len(lines)], pa.int64())], ["path", "records"])
 
     return write
@@ -150,16 +153,50 @@ def list_members(file: pa.NativeFile) -> dict[str, Member]:
     return members
 
 
+def _indexed(file: pa.NativeFile, index: Member) -> Iterator[tuple[str, int, int]]:
+    """(archive, offset, length) of each line of an index, plain or compressed, that names a record."""
+    data = file.read_at(index.size, index.start)
+    for line in (gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data).decode().split("\n"):
+        # Other tools put a search key and a time before the fields, and numbers in quotes.
+        fields = json.loads(line[line.index("{") :]) if "{" in line else {}
+        if {"filename", "offset", "length"} <= fields.keys():
+            yield ARCHIVES + fields["filename"].removeprefix(ARCHIVES), int(fields["offset"]), int(fields["length"])
+
+
+def _scanned(file: pa.NativeFile, archive: Member) -> Iterator[tuple[int, int]]:
+    """(offset, length) of each compressed record of an archive."""
+    first = at = 0
+    unpack = zlib.decompressobj(31)
+    while at < archive.size:
+        data = file.read_at(min(1 << 16, archive.size - at), archive.start + at)
+        unpack.decompress(data)
+        at += len(data) - len(unpack.unused_data)
+        if unpack.eof:
+            yield first, at - first
+            first, unpack = at, zlib.decompressobj(31)
+    if first < at:
+        raise ValueError("an archive ends within a record")
+
+
+def list_records(file: pa.NativeFile) -> list[tuple[int, int]]:
+    """(start, length) in the package of every record of its archives, each once."""
+    members = list_members(file)
+    places: dict[str, set[tuple[int, int]]] = {name: set() for name in members if name.startswith(ARCHIVES) and not name.endswith("/")}
+    for name, member in members.items():
+        # An .idx member only points into a compressed index, which is read as a whole.
+        if name.startswith(INDEXES) and not name.endswith((".idx", "/")):
+            for archive, offset, length in _indexed(file, member):
+                places[archive].add((offset, length))
+    return sorted((members[name].start + offset, length) for name, found in places.items() for offset, length in found or _scanned(file, members[name]))
+
+
 def _list_records(batches: Batches) -> Batches:
     for batch in batches:
         for path in batch.column(0).to_pylist():
             store, name = open_store(path)
             with store.open_input_file(name) as file:
-                members = list_members(file)
-                data, index = members[DATA], members[INDEX]
-                rows = [json.loads(x) for x in file.read_at(index.size, index.start).decode().splitlines()]
-            columns = [pa.array([path] * len(rows), pa.string())]
-            columns += [pa.array([data.start + r["offset"] for r in rows], pa.int64()), pa.array([r["length"] for r in rows], pa.int64())]
+                rows = list_records(file)
+            columns = [pa.array([path] * len(rows), pa.string()), *(pa.array([r[i] for r in rows], pa.int64()) for i in range(2))]
             yield pa.RecordBatch.from_arrays(columns, ["path", "start", "length"])
 
 
