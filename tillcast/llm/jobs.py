@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from tillcast.llm.chat_format import format_conversations, masked_texts, read_turns
 from tillcast.llm.columns import stored
 from tillcast.llm.decontamination import find_benchmark_passages
+from tillcast.llm.lexical_search import rank_documents
 from tillcast.llm.near_duplicates import NearDuplicateSettings, find_near_duplicates
 from tillcast.llm.personal_data import find_personal_data
 from tillcast.llm.quality_classifier import OrdinalModel, rate_quality, train_quality_classifier
 from tillcast.llm.quality_rules import apply_quality_rules
 from tillcast.llm.secret_scan import find_secrets, label_samples, train_character_model
 from tillcast.llm.source_mixing import plan_mix
+from tillcast.llm.sequence_packing import pack_documents
 from tillcast.llm.spans import count_kind, listed
 from tillcast.llm.token_files import read_token_digests, write_token_files
 from tillcast.llm.web_archives import read_web_archives, write_web_archives
@@ -125,3 +127,17 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80 % or more of their four-word shingles."""
     return find_near_duplicates(read_table(spark, data_dir, "documents"), settings=NearDuplicateSettings(shingle_words=4))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents into training sequences and list where each piece of a document went."""
+    sequences = pack_documents(read_table(spark, data_dir, "documents"), read_tokenizer(tokenizer_dir), end_id=0, by_word=True)
+    checksum = lambda p: F.crc32(F.substring("tokens", (4 * p["offset"] + 1).cast("int"), (4 * p["length"]).cast("int")))
+    pieces = F.transform("pieces", lambda p: p.withField("ids_crc32", checksum(p)))
+    found = sequences.select("sequence_id", F.explode(pieces).alias("p"))
+    return found.select(F.col("p.id").alias("doc_id"), "p.piece", "p.start", "p.length", "p.ids_crc32", "sequence_id", "p.offset")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark text best."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -14,17 +14,17 @@ from __future__ import annotations
 
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 
 from tillcast.llm.columns import stored
 from tillcast.llm.token_coding import LANES, TokenCoder, scaled_frequencies
+from tillcast.llm.word_tokens import word_tokenizer
 from tillcast.session import run_dir
 
 BLOCK_TOKENS = 65_536
@@ -35,52 +35,17 @@ _READ = "id long, n_tokens long, ids_crc32 long, shard int, block int, place lon
 Batches = Iterator[pa.RecordBatch]
 
 
-SEPARATORS = "\x1c\x1d\x1e\x1f"
-
-
-def _ids(found: Encoding) -> bytes:
-    return np.array(found.ids, dtype="<u4").tobytes()
-
-
-class WordMemory(dict):
-    """Token ids (as bytes) of words, for tokenizers that drop white space.
-
-    Their tokens never span white space, so each distinct word is tokenized once per worker. The
-    memory is cleared when it holds ``limit`` words. Python's ``split`` also drops the separators
-    1C to 1F, which tokenizers keep: texts with one of them are tokenized as a whole."""
-
-    def __init__(self, tokenizer: Tokenizer, limit: int = 250_000):
-        super().__init__()
-        self.tokenizer, self.limit = tokenizer, limit
-
-    def learn(self, words: list[str]) -> None:
-        """Tokenize new words, joined in long lines to spare calls."""
-        for line in (words[i : i + 256] for i in range(0, len(words), 256)):
-            found = self.tokenizer.encode(" ".join(line), add_special_tokens=False)
-            ends = np.cumsum([len(w) + 1 for w in line])
-            at = np.searchsorted(ends, [start for start, _ in found.offsets], "right")
-            cuts = np.searchsorted(at, np.arange(len(line) + 1)) * 4
-            ids = _ids(found)
-            self.update((w, ids[cuts[i] : cuts[i + 1]]) for i, w in enumerate(line))
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [None if any(c in t for c in SEPARATORS) else t.split() for t in texts]
-        if len(self) > self.limit:
-            self.clear()
-        self.learn(list(set().union(*filter(None, split)).difference(self)))
-        for text, words in zip(texts, split):
-            yield _ids(self.tokenizer.encode(text, add_special_tokens=False)) if words is None else b"".join(map(self.__getitem__, words))
-
-
-@lru_cache(maxsize=1)
-def _word_memory(tokenizer_json: str) -> WordMemory:
-    """One memory for all tasks that a Python worker runs with the same tokenizer."""
-    return WordMemory(Tokenizer.from_str(tokenizer_json))
+def encoder(tokenizer_json: str, by_word: bool) -> Callable[[list[str]], Iterable[bytes]]:
+    """Texts to token ids, as little-endian 32-bit integers; ``by_word`` keeps words in memory."""
+    if by_word:
+        return word_tokenizer(tokenizer_json).encode
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    return lambda texts: (np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False))
 
 
 def _tokenize(tokenizer_json: str, end_id: int, by_word: bool) -> Callable[[Batches], Batches]:
     def blocks(batches: Batches) -> Batches:
-        memory, end = _word_memory(tokenizer_json), np.array([end_id], dtype="<u4").tobytes()
+        encode, end = encoder(tokenizer_json, by_word), np.array([end_id], dtype="<u4").tobytes()
         number, ids, parts, filled, shard = 0, [], [], 0, 0
 
         def block() -> pa.RecordBatch:
@@ -92,12 +57,8 @@ def _tokenize(tokenizer_json: str, end_id: int, by_word: bool) -> Callable[[Batc
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 keys, texts, shards = (c.to_pylist() for c in batch.slice(start, 256).columns)
-                if by_word:
-                    coded = memory.encode(texts)
-                else:
-                    coded = map(_ids, memory.tokenizer.encode_batch(texts, add_special_tokens=False))
                 shard = shards[0]
-                for key, tokens in zip(keys, coded):
+                for key, tokens in zip(keys, encode(texts)):
                     ids.append(key)
                     parts.append(tokens + end)
                     filled += len(tokens) // 4 + 1
