@@ -38,7 +38,7 @@ STORE_MODEL_INPUTS = [
     "assortment_a", "assortment_b", "assortment_c",
 ]
 
-# The 20 model inputs of the store-article feature table.
+# The 18 model inputs of the store-article feature table.
 ITEM_MODEL_INPUTS = [
     "store_id", "item_id", "year", "month", "quarter", "day_of_week", "week_of_year",
     "is_weekend", "is_month_start", "is_month_end",
@@ -146,13 +146,14 @@ def competition_promo_features(trading_enriched: DataFrame) -> DataFrame:
     return trading_enriched.select("store_id", "sale_date", *[c.alias(k) for k, c in cols.items()])
 
 
-def store_features(trading_enriched: DataFrame) -> DataFrame:
-    """sale_date, sales and the 37 model inputs for every trading store-day."""
+def store_features(trading_enriched: DataFrame, unknown_distance: Column | None = None) -> DataFrame:
+    """sale_date, sales and the 37 model inputs for every trading store-day. Unknown competitor
+    distances become ``unknown_distance``, by default the median over the given rows."""
     cols: dict[str, Column] = {}
     cols.update(calendar_columns())
     cols.update(holiday_proximity_columns())
     cols.update(lag_rolling_columns("sales", ("store_id",), STORE_LAGS, STORE_WINDOWS, "store_avg_sales_expanding"))
-    cols.update(competition_columns(median_distance(trading_enriched)))
+    cols.update(competition_columns(median_distance(trading_enriched) if unknown_distance is None else unknown_distance))
     cols["promo"] = F.col("promo").cast("int")
     cols["school_holiday"] = F.col("school_holiday").cast("int")
     exprs = [F.col("store_id")] + [cols[k].alias(k) for k in STORE_MODEL_INPUTS if k != "store_id"]

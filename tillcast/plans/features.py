@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast import session
+from tillcast.operators import feature_refresh as FR
 from tillcast.operators import features as FX
 from tillcast.plans.common import OPEN_SALES_CTE, clean_sales, trading_enriched, trading_sales
 from tillcast.sources import tables
+from tillcast.sources.commits import Commit, CommitLog, Part, split_parts
 
 
 # Sales columns the store feature table reads.
@@ -54,6 +56,75 @@ def stored_store_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path) if session.path_state(spark, path) == "complete" else store_feature_table(spark, data_dir)
 
 
+def read_features(spark: SparkSession, commit: Commit) -> DataFrame:
+    """The feature table of ``commit``: each part replaces its stores' rows from a start day on."""
+    rows = None
+    for part in commit.parts:
+        own = spark.read.parquet(f"{part.folder}/rows")
+        rows = own if rows is None else FR.without_replaced(rows, spark.read.parquet(f"{part.folder}/starts")).unionByName(own)
+    return rows
+
+
+def _write_features(log: CommitLog, before: Commit, rows: DataFrame, starts: DataFrame, progress: dict) -> Commit:
+    """Commit ``rows``, which replace those of ``before`` from the stores' start days on."""
+    spark, folder = log.spark, log.new_folder()
+    starts = write_table(starts, f"{folder}/starts")
+    rows = write_table(rows, f"{folder}/rows", ["store_id"], ["store_id", "sale_date"])
+    n = rows.count()
+    kept, taken_in = split_parts(before.parts, n)
+    if taken_in:
+        rows = FR.without_replaced(read_features(spark, Commit(parts=taken_in)), starts).unionByName(rows)
+        for part in taken_in:
+            starts = starts.unionByName(spark.read.parquet(f"{part.folder}/starts"))
+        folder = log.new_folder()
+        write_table(starts.groupBy("store_id").agg(F.min("start").alias("start")), f"{folder}/starts")
+        n = write_table(rows, f"{folder}/rows", ["store_id"], ["store_id", "sale_date"]).count()
+    return log.commit(before, [*kept, Part(folder, n)], progress)
+
+
+def _features_before(log: CommitLog, deliveries: DataFrame, outlets: DataFrame, source: str, until: str) -> Commit:
+    """The stored table of the deliveries loaded before ``until``, built when no commit holds it."""
+    progress = {"source": source, "loaded_before": until}
+    for version in reversed(log.history()):
+        commit = log.read(version)
+        if commit.progress == progress:
+            return commit
+    clean = tables.latest_deliveries(deliveries.where(F.col("loaded_at") < F.lit(until).cast("timestamp")), ["open", *FEATURE_SALES_COLUMNS], True)
+    rows = FX.store_features(tables.enrich(tables.trading_days(clean), outlets))
+    return _write_features(log, Commit(log.latest().version), rows, log.spark.createDataFrame([], "store_id long, start date"), progress)
+
+
+def update_store_features(log: CommitLog, before: Commit, deliveries: DataFrame, outlets: DataFrame, progress: dict) -> Commit:
+    """Apply ``deliveries``, all loaded after those in ``before``, to the stored feature table."""
+    stored = read_features(log.spark, before)
+    changes = write_table(FR.changed_days(stored, deliveries), f"{log.new_folder()}/changes")
+    base = FR.updated_base(stored, changes)
+    distance = FR.stand_in_distance(base, outlets)
+    moved = distance != FR.stand_in_distance(stored, outlets)
+    starts = write_table(FR.replaced_from(stored, changes, outlets, moved), f"{log.new_folder()}/starts")
+    return _write_features(log, before, FR.features_from(base, starts, outlets, distance), starts, progress)
+
+
+def refresh_store_features(spark: SparkSession, data_dir: str, since: str | None = None, state_dir: str | None = None) -> DataFrame:
+    """Bring the stored feature table from the deliveries loaded before ``since`` (UTC, by default
+    the start of the last business day) to all deliveries, and list the rows that this changed.
+
+    Only rows that a changed store-day can touch are computed and written again. Both states stay
+    in the table's history; a later run finds the earlier one there instead of building it."""
+    deliveries, outlets = tables.read_daily_sales(spark, data_dir), tables.read_outlets(spark, data_dir)
+    last_day = deliveries.agg(F.max("sale_date").cast("string").alias("d")).first()["d"]
+    until = since or f"{last_day or FR.FIRST_DAY} 00:00:00 UTC"
+    source = session.input_fingerprint(spark, [f"{str(data_dir).rstrip('/')}/{t}.parquet" for t in ("daily_sales", "outlets")])
+    log = CommitLog(spark, session.state_path(spark, data_dir, "store_features", state_dir))
+    before = _features_before(log, deliveries, outlets, source, until)
+    latest = log.latest()
+    new = deliveries.where(F.col("loaded_at") >= F.lit(until).cast("timestamp"))
+    after = update_store_features(log, Commit(latest.version, before.parts), new, outlets, {"source": source, "loaded_before": None})
+    replaced = spark.read.parquet(f"{after.parts[-1].folder}/starts")
+    old, found = (FR.without_replaced(read_features(spark, c), replaced, replaced=True) for c in (before, after))
+    return FR.changed_features(old, found)
+
+
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return FX.calendar_features(trading_sales(spark, data_dir, ["day_of_week", "promo", "state_holiday", "school_holiday"]))
 

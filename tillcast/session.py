@@ -1,8 +1,8 @@
 """Session helpers: where jobs keep the tables, models and stream checkpoints they write.
 
-Jobs write under one folder per Spark application inside the shared folder that the
-cluster names in ``spark.checkpoint.dir``. A job only replaces what the same
-application wrote, so nothing that existed before the run is removed.
+Jobs write below the shared folder that the cluster names in ``spark.checkpoint.dir``: results
+under one folder per Spark application, fitted models and the state of merges and streams where
+later applications find them. A job only replaces what the same application wrote.
 """
 
 from __future__ import annotations
@@ -81,8 +81,10 @@ def report_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return run_dir(spark, _slug(data_dir), "reports", name)
 
 
-def stream_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return run_dir(spark, _slug(data_dir), "streams", name)
+def state_path(spark: SparkSession, data_dir: str, name: str, state_dir: str | None = None) -> str:
+    """Where a job keeps what its next run continues from: in ``state_dir``, by default a folder
+    for the input folder ``data_dir`` that all applications share."""
+    return "/".join([(state_dir or f"{checkpoint_dir(spark)}/tillcast-state/{_slug(data_dir)}").rstrip("/"), name])
 
 
 def _slug(data_dir: str) -> str:
