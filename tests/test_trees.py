@@ -1,4 +1,4 @@
-"""Flattened tree ensembles predict like Spark, and TreeSHAP equals brute-force Shapley values."""
+"""Trees grow along the best splits and predict, and TreeSHAP equals brute-force Shapley values."""
 
 import itertools
 import math
@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillcast.operators import models as M
+from tillcast.operators.growing import Growth, bin_inputs, grow
 from tillcast.operators.trees import FlatForest, load_forest, tree_shap
 
 
@@ -76,20 +77,43 @@ def test_unused_feature_gets_zero_and_sum_is_prediction():
     assert np.allclose(phi.sum(axis=1) + forest.expected_value(), forest.predict(x), atol=1e-9)
 
 
-@pytest.mark.parametrize("kind", ["random_forest", "boosted_trees"])
-def test_flat_forest_predicts_like_spark(spark, tmp_path, kind):
-    rng = np.random.default_rng(7)
-    rows = [(int(i % 5), f"2024-01-{1 + i % 28:02d}", float(a), float(b), float(3 * a - b + rng.normal()))
-            for i, (a, b) in enumerate(rng.normal(size=(400, 2)))]
-    df = spark.createDataFrame(rows, "store_id int, d string, a double, b double, y double").withColumn("sale_date", F.to_date("d"))
-    fit = M.fit_random_forest if kind == "random_forest" else M.fit_boosted_trees
-    params = dict(numTrees=4, maxDepth=4) if kind == "random_forest" else dict(maxIter=6, maxDepth=3)
-    model = fit(df, ["a", "b"], "y", ["store_id"], **params)
-    path = str(tmp_path / kind)
-    model.write().overwrite().save(path)
-    forest = load_forest(spark, path, kind)
-    scored = M.score(model, df, ["a", "b"]).select("a", "b", "prediction").toPandas()
-    ours = forest.predict(scored[["a", "b"]].to_numpy())
-    assert np.allclose(ours, scored["prediction"].to_numpy(), atol=1e-9)
-    phi = tree_shap(forest, scored[["a", "b"]].to_numpy(), 2)
-    assert np.allclose(phi.sum(axis=1) + forest.expected_value(), ours, rtol=1e-9, atol=1e-6)
+def sales_like(n=3000, seed=7):
+    rng = np.random.default_rng(seed)
+    x = np.column_stack([rng.integers(0, 5, n), rng.normal(size=(n, 2)), rng.integers(0, 2, n)]).astype(float)
+    y = 3 * x[:, 0] + np.where(x[:, 1] > 0.3, 4.0, 0.0) * x[:, 3] + rng.normal(scale=0.1, size=n)
+    return x, y
+
+
+def test_first_split_is_the_best_of_all():
+    x, y = sales_like(400)
+    cuts = [np.unique(c)[:-1][:: max(1, len(np.unique(c)) // 50)] for c in x.T]
+    tree, ends = grow(bin_inputs(x, cuts), cuts, y, np.ones(len(y)), np.arange(4), Growth(1, 5))
+    errors = {}
+    for f in range(4):
+        for cut in cuts[f]:
+            parts = [y[x[:, f] <= cut], y[x[:, f] > cut]]
+            if min(map(len, parts)) >= 5:
+                errors[f, cut] = sum(((p - p.mean()) ** 2).sum() for p in parts)
+    best = min(errors, key=errors.get)
+    assert errors[tree.feature[0], tree.threshold[0]] == pytest.approx(errors[best])
+    assert [tree.prediction[1], tree.prediction[2]] == pytest.approx([y[ends == 1].mean(), y[ends == 2].mean()])
+    assert tree.cover == [400, (ends == 1).sum(), (ends == 2).sum()]
+
+
+@pytest.mark.parametrize("kind, params", [("random_forest", dict(numTrees=12, maxDepth=9)), ("boosted_trees", dict(maxIter=60, maxDepth=4, stepSize=0.2))])
+def test_fitted_models_predict_held_out_rows(spark, tmp_path, kind, params, monkeypatch):
+    monkeypatch.setattr(M, "ROWS_PER_MODEL", 1500)  # two boosted models side by side
+    x, y = sales_like()
+    rows = [(int(i), f"2024-01-{1 + i % 28:02d}", *map(float, r), float(t)) for i, (r, t) in enumerate(zip(x, y))]
+    df = spark.createDataFrame(rows, "store_id int, d string, a double, b double, c double, e double, y double").withColumn("sale_date", F.to_date("d"))
+    inputs, fit = ["a", "b", "c", "e"], M.fit_random_forest if kind == "random_forest" else M.fit_boosted_trees
+    fit(df.where("store_id < 2500"), inputs, "y", ["store_id"], **params).write.parquet(str(tmp_path / "model/data"))
+    forest = load_forest(spark, str(tmp_path / "model"))
+    assert forest.weights[forest.cover[forest.roots] > 0].sum() > 0
+    scored = M.score(forest, df.where("store_id >= 2500"), inputs).toPandas()
+    assert np.mean((scored.prediction - scored.y) ** 2) < 0.05 * np.var(y)
+    values = scored[inputs].to_numpy()
+    phi = tree_shap(forest, values, 4)
+    assert np.allclose(phi.sum(axis=1) + forest.expected_value(), forest.predict(values), atol=1e-6)
+    again = fit(df.where("store_id < 2500").repartition(3), inputs, "y", ["store_id"], **params).toPandas()
+    assert np.allclose(np.sort(again.prediction), np.sort(spark.read.parquet(str(tmp_path / "model/data")).toPandas().prediction))

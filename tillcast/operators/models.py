@@ -1,6 +1,6 @@
 """Model training, scoring and error metrics.
 
-Global models are Spark ML tree ensembles trained on all stores' feature rows. Per-store
+Global models are tree ensembles over all stores' feature rows (see ``growing``). Per-store
 baselines (a weekly-seasonal ARIMA-style model and an additive trend + seasonality model)
 are fitted with ``applyInPandas``: one group per store, whose size is bounded by the number
 of calendar days, with numpy least squares inside the task.
@@ -8,28 +8,31 @@ of calendar days, with numpy least squares inside the task.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import SparkContext
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillcast.operators.growing import BINS, Growth, Tree, bin_inputs, grow
+from tillcast.operators.trees import NODE_COLUMNS, FlatForest, shared
+
 # Global random forest settings: 200 trees, depth at most 16, at least 3 rows per leaf.
-RANDOM_FOREST_PARAMS = dict(numTrees=200, maxDepth=16, minInstancesPerNode=3, seed=42, featureSubsetStrategy="all")
-# Global boosted trees: 400 rounds, depth 7, learning rate 0.05, row and feature subsample 0.8.
-BOOSTED_TREES_PARAMS = dict(maxIter=400, maxDepth=7, stepSize=0.05, subsamplingRate=0.8, featureSubsetStrategy="0.8", seed=42)
-MAX_BINS = 32
-# Memory for node statistics per pass; a larger budget splits more nodes per pass over the data.
-NODE_STATS_MB = 256
-# Training rows per partition. Every partition sends statistics of all nodes, so few are best.
-ROWS_PER_PARTITION = 50_000
-# A random forest is fitted as so many smaller ones side by side.
-FOREST_PARTS = 8
+RANDOM_FOREST_PARAMS = dict(numTrees=200, maxDepth=16, minInstancesPerNode=3, seed=42)
+# Global boosted trees: 400 rounds, depth 7, learning rate 0.05; each round draws 80 % of the rows and of the inputs.
+BOOSTED_TREES_PARAMS = dict(maxIter=400, maxDepth=7, stepSize=0.05, subsamplingRate=0.8, featureRate=0.8, l2=1.0, seed=42)
+# A tree of the forest learns from at most so many rows (on average), drawn anew for each tree.
+ROWS_PER_TREE = 1_000_000
+# Boosting fits one model to so many rows, and several to more. Beyond what they may hold together,
+# it learns from rows chosen by a hash.
+ROWS_PER_MODEL, MAX_MODELS, MAX_ROWS_PER_MODEL = 100_000, 8, 5_000_000
+TREE_TASKS = 64
+_BINNED = "row long, bins binary, label double"
+_NODES = ", ".join(f"{name} {kind}" for name, kind in NODE_COLUMNS.items())
 
 
 def drop_incomplete(df: DataFrame, inputs: list[str], label: str) -> DataFrame:
@@ -37,67 +40,112 @@ def drop_incomplete(df: DataFrame, inputs: list[str], label: str) -> DataFrame:
     return df.na.drop(subset=[*inputs, label])
 
 
-def assemble(df: DataFrame, inputs: list[str]) -> DataFrame:
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(df)
+def _cut_points(rows: DataFrame, inputs: list[str]) -> list[np.ndarray]:
+    """Per input up to ``BINS`` - 1 values that part its rows evenly."""
+    shares = F.array(*[F.lit(i / BINS) for i in range(1, BINS)])
+    found = rows.agg(*[F.percentile_approx(F.col(c).cast("double"), shares, F.lit(10_000)).alias(c) for c in inputs]).first()
+    return [np.unique(np.array(found[c] or [], dtype=float)) for c in inputs]
 
 
-def _training_frame(df: DataFrame, inputs: list[str], label: str, keys: list[str]) -> DataFrame:
-    """Assembled rows in a layout that only the rows decide: clustered by series and sorted by
-    date, so a fit with a fixed seed gives the same model on every cluster."""
-    rows = assemble(df, inputs).select(*keys, "sale_date", F.col(label).cast("double").alias("label"), "features")
-    parts = max(1, -(-rows.count() // ROWS_PER_PARTITION))
-    return rows.repartition(parts, *keys).sortWithinPartitions(*keys, "sale_date")
+def _binned(rows: DataFrame, inputs: list[str], label: str, keys: list[str], cuts: list[np.ndarray]) -> DataFrame:
+    """Rows as one byte per input, with a hash of their key that tells them apart on every cluster."""
+    row = F.xxhash64(*keys, "sale_date").alias("row")
 
+    def to_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins = bin_inputs(np.column_stack([c.to_numpy() for c in batch.columns[2:]]), cuts)
+            packed = pa.array([b.tobytes() for b in np.ascontiguousarray(bins.T)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), packed, batch.column(1)], ["row", "bins", "label"])
 
-def _joined(forests: list[RandomForestRegressionModel]) -> RandomForestRegressionModel:
-    """One model of the trees of all ``forests``."""
-    context = SparkContext._active_spark_context
-    package = context._jvm.org.apache.spark.ml.regression
-    trees = [tree for forest in forests for tree in forest._call_java("trees")]
-    array = context._gateway.new_array(package.DecisionTreeRegressionModel, len(trees))
-    for i, tree in enumerate(trees):
-        array[i] = tree
-    joined = package.RandomForestRegressionModel(forests[0].uid, array, forests[0].numFeatures)
-    joined.set(joined.numTrees(), len(trees))
-    return RandomForestRegressionModel(joined)
+    values = [F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(inputs)]
+    return rows.select(row, F.col(label).cast("double").alias("label"), *values).mapInArrow(to_bytes, _BINNED)
 
 
-def fit_random_forest(train: DataFrame, inputs: list[str], label: str, keys: list[str], **overrides):
-    """Trees of a forest are independent, so ``FOREST_PARTS`` jobs with seeds of their own fit them."""
-    params = {**RANDOM_FOREST_PARAMS, **overrides}
-    count, seed = params.pop("numTrees"), params.pop("seed")
-    data = _training_frame(train, inputs, label, keys).persist()
+def _columns(packed: list[bytes], inputs: int) -> np.ndarray:
+    """Packed rows turned into one array of bytes per input."""
+    return np.ascontiguousarray(np.frombuffer(b"".join(packed), dtype=np.uint8).reshape(-1, inputs).T)
 
-    def fit(part: int) -> RandomForestRegressionModel:
-        own = len(range(part, count, FOREST_PARTS))
-        est = RandomForestRegressor(
-            featuresCol="features", labelCol="label", maxBins=MAX_BINS, maxMemoryInMB=NODE_STATS_MB, numTrees=own, seed=seed + part, **params
-        )
-        return est.fit(data)
 
-    try:
-        data.count()
-        with ThreadPoolExecutor(FOREST_PARTS) as pool:
-            return _joined(list(pool.map(fit, range(min(count, FOREST_PARTS)))))
-    finally:
-        data.unpersist()
+def _node_table(trees: list[tuple[int, float, Tree]]) -> pa.Table:
+    """Nodes of numbered, weighted trees as rows."""
+    sizes = [len(tree.cover) for _, _, tree in trees]
+    columns = {
+        "tree": np.repeat([number for number, _, _ in trees], sizes).astype(np.int32),
+        "id": np.concatenate([np.arange(n, dtype=np.int32) for n in sizes]),
+        "weight": np.repeat([weight for _, weight, _ in trees], sizes),
+        **{name: np.concatenate([getattr(tree, name) for _, _, tree in trees]) for name in vars(trees[0][2])},
+    }
+    kinds = {"int": pa.int32(), "double": pa.float64()}
+    return pa.table({name: pa.array(columns[name]).cast(kinds[kind]) for name, kind in NODE_COLUMNS.items()})
 
 
-def fit_boosted_trees(train: DataFrame, inputs: list[str], label: str, keys: list[str], **overrides):
+def fit_random_forest(train: DataFrame, inputs: list[str], label: str, keys: list[str], **overrides) -> DataFrame:
+    """Nodes of a random forest. Every row is offered to every tree and joins it 0, 1 or more times
+    by a seeded draw; a task then grows the tree from its rows."""
+    params = {**RANDOM_FOREST_PARAMS, **overrides}
+    count, growth = params["numTrees"], Growth(params["maxDepth"], params["minInstancesPerNode"])
+    cuts = _cut_points(train, inputs)
+    rate = min(1.0, ROWS_PER_TREE / max(1, train.count()))
+    # The Poisson distribution: a row joins a tree n times when its draw exceeds the first n sums.
+    sums = np.cumsum(np.exp(-rate) * np.cumprod([1.0, *[rate / k for k in range(1, 8)]]))
+    draw = F.pmod(F.xxhash64("row", "tree", F.lit(params["seed"])), F.lit(1 << 52)) / float(1 << 52)
+    times = F.aggregate(F.array(*map(F.lit, sums.tolist())), F.lit(0), lambda n, limit: n + (F.col("draw") >= limit).cast("int"))
+    offered = _binned(train, inputs, label, keys, cuts).withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    bags = offered.withColumn("draw", draw).withColumn("times", times).where("times > 0").select("tree", "bins", "label", "times")
+
+    def grow_tree(rows: pa.Table) -> pa.Table:
+        bins = _columns(rows.column("bins").to_pylist(), len(inputs))
+        weight = rows.column("times").to_numpy().astype(float)
+        tree, _ = grow(bins, cuts, rows.column("label").to_numpy(), weight, np.arange(len(inputs)), growth)
+        return _node_table([(rows.column("tree")[0].as_py(), 1.0 / count, tree)])
+
+    return bags.repartition(min(count, TREE_TASKS), "tree").groupBy("tree").applyInArrow(grow_tree, _NODES)
+
+
+def fit_boosted_trees(train: DataFrame, inputs: list[str], label: str, keys: list[str], **overrides) -> DataFrame:
+    """Nodes of boosted trees. Up to ``ROWS_PER_MODEL`` rows make one model. More rows are dealt at
+    random to up to ``MAX_MODELS`` models, fitted side by side, whose mean is the prediction: no
+    task waits for another one, and a lost one is fitted again alone."""
     params = {**BOOSTED_TREES_PARAMS, **overrides}
-    est = GBTRegressor(
-        featuresCol="features", labelCol="label", maxBins=MAX_BINS, maxMemoryInMB=NODE_STATS_MB, checkpointInterval=10, **params
-    )
-    data = _training_frame(train, inputs, label, keys).persist()
-    try:
-        return est.fit(data)
-    finally:
-        data.unpersist()
-
-
-def score(model, df: DataFrame, inputs: list[str]) -> DataFrame:
-    """Rows of ``df`` with the model's ``prediction`` column (features vector dropped)."""
-    return model.transform(assemble(df, inputs)).drop("features")
+    growth, rounds = Growth(params["maxDepth"], 1, params["l2"]), params["maxIter"]
+    cuts, rows = _cut_points(train, inputs), train.count()
+    models = max(1, min(-(-rows // ROWS_PER_MODEL), MAX_MODELS))
+    share = min(1.0, models * MAX_ROWS_PER_MODEL / max(1, rows))
+    dealt = _binned(train, inputs, label, keys, cuts).where(F.pmod("row", F.lit(1_000_003)) < share * 1_000_003)
+
+    def boost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed: list[bytes] = []
+        labels = [np.zeros(0)]
+        for batch in batches:
+            packed += batch.column(1).to_pylist()
+            labels.append(batch.column(2).to_numpy())
+        bins, rest = _columns(packed, len(inputs)), np.concatenate(labels)
+        part = TaskContext.get().partitionId()
+        rng, mean = np.random.default_rng([params["seed"], part]), Tree()
+        mean.add(rest.mean() if len(rest) else 0.0, len(rest))
+        rest = rest - mean.prediction[0]
+        first = part * (rounds + 1)
+        trees = [(first, 1.0 / models, mean)]
+        for number in range(1, rounds + 1):
+            features = np.sort(rng.permutation(len(inputs))[: max(1, round(params["featureRate"] * len(inputs)))])
+            drawn = (rng.random(len(rest)) < params["subsamplingRate"]).astype(float)
+            tree, ends = grow(bins, cuts, rest, drawn, features, growth)
+            rest = rest - params["stepSize"] * np.array(tree.prediction)[ends]
+            trees.append((first + number, params["stepSize"] / models, tree))
+        yield from _node_table(trees).to_batches()
+
+    return dealt.repartition(models, "row").sortWithinPartitions("row").mapInArrow(boost, _NODES)
+
+
+def score(forest: FlatForest, df: DataFrame, inputs: list[str]) -> DataFrame:
+    """Rows of ``df`` with the model's ``prediction``."""
+    model = shared(df.sparkSession, forest)
+
+    @F.pandas_udf("double")
+    def predict(x: pd.DataFrame) -> pd.Series:
+        return pd.Series(FlatForest(**model.value).predict(x.to_numpy(dtype=float)))
+
+    return df.withColumn("prediction", predict(F.struct(*[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(inputs)])))
 
 
 def error_metrics(df: DataFrame, actual: str, prediction: str, group: list[str | Column] | None = None) -> DataFrame:

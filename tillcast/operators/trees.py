@@ -1,10 +1,8 @@
 """Tree ensembles as flat numpy arrays, for batched prediction and exact attribution on
 executors.
 
-A fitted Spark tree ensemble is read back from its saved form (``data`` holds one row per
-node, ``treesMetadata`` the tree weights) into flat arrays. The arrays are bounded by the
-model's parameters (trees × 2^(depth+1) nodes), not by the data, and are shipped to Python
-workers once per task.
+A model is saved as one row per node and read back into flat arrays. They are bounded by the
+model's parameters (trees × 2^(depth+1) nodes), not by the data.
 
 Attribution is path-dependent TreeSHAP (Lundberg, Erion and Lee, 2018): each leaf is a
 product game over the distinct features on its root path, where a feature either follows
@@ -22,8 +20,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+# A saved model's columns.
+NODE_COLUMNS = {
+    "tree": "int", "id": "int", "prediction": "double", "cover": "double", "left_child": "int", "right_child": "int",
+    "feature": "int", "threshold": "double", "weight": "double",
+}
+MAX_SHARED_BYTES = 1 << 30
 
 
 @dataclass
@@ -48,14 +53,15 @@ class FlatForest:
         out = np.zeros(n)
         rows = np.arange(n)
         for root, w in zip(self.roots, self.weights):
-            idx = np.full(n, root, dtype=np.int64)
-            for _ in range(self.max_depth + 1):
-                leaf = self.left[idx] < 0
-                if leaf.all():
+            idx, going = np.full(n, root, dtype=np.int64), rows
+            while True:
+                at = idx[going]
+                inner = self.left[at] >= 0
+                going, at = going[inner], at[inner]
+                if not len(going):
                     break
-                f = np.where(leaf, 0, self.feature[idx])
-                go_left = x[rows, f] <= self.threshold[idx]
-                idx = np.where(leaf, idx, np.where(go_left, self.left[idx], self.right[idx]))
+                goes_left = x[going, self.feature[at]] <= self.threshold[at]
+                idx[going] = np.where(goes_left, self.left[at], self.right[at])
             out += w * self.value[idx]
         return out
 
@@ -67,20 +73,18 @@ class FlatForest:
         return float(np.sum(np.where(self.left < 0, share * self.value, 0.0)))
 
 
-def saved_nodes(spark: SparkSession, model_path: str, kind: str) -> DataFrame:
-    """One row per node of a saved ``RandomForestRegressionModel`` (kind 'random_forest') or
-    ``GBTRegressionModel`` (kind 'boosted_trees'), with the weight of its tree."""
-    nodes = spark.read.parquet(f"{model_path}/data").selectExpr(
-        "treeID as tree", "nodeData.id as id", "nodeData.prediction as prediction",
-        "get(nodeData.impurityStats, 0) as cover", "nodeData.leftChild as left_child",
-        "nodeData.rightChild as right_child", "nodeData.split.featureIndex as feature",
-        "get(nodeData.split.leftCategoriesOrThreshold, 0) as threshold",
-    )
-    weights = spark.read.parquet(f"{model_path}/treesMetadata").selectExpr("_1 as tree", "_3 as weight")
-    if kind == "random_forest":
-        # A forest averages its trees; saved weights are all 1.0.
-        weights = weights.withColumn("weight", F.lit(1.0 / weights.count()))
-    return nodes.join(F.broadcast(weights), "tree")  # one row per tree of the model
+def saved_nodes(spark: SparkSession, model_path: str) -> DataFrame:
+    """One row per node of a saved model, with the weight of its tree in the prediction."""
+    return spark.read.parquet(f"{model_path}/data")
+
+
+def shared(spark: SparkSession, forest: FlatForest) -> Broadcast:
+    """The model's arrays for all tasks. Their size follows from the model's settings, not from the data."""
+    arrays = forest.to_arrays()
+    size = sum(a.nbytes for a in arrays.values() if isinstance(a, np.ndarray))
+    if size > MAX_SHARED_BYTES:
+        raise ValueError(f"the model takes {size >> 20} MB; fit one with fewer or shallower trees")
+    return spark.sparkContext.broadcast(arrays)
 
 
 def flatten(nodes: pd.DataFrame) -> FlatForest:
@@ -107,9 +111,9 @@ def flatten(nodes: pd.DataFrame) -> FlatForest:
     return forest
 
 
-def load_forest(spark: SparkSession, model_path: str, kind: str) -> FlatForest:
+def load_forest(spark: SparkSession, model_path: str) -> FlatForest:
     """A saved model as flat arrays, for predictions inside tasks."""
-    return flatten(saved_nodes(spark, model_path, kind).toPandas())
+    return flatten(saved_nodes(spark, model_path).toPandas())
 
 
 def _depth(f: FlatForest) -> int:

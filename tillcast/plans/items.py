@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import threading
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +12,13 @@ from tillcast.operators import features as FX
 from tillcast.operators import forecast as FC
 from tillcast.operators import models as M
 from tillcast.operators import trees
+from tillcast.operators.growing import BINS
 from tillcast.plans.features import stored_item_features
 
 ITEM_HOLDOUT_DAYS = 90
 ITEM_KEYS = ["store_id", "item_id"]
 _LOCK = threading.RLock()
-_FOREST_CACHE: dict[str, trees.FlatForest] = {}
+_MODELS: dict[str, trees.FlatForest] = {}
 
 
 def _item_model_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -37,22 +37,22 @@ def configure_item_model(spark: SparkSession, data_dir: str, **params) -> None:
 
 def item_model_path(spark: SparkSession, data_dir: str, **overrides) -> str:
     params = {**M.BOOSTED_TREES_PARAMS, **_SETTINGS.get((spark.sparkContext.applicationId, data_dir), {}), **overrides}
-    path = session.registry_path(spark, data_dir, "item_boosted_trees", ["item_daily_units"], {**params, "max_bins": M.MAX_BINS})
+    path = session.registry_path(spark, data_dir, "item_boosted_trees", ["item_daily_units"], {**params, "bins": BINS})
     return session.model_folder(spark, path)
 
 
-def fitted_item_model(spark: SparkSession, data_dir: str, **overrides) -> GBTRegressionModel:
+def fitted_item_model(spark: SparkSession, data_dir: str, **overrides) -> trees.FlatForest:
     """The item model: loaded from the model registry when one of the same inputs and
     settings exists, else fitted and stored there."""
     params = {**M.BOOSTED_TREES_PARAMS, **_SETTINGS.get((spark.sparkContext.applicationId, data_dir), {}), **overrides}
     path = item_model_path(spark, data_dir, **overrides)
     with _LOCK:
-        if session.path_state(spark, path) != "absent":
-            return GBTRegressionModel.load(path)
-        train, _ = _item_model_rows(spark, data_dir)
-        model = M.fit_boosted_trees(train, FX.ITEM_MODEL_INPUTS, "sales", ITEM_KEYS, **params)
-        model.write().save(path)
-        return model
+        if path not in _MODELS:
+            if session.path_state(spark, path) == "absent":
+                train, _ = _item_model_rows(spark, data_dir)
+                M.fit_boosted_trees(train, FX.ITEM_MODEL_INPUTS, "sales", ITEM_KEYS, **params).write.parquet(f"{path}/data")
+            _MODELS[path] = trees.load_forest(spark, path)
+        return _MODELS[path]
 
 
 def item_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,20 +74,11 @@ def item_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(row.schema).json(path)
 
 
-def item_forest(spark: SparkSession, data_dir: str) -> trees.FlatForest:
-    path = item_model_path(spark, data_dir)
-    with _LOCK:
-        if path not in _FOREST_CACHE:
-            fitted_item_model(spark, data_dir)
-            _FOREST_CACHE[path] = trees.load_forest(spark, path, "boosted_trees")
-        return _FOREST_CACHE[path]
-
-
 def recursive_item_forecast(spark: SparkSession, data_dir: str, horizon: int = 7) -> DataFrame:
     """Units for every store-article pair over ``horizon`` days (7, 14 or 30), clipped at zero."""
     if horizon not in (7, 14, 30):
         raise ValueError("horizon must be 7, 14 or 30 days")
     feats = stored_item_features(spark, data_dir)
     state = FC.series_state(feats, ITEM_KEYS, "sales", FC.ITEM_STATE_WIDTH, ITEM_KEYS)
-    bc = spark.sparkContext.broadcast(item_forest(spark, data_dir).to_arrays())
+    bc = trees.shared(spark, fitted_item_model(spark, data_dir))
     return FC.recursive_item_forecast(state, bc, horizon)

@@ -11,7 +11,6 @@ import threading
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,15 +19,14 @@ from tillcast.functions.calendar import holiday_flag
 from tillcast.operators import features as FX
 from tillcast.operators import models as M
 from tillcast.operators import trees
+from tillcast.operators.growing import BINS
 from tillcast.plans.common import clean_sales, trading_sales
 from tillcast.plans.features import stored_store_features
 
 GLOBAL_MODELS = ("random_forest", "boosted_trees")
 BENCHMARK_STORE = 262
-_MODEL_CLASSES = {"random_forest": RandomForestRegressionModel, "boosted_trees": GBTRegressionModel}
 _LOCK = threading.RLock()
 _FIT_LOCKS: defaultdict[str, threading.RLock] = defaultdict(threading.RLock)  # one per model path
-_FOREST_CACHE: dict[tuple, tuple[str, trees.FlatForest]] = {}
 
 
 def cutoff_date(spark: SparkSession, data_dir: str, days: int = 42):
@@ -47,13 +45,8 @@ def split_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return rows.where(F.col("sale_date") < cutoff), rows.where(F.col("sale_date") >= cutoff)
 
 
-def _load(spark: SparkSession, kind: str, path: str):
-    """The saved model at ``path``, or None when there is none yet."""
-    return None if session.path_state(spark, path) == "absent" else _MODEL_CLASSES[kind].load(path)
-
-
 _SETTINGS: dict[tuple, dict] = {}
-_MODELS: dict[str, object] = {}
+_MODELS: dict[str, trees.FlatForest] = {}  # by model path
 
 
 def configure_model(spark: SparkSession, data_dir: str, kind: str, **params) -> None:
@@ -70,11 +63,11 @@ def model_settings(spark: SparkSession, data_dir: str, kind: str, **overrides) -
 def global_model_path(spark: SparkSession, data_dir: str, kind: str, **overrides) -> str:
     """Registry location of the global model of ``kind`` under the run's settings."""
     params = model_settings(spark, data_dir, kind, **overrides)
-    path = session.registry_path(spark, data_dir, kind, ["daily_sales", "outlets"], {**params, "max_bins": M.MAX_BINS})
+    path = session.registry_path(spark, data_dir, kind, ["daily_sales", "outlets"], {**params, "bins": BINS})
     return session.model_folder(spark, path)
 
 
-def fitted_global_model(spark: SparkSession, data_dir: str, kind: str, **overrides):
+def fitted_global_model(spark: SparkSession, data_dir: str, kind: str, **overrides) -> trees.FlatForest:
     """The global model of ``kind`` for ``data_dir``: loaded from the model registry when a
     model of the same inputs and settings exists, else fitted and stored there."""
     params = model_settings(spark, data_dir, kind, **overrides)
@@ -84,14 +77,12 @@ def fitted_global_model(spark: SparkSession, data_dir: str, kind: str, **overrid
     with lock:
         if path in _MODELS:
             return _MODELS[path]
-        model = _load(spark, kind, path)
-        if model is None:
+        if session.path_state(spark, path) == "absent":
             train, _ = split_rows(spark, data_dir)
             fit = M.fit_random_forest if kind == "random_forest" else M.fit_boosted_trees
-            model = fit(train, FX.STORE_MODEL_INPUTS, "sales", ["store_id"], **params)
-            model.write().save(path)
-        _MODELS[path] = model
-        return model
+            fit(train, FX.STORE_MODEL_INPUTS, "sales", ["store_id"], **params).write.parquet(f"{path}/data")
+        _MODELS[path] = trees.load_forest(spark, path)
+        return _MODELS[path]
 
 
 def _holdout_predictions(spark: SparkSession, data_dir: str, kind: str, **overrides) -> DataFrame:
@@ -172,7 +163,7 @@ def model_comparison_and_selection(spark: SparkSession, data_dir: str, store: in
     to serving model; write the comparison as CSV and JSON and the selection report."""
     bench = benchmark_store(spark, data_dir) if store is None else store
     stored_store_features(spark, data_dir)
-    with ThreadPoolExecutor(len(GLOBAL_MODELS)) as pool:  # the fits share the cluster
+    with ThreadPoolExecutor(len(GLOBAL_MODELS)) as pool:  # boosting leaves most of the cluster to the forest
         list(pool.map(lambda kind: fitted_global_model(spark, data_dir, kind), GLOBAL_MODELS))
     scored = {k: _holdout_predictions(spark, data_dir, k) for k in GLOBAL_MODELS}
     parts = []
@@ -204,15 +195,9 @@ def model_comparison_and_selection(spark: SparkSession, data_dir: str, store: in
 
 
 def promote_serving_model(spark: SparkSession, data_dir: str, kind: str) -> None:
-    """Save the chosen global model as the serving model and record the selection."""
-    model = fitted_global_model(spark, data_dir, kind)
-    model.write().overwrite().save(session.model_path(spark, data_dir, "serving"))
-    with _LOCK:
-        _MODELS.pop(session.model_path(spark, data_dir, "serving"), None)
+    """Record the stored global model of ``kind`` as the serving model."""
     selection = spark.createDataFrame([(kind,)], "model string")
     selection.coalesce(1).write.mode("overwrite").json(session.report_path(spark, data_dir, "model_selection"))
-    with _LOCK:
-        _FOREST_CACHE.pop((spark.sparkContext.applicationId, data_dir), None)
 
 
 def serving_kind(spark: SparkSession, data_dir: str) -> str:
@@ -223,27 +208,11 @@ def serving_kind(spark: SparkSession, data_dir: str) -> str:
     return spark.read.schema("model string").json(path).first()["model"]
 
 
-def serving_model(spark: SparkSession, data_dir: str):
+def serving_model(spark: SparkSession, data_dir: str) -> trees.FlatForest:
     """The promoted model of this run (loaded once per run and input folder)."""
-    kind = serving_kind(spark, data_dir)
-    key = session.model_path(spark, data_dir, "serving")
-    with _LOCK:
-        if key not in _MODELS:
-            _MODELS[key] = _MODEL_CLASSES[kind].load(key)
-        return kind, _MODELS[key]
-
-
-def serving_forest(spark: SparkSession, data_dir: str) -> tuple[str, trees.FlatForest]:
-    """The serving model flattened for executors (cached per run and input folder)."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    with _LOCK:
-        if key not in _FOREST_CACHE:
-            kind = serving_kind(spark, data_dir)
-            _FOREST_CACHE[key] = (kind, trees.load_forest(spark, session.model_path(spark, data_dir, "serving"), kind))
-        return _FOREST_CACHE[key]
+    return fitted_global_model(spark, data_dir, serving_kind(spark, data_dir))
 
 
 def serving_predictions(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
     """``rows`` (complete feature rows) with the serving model's prediction."""
-    _, model = serving_model(spark, data_dir)
-    return M.score(model, rows, FX.STORE_MODEL_INPUTS)
+    return M.score(serving_model(spark, data_dir), rows, FX.STORE_MODEL_INPUTS)
