@@ -5,9 +5,9 @@ and repeated keys."""
 import pytest
 
 from tests.oracle import assert_same, duck_rows
-from tillcast.plans import features, forecast, ingest, procurement, reports, sources, stats
+from tillcast.plans import features, forecast, ingest, planning, procurement, reports, sources, stats
 
-MODULES = (reports, features, sources, stats, forecast, procurement, ingest)
+MODULES = (reports, features, sources, stats, forecast, procurement, ingest, planning)
 
 PAIRS = [
     (m, name)

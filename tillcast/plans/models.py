@@ -60,33 +60,33 @@ def model_settings(spark: SparkSession, data_dir: str, kind: str, **overrides) -
     return {**defaults, **_SETTINGS.get((spark.sparkContext.applicationId, data_dir, kind), {}), **overrides}
 
 
-def global_model_path(spark: SparkSession, data_dir: str, kind: str, **overrides) -> str:
-    """Registry location of the global model of ``kind`` under the run's settings."""
-    params = model_settings(spark, data_dir, kind, **overrides)
-    path = session.registry_path(spark, data_dir, kind, ["daily_sales", "outlets"], {**params, "bins": BINS})
-    return session.model_folder(spark, path)
-
-
-def fitted_global_model(spark: SparkSession, data_dir: str, kind: str, **overrides) -> trees.FlatForest:
-    """The global model of ``kind`` for ``data_dir``: loaded from the model registry when a
-    model of the same inputs and settings exists, else fitted and stored there."""
-    params = model_settings(spark, data_dir, kind, **overrides)
-    path = global_model_path(spark, data_dir, kind, **overrides)
+def global_model_path(spark: SparkSession, data_dir: str, kind: str, rows: str = "", **overrides) -> str:
+    """Registry location of the global model of ``kind`` under the run's settings; ``rows`` names
+    the training rows when they aren't all rows before the holdout."""
+    settings = {**model_settings(spark, data_dir, kind, **overrides), "bins": BINS, "rows": rows}
+    return session.model_folder(spark, session.registry_path(spark, data_dir, kind, ["daily_sales", "outlets"], settings))
+
+
+def fitted_model(spark: SparkSession, data_dir: str, kind: str, train: DataFrame | None = None, rows: str = "", **overrides) -> trees.FlatForest:
+    """A global model of ``kind``: loaded from the model registry when one of the same inputs and
+    settings exists, else fitted to the complete rows of ``train`` and stored there."""
+    path = global_model_path(spark, data_dir, kind, rows, **overrides)
     with _LOCK:
         lock = _FIT_LOCKS[path]
     with lock:
         if path in _MODELS:
             return _MODELS[path]
         if session.path_state(spark, path) == "absent":
-            train, _ = split_rows(spark, data_dir)
+            complete = split_rows(spark, data_dir)[0] if train is None else M.drop_incomplete(train, FX.STORE_MODEL_INPUTS, "sales")
             fit = M.fit_random_forest if kind == "random_forest" else M.fit_boosted_trees
-            fit(train, FX.STORE_MODEL_INPUTS, "sales", ["store_id"], **params).write.parquet(f"{path}/data")
+            settings = model_settings(spark, data_dir, kind, **overrides)
+            fit(complete, FX.STORE_MODEL_INPUTS, "sales", ["store_id"], **settings).write.parquet(f"{path}/data")
         _MODELS[path] = trees.load_forest(spark, path)
         return _MODELS[path]
 
 
 def _holdout_predictions(spark: SparkSession, data_dir: str, kind: str, **overrides) -> DataFrame:
-    model = fitted_global_model(spark, data_dir, kind, **overrides)
+    model = fitted_model(spark, data_dir, kind, **overrides)
     _, test = split_rows(spark, data_dir)
     scored = M.score(model, test, FX.STORE_MODEL_INPUTS)
     return scored.select("store_id", "sale_date", F.col("sales").alias("actual"), "prediction")
@@ -164,7 +164,7 @@ def model_comparison_and_selection(spark: SparkSession, data_dir: str, store: in
     bench = benchmark_store(spark, data_dir) if store is None else store
     stored_store_features(spark, data_dir)
     with ThreadPoolExecutor(len(GLOBAL_MODELS)) as pool:  # boosting leaves most of the cluster to the forest
-        list(pool.map(lambda kind: fitted_global_model(spark, data_dir, kind), GLOBAL_MODELS))
+        list(pool.map(lambda kind: fitted_model(spark, data_dir, kind), GLOBAL_MODELS))
     scored = {k: _holdout_predictions(spark, data_dir, k) for k in GLOBAL_MODELS}
     parts = []
     for kind, df in scored.items():
@@ -210,7 +210,7 @@ def serving_kind(spark: SparkSession, data_dir: str) -> str:
 
 def serving_model(spark: SparkSession, data_dir: str) -> trees.FlatForest:
     """The promoted model of this run (loaded once per run and input folder)."""
-    return fitted_global_model(spark, data_dir, serving_kind(spark, data_dir))
+    return fitted_model(spark, data_dir, serving_kind(spark, data_dir))
 
 
 def serving_predictions(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast import session
 from tillcast.operators import reports as R
 from tillcast.plans.common import OPEN_SALES_CTE, clean_sales, open_enriched, open_sales, trading_enriched, trading_sales
 from tillcast.sources import tables
@@ -138,27 +139,17 @@ def store_sales_history(spark: SparkSession, data_dir: str, store: int | None =
     return store_history(clean, store_id)
 
 
-def read_report(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
-    """A stored report (JSON or CSV with header); a missing report reads as an empty frame."""
-    try:
-        return spark.read.json(path) if fmt == "json" else spark.read.option("header", True).csv(path)
-    except Exception:
-        return spark.createDataFrame([], "report string").limit(0)
+def stored_report(spark: SparkSession, data_dir: str, name: str, make: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    """The JSON report ``name`` made from the tables of ``data_dir``; ``make`` writes a missing one.
 
-
-def store_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores with trading days, ascending."""
-    return trading_sales(spark, data_dir, []).select("store_id").distinct().orderBy("store_id")
-
-
-def item_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Articles with recorded units, ascending."""
-    return tables.read_item_units(spark, data_dir).select("item_id").distinct().orderBy("item_id")
-
-
-def store_dates(spark: SparkSession, data_dir: str, store: int) -> DataFrame:
-    """Trading days of one store, newest first."""
-    return trading_sales(spark, data_dir, []).where(F.col("store_id") == F.lit(store)).select("sale_date").orderBy(F.col("sale_date").desc())
+    A report that exists but can't be read in full is an error."""
+    path = session.report_path(spark, data_dir, name)
+    if session.path_state(spark, path) == "absent":
+        make(spark, data_dir)
+    report = spark.read.option("mode", "FAILFAST").json(path)
+    if session.path_state(spark, path) != "complete" or report.isEmpty():
+        raise ValueError(f"the report at {path} is damaged")
+    return report
 
 
 STORE_SALES_HISTORY_SQL = "with " + OPEN_SALES_CTE + """,

@@ -77,8 +77,14 @@ def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return run_dir(spark, _slug(data_dir), "models", name)
 
 
+RAW_TABLES = ("daily_sales", "outlets", "item_daily_units")
+
+
 def report_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    return run_dir(spark, _slug(data_dir), "reports", name)
+    """Where this run keeps the report ``name``: another place as soon as an input file changes, so
+    that a report is never taken for one of other inputs."""
+    digest = input_fingerprint(spark, [f"{str(data_dir).rstrip('/')}/{t}.parquet" for t in RAW_TABLES])
+    return run_dir(spark, _slug(data_dir), "reports", digest, name)
 
 
 def state_path(spark: SparkSession, data_dir: str, name: str, state_dir: str | None = None) -> str:
@@ -94,14 +100,14 @@ def _slug(data_dir: str) -> str:
 
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the files under ``paths`` (name, length, modification time), read through
-    the Hadoop file system of the session, so a changed input gives a new digest."""
+    the Hadoop file system of the session, so a changed input gives a new digest. Missing paths add nothing."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     entries = []
     for p in paths:
         hp = jvm.org.apache.hadoop.fs.Path(p)
         fs = hp.getFileSystem(conf)
-        for status in fs.listStatus(hp):
+        for status in fs.listStatus(hp) if fs.exists(hp) else ():
             entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
 
