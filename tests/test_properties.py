@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,8 @@ from tillcast.operators import features as FX
 from tillcast.operators import forecast as FC
 from tillcast.operators import procurement as PR
 from tillcast.operators import stats as S
+from tillcast.operators.features import ITEM_MODEL_INPUTS
+from tillcast.operators.trees import FlatForest, shared
 from tillcast.plans import features as PF
 from tillcast.plans import ingest as PI
 from tillcast.sources import tables
@@ -189,4 +192,22 @@ def test_approx_quantiles_respect_their_rank_error(spark, odd):
 def test_series_state_ends_at_the_last_row_even_without_a_value(spark):
     rows = spark.sql("select 1L store_id, date'2023-01-01' + i sale_date, if(i < 8, i, null) sales from (select explode(sequence(0, 9)) i)")
     state = FC.series_state(rows, ["store_id"], "sales", 3, ["store_id"]).first()
-    assert (str(state.last_date), state.recent, state.n_hist, state.sum_hist) == ("2023-01-10", [5.0, 6.0, 7.0], 8, 28.0)
+    assert (str(state.last_date), state.recent, state.n_hist, state.sum_hist) == ("2023-01-10", [7.0, None, None], 8, 28.0)
+
+
+def test_item_forecast_counts_rows_without_units(spark):
+    """A model that returns its seven-row lag, so that forecasts show which row the lag read."""
+    lag = ITEM_MODEL_INPUTS.index("sales_lag_7")
+    days = range(40)
+    # One tree that splits the lag at every half: leaf n holds n.
+    nodes = [[lag, n + 0.5, 2 * n + 1, 2 * n + 2, 0.0] if leaf == 0 else [-1, 0.0, -1, -1, float(n)] for n in range(60) for leaf in (0, 1)]
+    nodes = [nodes[0], *[row for n in range(60) for row in (nodes[2 * n + 1], nodes[2 * n + 2] if n < 59 else [-1, 0.0, -1, -1, 60.0])]]
+    feature, threshold, left, right, value = map(np.array, zip(*nodes))
+    forest = FlatForest(feature, threshold, left, right, value, np.ones(len(nodes)), np.array([0]), np.array([1.0]), 60)
+    units = lambda i: None if i in (33, 36) else i
+    rows = [(1, 1, dt.date(2023, 1, 1) + dt.timedelta(i), units(i)) for i in days] + [(1, 2, dt.date(2023, 1, 1), None)]
+    state = FC.series_state(spark.createDataFrame(rows, "store_id long, item_id long, sale_date date, sales long"), ["store_id", "item_id"], "sales", 28, [])
+    found = {(r.item_id, r.forecast_date.day): r.predicted_units for r in FC.recursive_item_forecast(state, shared(spark, forest), 7).collect()}
+    mean = sum(i for i in days if units(i) is not None) / 38
+    assert found[1, 10] == round(mean) and found[1, 11] == 34.0  # rows 33 and 34; 33 has no units
+    assert len(found) == 14 and all(v == 0.0 for (item, _), v in found.items() if item == 2)
