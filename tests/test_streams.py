@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.oracle import duck_rows
 from tillcast.operators import reports as R
 from tillcast.plans import ingest
 from tillcast.sources import tables
@@ -78,6 +79,22 @@ def test_weather_windows_across_batches_match_one_batch(spark, odd, tmp_path):
     assert _rows(many.select(cols)) == _rows(one.select(cols))
 
 
+def test_windows_of_untouched_days_are_left_alone(spark, odd, tmp_path):
+    raw = tables.read_weather_feed(spark, odd).withColumn("day", F.to_date("received_at"))
+    days = [r.day for r in raw.select("day").distinct().orderBy("day").collect()]
+    middle, last = days[len(days) // 2], days[-3]
+    files = [F.col("day") < middle, F.col("day") >= last, (F.col("day") >= middle) & (F.col("day") < last)]
+    inbox, table = str(tmp_path / "inbox"), str(tmp_path / "windows")
+    for rows in files:  # the last file holds days before those of the second one
+        raw.where(rows).drop("day").coalesce(1).write.mode("append").parquet(inbox)
+        SW.windows_stream(spark.readStream.schema(tables.WEATHER_FEED_SCHEMA).parquet(inbox), table, str(tmp_path / "ckpt"))
+    worked_out = {r.day: r.batch_id for r in SW._newest_days(spark, table).collect()}
+    assert all(batch == (0 if day < middle else 2) for day, batch in worked_out.items())
+    cols = ["station", "window_start", "readings", F.round("avg_temperature", 9).alias("t"), "max_precipitation"]
+    expected = duck_rows(odd, ingest.WEATHER_REFRESH_WINDOWS_SQL)[1]
+    assert [r[:3] for r in _rows(SW.windows_table(spark, table).select(cols))] == [tuple(r[:3]) for r in sorted(expected, key=str)]
+
+
 @pytest.mark.parametrize(
     "table, job",
     [

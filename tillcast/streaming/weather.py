@@ -3,10 +3,12 @@ of readings that drop readings arriving after a one-hour watermark."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.calendar import floor_minutes
+from tillcast.functions.calendar import floor_minutes, utc_day
 from tillcast.sources import tables
 from tillcast.sources import weather as W
 from tillcast.streaming.sinks import read_batches, run_available, write_batch_partition
@@ -47,9 +49,10 @@ def latest_table(spark: SparkSession, table_path: str) -> DataFrame:
     return stored.where(F.col("batch_id") == newest).select(*LATEST_COLUMNS)
 
 
-def kept_readings(readings: DataFrame, delay_minutes: int = 60, bucket_minutes: int = 5) -> DataFrame:
+def kept_readings(readings: DataFrame, delay_minutes: int = 60, bucket_minutes: int = 5, seen_before: dt.datetime | None = None) -> DataFrame:
     """Drop readings observed more than ``delay_minutes`` before the greatest observed_at of
     the readings received before them (received_at order, ties by message_id).
+    ``seen_before`` is the greatest observed_at received before all of ``readings``.
 
     The running maximum is exact and distributed: readings are cut into buckets of receipt
     time; a bucket's running maximum is a window inside the bucket, combined with the prefix
@@ -63,33 +66,64 @@ def kept_readings(readings: DataFrame, delay_minutes: int = 60, bucket_minutes:
     )
     w = Window.partitionBy("bucket").orderBy("received_at", "message_id").rowsBetween(Window.unboundedPreceding, -1)
     ranked = b.join(prefix, "bucket").withColumn("inside", F.max("observed_at").over(w))
-    seen = F.greatest(F.col("before"), F.col("inside"))
+    seen = F.greatest(F.col("before"), F.col("inside"), F.lit(seen_before).cast("timestamp"))
     late = seen.isNotNull() & (F.col("observed_at") < seen - F.expr(f"interval {delay_minutes} minutes"))
     return ranked.where(~late).drop("bucket", "before", "inside")
 
 
-def window_aggregates(kept: DataFrame, minutes: int = 15) -> DataFrame:
-    """Number, mean temperature and greatest precipitation of the readings per station and window."""
-    return kept.groupBy("station", floor_minutes(F.col("observed_at"), minutes).alias("window_start")).agg(
+def window_parts(kept: DataFrame, minutes: int = 15) -> DataFrame:
+    """What the readings received on a day add to each window of a station."""
+    return kept.groupBy("day", "station", floor_minutes(F.col("observed_at"), minutes).alias("window_start")).agg(
         F.count(F.lit(1)).alias("readings"),
-        F.avg("temperature").alias("avg_temperature"),
+        F.sum("temperature").alias("temperatures"),
+        F.count("temperature").alias("measured"),
         F.max("precipitation").alias("max_precipitation"),
     )
 
 
-def windows_stream(stream: DataFrame, table_path: str, checkpoint: str) -> None:
-    """Store the parsed readings of each micro-batch under its batch id.
+DAYS_SCHEMA = "day date, latest timestamp, batch_id int"
+PARTS_SCHEMA = "station string, window_start timestamp, readings long, temperatures double, measured long, max_precipitation double, batch_id int, day date"
+
+
+def _newest_days(spark: SparkSession, table_path: str, before_batch: int | None = None) -> DataFrame:
+    """Per day of receipt the batch that worked it out last, and its greatest observed_at."""
+    days = read_batches(spark, f"{table_path}/days", DAYS_SCHEMA)
+    if before_batch is not None:
+        days = days.where(F.col("batch_id") < before_batch)
+    return days.groupBy("day").agg(F.max("batch_id").alias("batch_id"), F.max_by("latest", "batch_id").alias("latest"))
+
+
+def windows_stream(stream: DataFrame, table_path: str, checkpoint: str, delay_minutes: int = 60) -> None:
+    """Keep the windows of each day of receipt current.
 
     Whether a reading is late depends on all readings received before it, which may come in a
-    later file; :func:`windows_table` decides it from everything stored."""
+    later file. So a batch works out the windows again from the earliest day it touches; of earlier
+    days it reads only the greatest observed_at."""
+    spark = stream.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(W.readings(W.parse_messages(W.distinct_messages(batch))), table_path, batch_id)
+        found = W.readings(W.parse_messages(W.distinct_messages(batch))).withColumn("day", utc_day(F.col("received_at")))
+        write_batch_partition(found, f"{table_path}/readings", batch_id, "day")
+        schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in found.schema)}, batch_id int"
+        stored = read_batches(spark, f"{table_path}/readings", schema).where(F.col("batch_id") <= batch_id)
+        first = stored.where(F.col("batch_id") == batch_id).agg(F.min("day")).first()[0]
+        touched = W.distinct_messages(stored.where(F.col("day") >= F.lit(first).cast("date"))).drop("batch_id")
+        earlier = None
+        if batch_id > 0:
+            earlier = _newest_days(spark, table_path, batch_id).where(F.col("day") < F.lit(first).cast("date")).agg(F.max("latest")).first()[0]
+        parts = window_parts(kept_readings(touched, delay_minutes, seen_before=earlier))
+        write_batch_partition(parts, f"{table_path}/parts", batch_id, "day")
+        write_batch_partition(touched.groupBy("day").agg(F.max("observed_at").alias("latest")), f"{table_path}/days", batch_id)
 
     run_available(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
 
 
-def windows_table(spark: SparkSession, table_path: str, delay_minutes: int = 60) -> DataFrame:
-    """The windows over all stored readings: repeats count once, late readings are dropped."""
-    stored = W.distinct_messages(read_batches(spark, table_path)).drop("batch_id")
-    return window_aggregates(kept_readings(stored, delay_minutes))
+def windows_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """Number, mean temperature and greatest precipitation of the readings per station and window."""
+    newest = _newest_days(spark, table_path).select("day", "batch_id")  # one row per day
+    parts = read_batches(spark, f"{table_path}/parts", PARTS_SCHEMA).join(F.broadcast(newest), ["day", "batch_id"])
+    return parts.groupBy("station", "window_start").agg(
+        F.sum("readings").alias("readings"),
+        F.try_divide(F.sum("temperatures"), F.sum("measured")).alias("avg_temperature"),
+        F.max("max_precipitation").alias("max_precipitation"),
+    )
