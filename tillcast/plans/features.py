@@ -233,12 +233,15 @@ select store_id, sale_date, case when sale_date < cutoff then 'train' else 'test
 from feature_rows, c"""
 
 
-def item_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.clean_item_units(tables.read_item_units(spark, data_dir))
+def item_rows(spark: SparkSession, data_dir: str, cluster_by_pair: bool = False) -> DataFrame:
+    """Distinct unit rows. ``cluster_by_pair`` shuffles by store and article only, which later
+    windows and groupings per pair reuse."""
+    units = tables.read_item_units(spark, data_dir)
+    return tables.clean_item_units(units.repartition("store_id", "item_id") if cluster_by_pair else units)
 
 
 def item_feature_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FX.item_features(item_rows(spark, data_dir))
+    return FX.item_features(item_rows(spark, data_dir, cluster_by_pair=True))
 
 
 def item_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

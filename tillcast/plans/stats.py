@@ -54,8 +54,9 @@ HOLIDAY_EFFECT_MOMENTS_SQL = _effect_sql("coalesce(state_holiday, 'x') <> '0'",
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = open_enriched(spark, data_dir).withColumn("is_holiday", holiday_flag(F.col("state_holiday")))
-    codes = S.label_codes(rows, ["store_type", "assortment"])
+    columns = ["sales", "customers", "promo", "state_holiday", "school_holiday", "day_of_week"]
+    rows = open_enriched(spark, data_dir, columns=columns).withColumn("is_holiday", holiday_flag(F.col("state_holiday")))
+    codes = S.label_codes(open_enriched(spark, data_dir, columns=[]), ["store_type", "assortment"])
     coded = rows.select("*", *[code.alias(f"{c}_code") for c, code in codes.items()])
     return S.correlation_matrix(coded, CORRELATION_MEASURES)
 
@@ -163,7 +164,7 @@ def _one_row(*frames: DataFrame) -> DataFrame:
 
 
 def item_seasonality_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = item_rows(spark, data_dir).where(F.col("units").isNotNull())
+    rows = item_rows(spark, data_dir, cluster_by_pair=True).where(F.col("units").isNotNull())
     return S.kruskal_by_month(rows, ["store_id", "item_id"], "units")
 
 

@@ -2,10 +2,9 @@
 demand per day kept current as deliveries (and late corrections) arrive.
 
 Upsert rule: per (store_id, sale_date) the row with the greatest ``loaded_at`` wins, so
-applying a delivery twice, or in another batch cut, gives the same table. Each micro-batch
-is reduced to its latest row per store-day and stored in its own batch partition; the
-store-day table is the latest row per key over all stored batches (merge on read, a grouped
-``max_by`` with map-side combining).
+applying a delivery twice, or in another batch cut, gives the same table. The upserted table
+merges small batches into larger parts as it grows (see ``commits``). The network demand keeps
+each micro-batch in its own partition and takes the latest row per key over them.
 """
 
 from __future__ import annotations
@@ -14,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.sources import tables
+from tillcast.sources.commits import CommitLog
+from tillcast.sources.store_days import merge_deliveries
 from tillcast.streaming.sinks import read_batches, run_available, write_batch_partition
 
 
@@ -26,11 +27,14 @@ def sales_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     )
 
 
-def upsert_stream(stream: DataFrame, table_path: str, checkpoint: str) -> None:
-    """Run the stream until the available input is consumed, upserting into ``table_path``."""
+def upsert_stream(stream: DataFrame, log: CommitLog, checkpoint: str) -> None:
+    """Run the stream until the available input is consumed, merging each micro-batch into the
+    stored table. Its commit records the batch, so one that is run again changes nothing."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(tables.latest_deliveries(batch), table_path, batch_id)
+        before = log.latest()
+        if before.progress.get("batch", -1) < batch_id:
+            merge_deliveries(log, before, batch, batch.count(), {"batch": batch_id})
 
     run_available(stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint))
 
