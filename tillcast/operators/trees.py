@@ -10,13 +10,14 @@ the row (o = 1 if the row satisfies every split on that feature along the path,
 its cover share (z = product of child/parent cover ratios of the feature's splits). The
 Shapley value of feature i is v · (o_i − z_i) · ∫0^1 Π_{j≠i}(z_j(1−t) + o_j t) dt, which
 Gauss–Legendre quadrature evaluates exactly (the identity behind Linear TreeSHAP, Yu et al., 2022).
-Leaves share the products of their common path, and a split adds its feature's part once for all
-leaves below it, so the cost per row grows with the number of nodes.
+The value depends on a row only through the splits that it satisfies. Near the leaves few patterns
+of them occur, so contributions are worked out once per pattern and then handed to its rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,8 @@ NODE_COLUMNS = {
     "feature": "int", "threshold": "double", "weight": "double",
 }
 MAX_SHARED_BYTES = 1 << 30
+# Subtrees of up to this many splits are explained once per pattern of rows.
+GROUPED_SPLITS = 8
 
 
 @dataclass
@@ -65,7 +68,6 @@ class FlatForest:
             out += w * self.value[idx]
         return out
 
-
     def expected_value(self) -> float:
         """The ensemble's mean prediction over its training rows, by the cover of the leaves."""
         sizes = np.diff(np.append(self.roots, len(self.value)))
@@ -128,61 +130,84 @@ def _depth(f: FlatForest) -> int:
     return depth
 
 
-def tree_shap(forest: FlatForest, x: np.ndarray, n_features: int, block: int = 2048) -> np.ndarray:
+def tree_shap(forest: FlatForest, x: np.ndarray, n_features: int, block: int = 8192) -> np.ndarray:
     """Path-dependent Shapley values (n × n_features) of rows ``x`` for the ensemble."""
+    if forest.max_depth + GROUPED_SPLITS > 63:
+        raise ValueError(f"trees of depth {forest.max_depth} are too deep to explain")
     phi = np.zeros((n_features, len(x)))
     for start in range(0, len(x), block):
-        part = slice(start, start + block)
-        columns = np.ascontiguousarray(x[part].T)
+        columns = np.ascontiguousarray(x[start : start + block].T)
         for root, weight in zip(forest.roots, forest.weights):
-            phi[:, part] += weight * _one_tree(forest, int(root), columns)
+            _add_tree(forest, int(root), weight, columns, phi[:, start : start + block])
     return phi.T
 
 
-@dataclass
-class _Player:
-    """A feature on the current path: its cover share, the rows that satisfy its splits so far,
-    and its factor at each quadrature node for rows that do not (``missed``) and do (``met``)."""
-
-    share: float
-    follows: np.ndarray
-    missed: np.ndarray
-    met: np.ndarray
-
-    def without(self, weights: np.ndarray, below: np.ndarray) -> np.ndarray:
-        """(o − z) times the integral of ``below`` with this feature's factor taken out."""
-        missed, met = np.stack([weights / self.missed, weights / self.met]) @ below
-        return np.where(self.follows, (1.0 - self.share) * met, -self.share * missed)
-
-
-def _one_tree(forest: FlatForest, root: int, x: np.ndarray) -> np.ndarray:
-    """Contributions (features × rows) of the tree at ``root`` for the columns ``x``."""
-    n_features, n = x.shape
-    nodes, weights = np.polynomial.legendre.leggauss(max(1, (min(forest.max_depth, n_features) + 1) // 2))
-    t, weights = (nodes + 1.0) / 2.0, weights / 2.0
-    phi = np.zeros((n_features, n))
-    unseen = _Player(1.0, np.ones(n, dtype=bool), 1.0 - t, np.ones(len(t)))
-
-    def visit(node: int, product: np.ndarray, path: dict[int, _Player]) -> np.ndarray:
-        """The sum over the leaves below ``node`` of value times path product."""
+def _add_tree(forest: FlatForest, root: int, weight: float, x: np.ndarray, phi: np.ndarray) -> None:
+    """Add the contributions of the tree at ``root`` for the columns ``x`` to ``phi`` (features × rows).
+
+    ``path`` holds the cover share of each feature split on so far. Bit i of ``follows`` tells
+    whether a row satisfies all splits on the i-th of them."""
+    below: dict[int, list[int]] = {}  # the splits from a node on, where they are few
+
+    def collect(node: int) -> int:
         if forest.left[node] < 0:
-            return product * forest.value[node]
+            below[node] = []
+            return 0
+        left, right = int(forest.left[node]), int(forest.right[node])
+        splits = 1 + collect(left) + collect(right)
+        if splits <= GROUPED_SPLITS:
+            below[node] = [node, *below[left], *below[right]]
+        return splits
+
+    def children(node: int, goes_left: np.ndarray, follows: np.ndarray, path: dict[int, float]):
         feature = int(forest.feature[node])
-        before, goes_left = path.get(feature, unseen), x[feature] <= forest.threshold[node]
-        total = np.zeros_like(product)
-        for child, taken in ((forest.left[node], goes_left), (forest.right[node], ~goes_left)):
-            share = before.share * forest.cover[child] / forest.cover[node]
-            missed = share * (1.0 - t)
-            player = _Player(share, before.follows & taken, missed, missed + t)
-            # Rows that missed the feature before, miss it here, or still satisfy it.
-            change = np.stack([missed / before.missed, missed / before.met, player.met / before.met], axis=1)
-            state = before.follows.astype(np.intp) + player.follows
-            below = visit(int(child), product * np.take(change, state, axis=1), {**path, feature: player})
-            phi[feature] += player.without(weights, below)
-            if before is not unseen:
-                phi[feature] -= before.without(weights, below)
-            total += below
-        return total
-
-    visit(root, np.ones((len(t), n)), {})
-    return phi
+        place = list(path).index(feature) if feature in path else len(path)
+        for child, misses in ((int(forest.left[node]), ~goes_left), (int(forest.right[node]), goes_left)):
+            share = path.get(feature, 1.0) * forest.cover[child] / forest.cover[node]
+            yield child, follows & ~(misses.astype(np.int64) << place), {**path, feature: share}
+
+    def visit(node: int, follows: np.ndarray, path: dict[int, float]) -> None:
+        if node in below:
+            return explain(node, follows, path)
+        goes_left = x[forest.feature[node]] <= forest.threshold[node]
+        for child in children(node, goes_left, follows, path):
+            visit(*child)
+
+    def explain(top: int, follows: np.ndarray, path: dict[int, float]) -> None:
+        """Rows that agree on the path and on all splits below ``top`` are worked out once."""
+        pattern = follows & ((1 << len(path)) - 1)
+        for i, node in enumerate(below[top], len(path)):
+            pattern |= (x[forest.feature[node]] <= forest.threshold[node]).astype(np.int64) << i
+        group, pattern = pd.factorize(pattern)
+        goes_left = {node: (pattern >> i) & 1 == 1 for i, node in enumerate(below[top], len(path))}
+        found: dict[int, np.ndarray] = {}
+        open_nodes = [(top, pattern | (-1 << len(path)), path)]
+        while open_nodes:
+            node, follows, path = open_nodes.pop()
+            if node in goes_left:
+                open_nodes.extend(children(node, goes_left[node], follows, path))
+            elif path:
+                for feature, part in zip(path, _leaf_game(follows, np.array(list(path.values())), weight * forest.value[node])):
+                    found[feature] = found[feature] + part if feature in found else part
+        for feature, part in found.items():
+            phi[feature] += part[group]
+
+    collect(root)
+    visit(root, np.full(x.shape[1], -1, dtype=np.int64), {})
+
+
+def _leaf_game(follows: np.ndarray, shares: np.ndarray, value: float) -> np.ndarray:
+    """Shapley values (features × rows) of a leaf worth ``value`` for the features on its path."""
+    t, weights = _quadrature((len(shares) + 1) // 2)
+    missed = shares[:, None] * (1.0 - t)
+    met = missed + t
+    meets = (follows & (1 << np.arange(len(shares)))[:, None]) != 0
+    product = np.exp(np.log(met / missed).T @ meets.astype(float)) * (value * weights * missed.prod(axis=0))[:, None]
+    return np.where(meets, ((1.0 - shares)[:, None] / met) @ product, (-shares[:, None] / missed) @ product)
+
+
+@cache
+def _quadrature(points: int) -> tuple[np.ndarray, np.ndarray]:
+    """Gauss–Legendre nodes and weights on [0, 1]."""
+    nodes, weights = np.polynomial.legendre.leggauss(points)
+    return (nodes + 1.0) / 2.0, weights / 2.0
