@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.columns import let
+from tillcast.llm.columns import let, part_of, pieces_of, scan
 
 REPLACING = ("message", "edit", "regenerate")
 _TURN = "<turn ([^>]*+)>([^<]*+)</turn>\n"
@@ -43,10 +43,8 @@ def fold_events(events: DataFrame) -> DataFrame:
     event = F.struct("seq", (~sets).alias("adds"), text.alias("text"), "role")
     logs = events.where("message_id is not null").groupBy("conv_id", "message_id").agg(F.sort_array(F.collect_list(event)).alias("log"))
 
-    def add(done: Column, e: Column) -> Column:
-        return F.when(e["adds"], F.concat(done, F.array(e["text"]))).otherwise(F.array(e["text"]))
-
-    parts = F.aggregate("log", F.array().cast("array<string>"), add)
+    last_set = F.coalesce(F.array_max(F.transform("log", lambda e, i: F.when(~e["adds"], i))), F.lit(0))
+    parts = let(last_set, lambda first: F.transform(F.filter("log", lambda e, i: i >= first), lambda e: e["text"]))
     role = F.get(F.filter(F.transform("log", lambda e: e["role"]), lambda r: r.isNotNull()), F.lit(0))
     folded = logs.select("conv_id", F.get("log", F.lit(0))["seq"].alias("place"), F.coalesce(role, F.lit("")).alias("role"), F.array_join(parts, "").alias("text"))
     return single.union(folded)
@@ -56,25 +54,27 @@ def format_conversations(events: DataFrame, learn_from: str = "assistant") -> Da
     """(conv_id, formatted, loss_spans) per conversation of an event log.
 
     Messages stand in order of their place; ties are ordered by role and text, and repeated rows
-    are all kept. ``loss_spans`` lists where the texts of the role ``learn_from`` stand in
-    ``formatted``: struct of start and end in code points, end exclusive. Other columns are
-    ignored; an empty log gives no conversations."""
+    are all kept. One task builds a conversation, so each has to fit into its memory.
+    ``loss_spans`` lists where the texts of the role ``learn_from`` stand in ``formatted``: struct of
+    start and end in code points, end exclusive. Other columns are ignored; an empty log gives no
+    conversations."""
     turns = fold_events(events).groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
 
     def render(turn: Column) -> Column:
         head = F.concat(F.lit("<turn "), escape(turn["role"]), F.lit(">"))
         return F.struct(head.alias("head"), escape(turn["text"]).alias("body"), (turn["role"] == learn_from).alias("learn"))
 
-    def step(done: Column, piece: Column) -> Column:
-        start = done["next"] + F.length(piece["head"])
-        end = start + F.length(piece["body"])
-        spans = F.when(piece["learn"], F.concat(done["spans"], F.array(F.struct(start.alias("start"), end.alias("end"))))).otherwise(done["spans"])
-        return F.struct((end + len("</turn>\n")).alias("next"), spans.alias("spans"))
+    def body_end(start: Column, piece: Column) -> Column:
+        return start + F.length(piece["head"]) + F.length(piece["body"])
+
+    def learned(start: Column, piece: Column) -> Column:
+        span = F.struct((start + F.length(piece["head"])).alias("start"), body_end(start, piece).alias("end"))
+        return F.when(piece["learn"], F.array(span)).otherwise(F.array().cast("array<struct<start:int,end:int>>"))
 
     def formatted(pieces: Column) -> Column:
-        none = F.struct(F.lit(0).alias("next"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
         text = F.array_join(F.transform(pieces, lambda p: F.concat(p["head"], p["body"], F.lit("</turn>\n"))), "")
-        return F.struct(text.alias("formatted"), F.aggregate(pieces, none, step)["spans"].alias("loss_spans"))
+        spans = scan(pieces, F.lit(0), lambda start, p: body_end(start, p) + len("</turn>\n"), learned, "struct<start:int,end:int>")
+        return F.struct(text.alias("formatted"), spans.alias("loss_spans"))
 
     return turns.select("conv_id", let(F.transform("turns", render), formatted).alias("f")).select("conv_id", "f.*")
 
@@ -88,4 +88,4 @@ def read_turns(formatted: Column) -> Column:
 
 def masked_texts(formatted: Column, loss_spans: Column) -> Column:
     """The unescaped texts under the loss mask, in order."""
-    return F.transform(loss_spans, lambda s: unescape(F.substring(formatted, s["start"] + 1, s["end"] - s["start"])))
+    return let(pieces_of(formatted), lambda pieces: F.transform(loss_spans, lambda s: unescape(part_of(pieces, s["start"], s["end"]))))

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.spans import Pattern, find_all, overlaps
+from tillcast.llm.columns import let
+from tillcast.llm.spans import Pattern, apart_from, find_all
 
 
 def _digits(match: Column) -> Column:
@@ -133,5 +134,6 @@ def find_personal_data(
     overlap no base span. Null and empty texts have none; repeated rows each give a row."""
     whole = F.coalesce(F.col(text), F.lit(""))
     base = documents.select(*keep, whole.alias("_text"), find_all(whole, BASE_PATTERNS).alias("base"))
-    extra = F.filter(find_all(F.col("_text"), CONTEXT_PATTERNS, len(BASE_PATTERNS)), lambda s: (s["score"] >= min_score) & ~overlaps(s, F.col("base")))
+    rated = F.filter(find_all(F.col("_text"), CONTEXT_PATTERNS, len(BASE_PATTERNS)), lambda s: s["score"] >= min_score)
+    extra = let(rated, lambda spans: apart_from(spans, F.col("base")))
     return base.select(*keep, "base", F.sort_array(F.concat("base", extra)).alias("spans"))

@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.columns import words_of
-from tillcast.llm.spans import Pattern, find_all, overlaps
+from tillcast.llm.columns import let, words_of
+from tillcast.llm.spans import Pattern, apart_from, find_all
 
 ASSIGNMENT = "((?i:password|passwd|secret|token|api_?key))[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
 
@@ -106,5 +106,6 @@ def find_secrets(
     whole = F.coalesce(F.col(text), F.lit(""))
     random_run = Pattern("random", CANDIDATE, score=lambda match, before: model.score(match))
     base = documents.select(*keep, whole.alias("_text"), find_all(whole, BASE_PATTERNS).alias("base"))
-    extra = F.filter(find_all(F.col("_text"), (random_run,), len(BASE_PATTERNS)), lambda s: (s["score"] >= min_ratio) & ~overlaps(s, F.col("base")))
+    rated = F.filter(find_all(F.col("_text"), (random_run,), len(BASE_PATTERNS)), lambda s: s["score"] >= min_ratio)
+    extra = let(rated, lambda spans: apart_from(spans, F.col("base")))
     return base.select(*keep, "base", F.sort_array(F.concat("base", extra)).alias("spans"))
