@@ -11,9 +11,11 @@ from tillcast import session
 from tillcast.operators import features as FX
 from tillcast.operators import forecast as FC
 from tillcast.operators import models as M
+from tillcast.operators import procurement as PR
 from tillcast.operators import trees
 from tillcast.operators.growing import BINS
-from tillcast.plans.features import stored_item_features
+from tillcast.operators.stats import exact_quantiles, kruskal_by_month
+from tillcast.plans.features import item_rows, stored_item_features
 
 ITEM_HOLDOUT_DAYS = 90
 ITEM_KEYS = ["store_id", "item_id"]
@@ -82,3 +84,32 @@ def recursive_item_forecast(spark: SparkSession, data_dir: str, horizon: int = 7
     state = FC.series_state(feats, ITEM_KEYS, "sales", FC.ITEM_STATE_WIDTH, ITEM_KEYS)
     bc = trees.shared(spark, fitted_item_model(spark, data_dir))
     return FC.recursive_item_forecast(state, bc, horizon)
+
+
+def item_forecast_bands(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
+    """The forecast of every pair with bands from the 10th and 90th percentile of the item model's holdout errors."""
+    _, test = _item_model_rows(spark, data_dir)
+    scored = M.score(fitted_item_model(spark, data_dir), test, FX.ITEM_MODEL_INPUTS)
+    path = session.table_path(spark, data_dir, "item_holdout_residuals")
+    scored.select((F.col("sales") - F.greatest(F.col("prediction"), F.lit(0.0))).alias("r")).write.mode("overwrite").parquet(path)
+    low, high = exact_quantiles(spark.read.parquet(path), "r", [0.1, 0.9])
+    predicted = F.col("predicted_units")
+    return recursive_item_forecast(spark, data_dir, horizon).select(
+        *ITEM_KEYS, "forecast_date", "predicted_units",
+        F.greatest(F.lit(0.0), predicted + F.lit(low)).alias("lower"),
+        (predicted + F.lit(high)).alias("upper"),
+    )
+
+
+def item_planning_sheet(spark: SparkSession, data_dir: str, horizon: int = 14, lead_time_days: int = 7, service_level: float = 0.95) -> DataFrame:
+    """Coming demand, stock to hold, reorder point and seasonality of every pair side by side.
+
+    A pair without any recorded units keeps its row, with nulls where nothing can be said."""
+    rows = item_rows(spark, data_dir, cluster_by_pair=True)
+    demand = recursive_item_forecast(spark, data_dir, horizon).groupBy(*ITEM_KEYS).agg(F.sum("predicted_units").alias("forecasted_units"))
+    stock = PR.item_reorder_points(rows, lead_time_days, service_level).select(*ITEM_KEYS, "mean_units", "safety_stock", "reorder_point")
+    seasons = kruskal_by_month(rows.where(F.col("units").isNotNull()), ITEM_KEYS, "units")
+    return stock.join(demand, ITEM_KEYS, "left").join(seasons, ITEM_KEYS, "left").select(
+        *ITEM_KEYS, "forecasted_units", "mean_units", "safety_stock", "reorder_point",
+        F.coalesce("is_seasonal", F.lit(False)).alias("is_seasonal"), "peak_month", "trough_month", "seasonal_swing_pct",
+    )

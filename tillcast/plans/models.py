@@ -194,6 +194,32 @@ def model_comparison_and_selection(spark: SparkSession, data_dir: str, store: in
     return stored
 
 
+def seasonal_ar_holdout_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout errors of the weekly-seasonal baseline for every store that it can forecast."""
+    held_out = trading_sales(spark, data_dir, ["sales"]).where(F.col("sale_date") >= cutoff_date(spark, data_dir))
+    scored = held_out.join(per_store_seasonal_ar(spark, data_dir), ["store_id", "sale_date"])
+    return M.error_metrics(scored, "sales", "prediction", ["store_id"])
+
+
+def best_model_per_store(spark: SparkSession, data_dir: str, store: int | None = None) -> DataFrame:
+    """Holdout MAPE of both global models and both per-store baselines by store (or for one), and
+    the model with the lowest; ties go to the first name."""
+    days = split_rows(spark, data_dir)[1]
+    if store is not None:
+        days = days.where(F.col("store_id") == F.lit(store))
+    for kind in GLOBAL_MODELS:
+        days = M.score(fitted_model(spark, data_dir, kind), days, FX.STORE_MODEL_INPUTS).withColumnRenamed("prediction", kind)
+    days = days.select("store_id", "sale_date", "sales", *GLOBAL_MODELS)
+    baselines = {"seasonal_ar": per_store_seasonal_ar, "additive_trend": per_store_additive_trend}
+    for kind, forecast in baselines.items():
+        days = days.join(forecast(spark, data_dir, store).withColumnRenamed("prediction", kind), ["store_id", "sale_date"], "left")
+    kinds = [*GLOBAL_MODELS, *baselines]
+    errors = [(F.avg(F.abs(F.col("sales") - F.col(k)) / F.col("sales")) * 100).alias(f"mape_{k}") for k in kinds]
+    scores = F.filter(F.array(*[F.struct(F.col(f"mape_{k}").alias("mape"), F.lit(k).alias("model")) for k in kinds]), lambda s: s["mape"].isNotNull())
+    by_store = days.groupBy("store_id").agg(F.count(F.lit(1)).alias("rows"), *errors)
+    return by_store.withColumn("best_model", F.array_min(scores)["model"])
+
+
 def promote_serving_model(spark: SparkSession, data_dir: str, kind: str) -> None:
     """Record the stored global model of ``kind`` as the serving model."""
     selection = spark.createDataFrame([(kind,)], "model string")
