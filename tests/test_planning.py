@@ -128,3 +128,13 @@ def test_item_bands_and_planning_sheet(spark, tmp_path, tiny):
         assert r.forecasted_units == pytest.approx(sum(b.predicted_units for b in bands if (b.store_id, b.item_id) == (r.store_id, r.item_id)))
         if r.store_id == -5:
             assert (r.mean_units, r.safety_stock, r.reorder_point, r.is_seasonal, r.peak_month) == (None, 0.0, None, False, None)
+
+
+def test_promotion_scenarios_differ_only_by_promotions(spark, quick):
+    scenarios = {r.store_id: r for r in forecast.promotion_scenarios_by_store(spark, quick, 9).collect()}
+    usual = forecast.recursive_store_forecast(spark, quick, 9).groupBy("store_id").agg(F.sum("predicted_sales").alias("s")).collect()
+    assert {k: r.sales_usual for k, r in scenarios.items()} == pytest.approx({r.store_id: r.s for r in usual})
+    for r in scenarios.values():
+        assert 0 <= r.usual_promo_days <= 9
+        if r.usual_promo_days in (0, 9):
+            assert r.sales_usual == pytest.approx(r.sales_off if r.usual_promo_days == 0 else r.sales_on)

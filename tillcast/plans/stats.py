@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast import session
-from tillcast.functions.calendar import holiday_flag
+from tillcast.functions.calendar import holiday_flag, iso_weekday
 from tillcast.operators import reports as R
 from tillcast.operators import stats as S
-from tillcast.plans.common import OPEN_SALES_CTE, open_enriched, open_sales
+from tillcast.plans.common import OPEN_SALES_CTE, open_enriched, open_sales, trading_sales
 from tillcast.plans.features import item_rows
 
 CORRELATION_MEASURES = [
@@ -197,3 +197,47 @@ p as (select distinct store_id, item_id from r), m as (select unnest(range(1, 13
 a as (select store_id, item_id, month(sale_date) as month, avg(units) avg_units, count(units) n from r group by 1, 2, 3)
 select p.store_id, p.item_id, m.month::int as month, a.avg_units::double avg_units, coalesce(a.n, 0)::bigint rows
 from p cross join m left join a on a.store_id = p.store_id and a.item_id = p.item_id and a.month = m.month"""
+
+
+def item_promo_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more of each article is sold on promotion days than on others of the same weekday.
+
+    A pair counts on all trading days of its store between its first and last row: days without a
+    row as zero units, days with unknown units not at all. Days are counted per pair and units summed
+    from recorded rows, so that no grid of pairs and days is shuffled."""
+    trading = trading_sales(spark, data_dir, ["promo"], cluster_by_store=True).select(
+        "store_id", "sale_date", iso_weekday(F.col("sale_date")).alias("day_of_week"), (F.col("promo") == 1).alias("promoted")
+    )
+    rows = item_rows(spark, data_dir)
+    stretches = rows.groupBy("store_id", "item_id").agg(F.min("sale_date").alias("first"), F.max("sale_date").alias("last"))
+    group = ["item_id", "day_of_week", "promoted"]
+    days = stretches.join(trading, "store_id").where(F.col("sale_date").between(F.col("first"), F.col("last"))).groupBy(*group).agg(F.count(F.lit(1)).alias("days"))
+    sold = rows.join(trading, ["store_id", "sale_date"]).groupBy(*group).agg(
+        F.sum("units").alias("units"), F.count_if(F.col("units").isNull()).alias("unknown")
+    )
+    known = F.col("days") - F.coalesce("unknown", F.lit(0))
+    counted = days.join(sold, group, "left").select(*group, known.alias("days"), F.coalesce("units", F.lit(0)).cast("double").alias("units")).where("days > 0")
+
+    def total(column: str, promoted: bool):
+        return F.sum(F.when(F.col("promoted") == promoted, F.col(column)))
+
+    lift = counted.groupBy("item_id", "day_of_week").agg(
+        F.coalesce(total("days", True), F.lit(0)).alias("promo_days"),
+        F.coalesce(total("days", False), F.lit(0)).alias("other_days"),
+        (total("units", True) / total("days", True)).alias("promo_units"),
+        (total("units", False) / total("days", False)).alias("other_units"),
+    )
+    change = (F.col("promo_units") - F.col("other_units")) / F.col("other_units") * 100
+    return lift.withColumn("lift_pct", F.when(F.col("other_units") > 0, change))
+
+
+ITEM_PROMO_LIFT_SQL = "with " + OPEN_SALES_CTE + """,
+r as (select distinct store_id, item_id, sale_date, units from item_daily_units),
+p as (select store_id, item_id, min(sale_date) lo, max(sale_date) hi from r group by 1, 2),
+d as (select p.item_id, isodow(f.sale_date)::int day_of_week, f.promo = 1 promoted, case when r.item_id is null then 0 else r.units end units
+  from p join feature_rows f on f.store_id = p.store_id and f.sale_date between lo and hi
+  left join r on r.store_id = p.store_id and r.item_id = p.item_id and r.sale_date = f.sale_date),
+g as (select item_id, day_of_week, count(*) filter (where promoted) promo_days, count(*) filter (where not promoted) other_days,
+  (avg(units) filter (where promoted))::double promo_units, (avg(units) filter (where not promoted))::double other_units
+  from d where units is not null group by 1, 2)
+select *, case when other_units > 0 then (promo_units - other_units) / other_units * 100 end lift_pct from g"""
