@@ -100,6 +100,25 @@ def test_first_split_is_the_best_of_all():
     assert tree.cover == [400, (ends == 1).sum(), (ends == 2).sum()]
 
 
+def test_growing_sums_the_smaller_of_two_siblings_only(monkeypatch):
+    x, y = sales_like(4000)
+    cuts = [np.quantile(c, np.linspace(0.05, 0.95, 19)) for c in x.T]
+    summed, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda at, *rest: summed.append(len(at)) or bincount(at, *rest))
+    tree, ends = grow(bin_inputs(x, cuts), cuts, y, np.ones(len(y)), np.arange(4), Growth(6, 5))
+    assert sum(summed) <= 2 * x.size * (1 + 5 / 2)  # the root in full, at most half of the rows of each later level
+    assert np.allclose(tree.cover, [4000] + [(np.isin(ends, _below(tree, n))).sum() for n in range(1, len(tree.cover))])
+    leaves = np.unique(ends)
+    assert np.allclose([tree.prediction[n] for n in leaves], [y[ends == n].mean() for n in leaves])
+
+
+def _below(tree, node):
+    """The leaves under a node."""
+    if tree.left_child[node] < 0:
+        return [node]
+    return _below(tree, tree.left_child[node]) + _below(tree, tree.right_child[node])
+
+
 @pytest.mark.parametrize("kind, params", [("random_forest", dict(numTrees=12, maxDepth=9)), ("boosted_trees", dict(maxIter=60, maxDepth=4, stepSize=0.2))])
 def test_fitted_models_predict_held_out_rows(spark, tmp_path, kind, params, monkeypatch):
     monkeypatch.setattr(M, "ROWS_PER_MODEL", 1500)  # two boosted models side by side
