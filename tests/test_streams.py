@@ -13,6 +13,7 @@ from tillcast.operators import reports as R
 from tillcast.plans import ingest
 from tillcast.sources import tables
 from tillcast.streaming import sales as SS
+from tillcast.streaming import sinks
 from tillcast.streaming import weather as SW
 
 
@@ -104,11 +105,14 @@ def test_windows_of_untouched_days_are_left_alone(spark, odd, tmp_path):
         ("daily_sales", ingest.streaming_network_demand),
     ],
 )
-def test_a_folder_of_files_in_any_order_gives_the_result_of_one_file(spark, odd, tmp_path, table, job):
+@pytest.mark.parametrize("size, batches", [(1, 4), (sinks.BATCH_SIZE, 1)])
+def test_a_folder_of_files_in_any_order_gives_the_result_of_one_file(spark, odd, tmp_path, monkeypatch, table, job, size, batches):
     raw = spark.read.parquet(f"{odd}/{table}.parquet")
     raw.repartition(4, F.rand(3)).write.parquet(str(tmp_path / f"{table}.parquet"))
     one = job(spark, odd)
-    many = job(spark, str(tmp_path))
+    monkeypatch.setattr(sinks, "BATCH_SIZE", size)
+    many = job(spark, str(tmp_path), state_dir=str(tmp_path / "state"))
+    assert len([f for f in (tmp_path / "state").glob("*/checkpoint/commits/*") if f.name.isdigit()]) == batches
     rounded = [F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in one.dtypes]
     expected = _rows(one.select(rounded))
     assert expected and _rows(many.select(rounded)) == expected

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from tillcast.sources import tables
 from tillcast.sources.commits import CommitLog
 from tillcast.sources.store_days import merge_deliveries
+from tillcast.streaming import sinks
 from tillcast.streaming.sinks import read_batches, run_available, write_batch_partition
 
 
-def sales_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """daily_sales as a file stream with the explicit schema."""
     return (
         spark.readStream.schema(tables.DAILY_SALES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", sinks.BATCH_SIZE)
         .parquet(tables.stream_source(data_dir, "daily_sales"))
     )
 

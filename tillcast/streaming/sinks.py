@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Waiting files are taken in batches of about this size. A batch may read again what earlier ones
+# stored, so a backlog of many files must not become as many batches.
+BATCH_SIZE = 1 << 30  # bytes
 
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, *partition_by: str) -> None:
     """Write ``df`` as the partition(s) of ``batch_id`` (optionally split further by

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from tillcast.functions.calendar import floor_minutes, utc_day
 from tillcast.sources import tables
 from tillcast.sources import weather as W
+from tillcast.streaming import sinks
 from tillcast.streaming.sinks import read_batches, run_available, write_batch_partition
 
 LATEST_COLUMNS = ["station", "observed_at", "temperature", "precipitation", "wind_speed", "condition", "message_id"]
 
 
-def feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         spark.readStream.schema(tables.WEATHER_FEED_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", sinks.BATCH_SIZE)
         .parquet(tables.stream_source(data_dir, "weather_feed"))
     )
 
