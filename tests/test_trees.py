@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import models as M
 from tillcast.operators.growing import Growth, bin_inputs, grow
-from tillcast.operators.trees import FlatForest, load_forest, tree_shap
+from tillcast.operators.trees import FlatForest, load_forest, shared, tree_shap
 
 
 def _hand_forest(seed=0, trees=3, depth=3, n_features=4):
@@ -129,6 +129,7 @@ def test_fitted_models_predict_held_out_rows(spark, tmp_path, kind, params, monk
     fit(df.where("store_id < 2500"), inputs, "y", ["store_id"], **params).write.parquet(str(tmp_path / "model/data"))
     forest = load_forest(spark, str(tmp_path / "model"))
     assert forest.weights[forest.cover[forest.roots] > 0].sum() > 0
+    assert sum(a.nbytes for a in {id(a): a for a in shared(spark, forest).value.values() if isinstance(a, np.ndarray)}.values()) < 20 * len(forest.value) + 10_000
     scored = M.score(forest, df.where("store_id >= 2500"), inputs).toPandas()
     assert np.mean((scored.prediction - scored.y) ** 2) < 0.05 * np.var(y)
     values = scored[inputs].to_numpy()
