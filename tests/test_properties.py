@@ -51,6 +51,16 @@ def test_lags_ignore_input_order(spark):
     assert a == b
 
 
+def test_days_to_holiday_read_each_series_once(spark):
+    rows = _store_series(1, 40, holiday_every=9) + _store_series(2, 25, holiday_every=11)
+    found = FX.holiday_proximity(_rows(spark, rows))
+    assert "unboundedfollowing" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
+    holidays = {(r[0], r[1]) for r in rows if r[4] != "0"}
+    for r in found.collect():
+        ahead = [(day - r.sale_date).days for store, day in holidays if store == r.store_id and day >= r.sale_date]
+        assert r.days_to_holiday == min(ahead, default=9999)
+
+
 def test_store_without_holiday_gets_9999_and_null_code_counts(spark):
     rows = _store_series(1, 10) + _store_series(2, 10, holiday_every=4)
     # An unreported holiday code (null) on store 3's only holiday day.
