@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillcast.operators import models as M
-from tillcast.operators.growing import Growth, bin_inputs, grow
+from tillcast.operators.growing import Growth, bin_inputs, grow, join_inputs
 from tillcast.operators.trees import FlatForest, load_forest, shared, tree_shap
 
 
@@ -112,6 +112,36 @@ def test_growing_sums_the_smaller_of_two_siblings_only(monkeypatch):
     assert np.allclose([tree.prediction[n] for n in leaves], [y[ends == n].mean() for n in leaves])
 
 
+def test_inputs_of_few_values_are_summed_together(monkeypatch):
+    rng = np.random.default_rng(3)
+    x = np.column_stack([*rng.integers(0, 2, (5, 3000)), rng.normal(size=3000)]).astype(float)
+    y = x @ np.arange(6.0)
+    cuts = [np.array([0.0])] * 5 + [np.quantile(x[:, 5], np.linspace(0.05, 0.95, 19))]
+    bins = bin_inputs(x, cuts)
+    joined = join_inputs(bins)
+    assert sorted(map(sorted, (one.inputs for one in joined))) == [[0, 1, 2, 3, 4], [5]]
+    for one in joined:
+        assert all((part[one.column] == bins[number]).all() for number, part in zip(one.inputs, one.bins))
+    calls, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *args: calls.append(1) or bincount(*args))
+    tree, ends = grow(bins, cuts, y, np.ones(len(y)), np.arange(6), Growth(1), joined)
+    assert len(calls) == 4  # weight and target of two columns instead of six
+    assert tree.feature[0] == 5 and tree.prediction[1] == pytest.approx(y[ends == 1].mean())
+
+
+def test_cut_points_part_rows_evenly(spark):
+    rows = spark.range(50_000).selectExpr("id * 0.5 as a", "id % 3 as b").repartition(4)
+    a, b = M._cut_points(rows, ["a", "b"])
+    assert np.allclose(a, 25_000 * np.arange(1, 64) / 64, atol=50) and b.tolist() == [0.0, 1.0, 2.0]
+
+
+def test_a_row_travels_once_for_several_trees(spark):
+    rows = spark.range(2000).selectExpr("id as store_id", "date'2024-01-01' as sale_date", "id % 50 as a", "double(id % 50) as y")
+    nodes = M.fit_random_forest(rows, ["a"], "y", ["store_id"], numTrees=M.TREES_PER_TASK + 2, maxDepth=3)
+    assert nodes.rdd.getNumPartitions() == 2
+    assert nodes.where("id = 0").select("tree").distinct().count() == M.TREES_PER_TASK + 2
+
+
 def _below(tree, node):
     """The leaves under a node."""
     if tree.left_child[node] < 0:
