@@ -129,10 +129,12 @@ def test_inputs_of_few_values_are_summed_together(monkeypatch):
     assert tree.feature[0] == 5 and tree.prediction[1] == pytest.approx(y[ends == 1].mean())
 
 
-def test_cut_points_part_rows_evenly(spark):
+@pytest.mark.parametrize("kept, error", [(200_000, 1), (5_000, 50)])
+def test_cut_points_part_rows_evenly(spark, monkeypatch, kept, error):
+    monkeypatch.setattr(M, "KEPT_VALUES", kept)
     rows = spark.range(50_000).selectExpr("id * 0.5 as a", "id % 3 as b").repartition(4)
-    a, b = M._cut_points(rows, ["a", "b"])
-    assert np.allclose(a, 25_000 * np.arange(1, 64) / 64, atol=50) and b.tolist() == [0.0, 1.0, 2.0]
+    a, b = M._cut_points(rows, ["a", "b"], 50_000)
+    assert np.allclose(a, 25_000 * np.arange(1, 64) / 64, rtol=0, atol=error) and b.tolist() == [0.0, 1.0, 2.0]
 
 
 def test_a_row_travels_once_for_several_trees(spark):
