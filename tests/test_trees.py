@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tillcast.operators import growing
 from tillcast.operators import models as M
 from tillcast.operators.growing import Growth, bin_inputs, grow, join_inputs
 from tillcast.operators.trees import FlatForest, load_forest, shared, tree_shap
@@ -129,6 +130,21 @@ def test_inputs_of_few_values_are_summed_together(monkeypatch):
     assert tree.feature[0] == 5 and tree.prediction[1] == pytest.approx(y[ends == 1].mean())
 
 
+def test_nodes_of_many_rows_are_summed_over_two_columns_at_once(monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(9000, 3))
+    y = np.round(100 * (x[:, 0] + np.abs(x[:, 1]) + (x[:, 2] > 0.5)))  # whole numbers add up exactly in any order
+    cuts = [np.quantile(c, np.arange(1, 64) / 64) for c in x.T]
+    calls, bincount = [], np.bincount
+    arguments = bin_inputs(x, cuts), cuts, y, np.ones(len(y)), np.arange(3), Growth(5, 3), join_inputs(bin_inputs(x, cuts))
+    monkeypatch.setattr(np, "bincount", lambda *args: calls.append(len(args[0])) or bincount(*args))
+    tree, ends = grow(*arguments)
+    assert calls.count(9000) == 4  # weight and target of a pair and of a third column
+    monkeypatch.setattr(growing, "PAIRED_ROWS", len(y))
+    alone, same_ends = grow(*arguments)
+    assert alone == tree and (same_ends == ends).all()
+
+
 @pytest.mark.parametrize("kept, error", [(200_000, 1), (5_000, 50)])
 def test_cut_points_part_rows_evenly(spark, monkeypatch, kept, error):
     monkeypatch.setattr(M, "KEPT_VALUES", kept)
