@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillcast.operators import growing
 from tillcast.operators import models as M
+from tillcast.operators import trees
 from tillcast.operators.growing import Growth, bin_inputs, grow, join_inputs
 from tillcast.operators.trees import FlatForest, load_forest, shared, tree_shap
 
@@ -160,6 +161,20 @@ def test_a_row_travels_once_for_several_trees(spark):
     assert nodes.where("id = 0").select("tree").distinct().count() == M.TREES_PER_TASK + 2
 
 
+def test_a_model_is_loaded_some_trees_at_a_time(spark, tmp_path, monkeypatch):
+    rows = spark.range(2000).selectExpr("id as store_id", "date'2024-01-01' as sale_date", "id % 50 as a", "double(id % 50) as y")
+    M.fit_random_forest(rows, ["a"], "y", ["store_id"], numTrees=12, maxDepth=5).write.parquet(str(tmp_path / "data"))
+    whole = load_forest(spark, str(tmp_path))
+    sent, to_arrow = [], type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda df: sent.append(to_arrow(df)) or sent[-1])
+    monkeypatch.setattr(trees, "NODES_AT_ONCE", 100)
+    forest = load_forest(spark, str(tmp_path))
+    assert sum(table.num_rows for table in sent) == len(forest.value) > 500
+    assert max(table.num_rows for table in sent) < 200  # at most one tree more than asked for
+    for name, found in vars(forest).items():
+        assert np.array_equal(found, getattr(whole, name))
+
+
 def _below(tree, node):
     """The leaves under a node."""
     if tree.left_child[node] < 0:
