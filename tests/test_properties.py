@@ -14,6 +14,7 @@ from tillcast.operators.features import ITEM_MODEL_INPUTS
 from tillcast.operators.trees import FlatForest, shared
 from tillcast.plans import features as PF
 from tillcast.plans import ingest as PI
+from tillcast.plans import stats as PS
 from tillcast.sources import tables
 
 SALES_DDL = "store_id bigint, sale_date date, sales bigint, promo int, state_holiday string, school_holiday int, day_of_week int, open int"
@@ -221,3 +222,24 @@ def test_item_forecast_counts_rows_without_units(spark):
     mean = sum(i for i in days if units(i) is not None) / 38
     assert found[1, 10] == round(mean) and found[1, 11] == 34.0  # rows 33 and 34; 33 has no units
     assert len(found) == 14 and all(v == 0.0 for (item, _), v in found.items() if item == 2)
+
+
+def _steps(df, *names):
+    """How often each operator occurs in the plan of ``df``."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    return [sum(line.lstrip(" :+-*()0123456789").startswith(name) for line in lines) for name in names]
+
+
+@pytest.mark.parametrize("cluster_by", [("store_id", "item_id"), ("store_id", "sale_date")])
+def test_item_rows_count_once_with_null_keys_and_units(spark, cluster_by):
+    day = dt.date(2024, 1, 1)
+    rows = [(day, 1, 1, 5), (day, 1, 1, 5), (day, 1, 1, None), (day, 1, 2, None), (day, 1, 2, None)]
+    rows += [(None, 1, 1, 3), (None, 1, 1, 3), (day, None, 1, 2), (day, 1, None, 4), (day, 1, None, 4)]
+    units = spark.createDataFrame(rows, "sale_date date, store_id bigint, item_id bigint, units bigint")
+    found = tables.clean_item_units(units, cluster_by).select("sale_date", "store_id", "item_id", "units").collect()
+    expected = {(day, 1, 1, 5), (day, 1, 2, None), (None, 1, 1, 3), (day, None, 1, 2), (day, 1, None, 4)}
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
+
+
+def test_item_features_sort_rows_once_and_hash_none(spark, odd):
+    assert _steps(PF.item_feature_frame(spark, odd), "Exchange", "Sort ", "HashAggregate") == [1, 1, 0]
