@@ -14,6 +14,7 @@ from tillcast.operators.features import ITEM_MODEL_INPUTS
 from tillcast.operators.trees import FlatForest, shared
 from tillcast.plans import features as PF
 from tillcast.plans import ingest as PI
+from tillcast.plans import procurement as PP
 from tillcast.plans import stats as PS
 from tillcast.sources import tables
 
@@ -243,3 +244,7 @@ def test_item_rows_count_once_with_null_keys_and_units(spark, cluster_by):
 
 def test_item_features_sort_rows_once_and_hash_none(spark, odd):
     assert _steps(PF.item_feature_frame(spark, odd), "Exchange", "Sort ", "HashAggregate") == [1, 1, 0]
+
+
+def test_reorder_point_check_sorts_rows_once(spark, odd):
+    assert _steps(PP.reorder_point_service_check(spark, odd), "Sort ")[0] == 1
