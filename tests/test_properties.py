@@ -248,3 +248,7 @@ def test_item_features_sort_rows_once_and_hash_none(spark, odd):
 
 def test_reorder_point_check_sorts_rows_once(spark, odd):
     assert _steps(PP.reorder_point_service_check(spark, odd), "Sort ")[0] == 1
+
+
+def test_seasonality_shuffles_rows_once(spark, odd):
+    assert _steps(PS.item_seasonality_test(spark, odd), "Exchange", "SortMergeJoin") == [1, 0]
