@@ -252,3 +252,10 @@ def test_reorder_point_check_sorts_rows_once(spark, odd):
 
 def test_seasonality_shuffles_rows_once(spark, odd):
     assert _steps(PS.item_seasonality_test(spark, odd), "Exchange", "SortMergeJoin") == [1, 0]
+
+
+def test_promo_lift_joins_item_rows_where_they_lie(spark, odd):
+    plan = PS.item_promo_lift(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    # Only the ends of a pair are grouped by article and store; units are shuffled by store and day alone.
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(store_id" in line and "item_id" in line]
+    assert len(exchanges) == 1
