@@ -17,6 +17,7 @@ from tillcast.plans import ingest as PI
 from tillcast.plans import procurement as PP
 from tillcast.plans import stats as PS
 from tillcast.sources import tables
+from tillcast.sources.store_days import latest_rows
 
 SALES_DDL = "store_id bigint, sale_date date, sales bigint, promo int, state_holiday string, school_holiday int, day_of_week int, open int"
 
@@ -259,3 +260,8 @@ def test_promo_lift_joins_item_rows_where_they_lie(spark, odd):
     # Only the ends of a pair are grouped by article and store; units are shuffled by store and day alone.
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(store_id" in line and "item_id" in line]
     assert len(exchanges) == 1
+
+
+def test_merged_deliveries_are_sorted_after_the_shuffle(spark, odd):
+    plan = latest_rows(tables.read_daily_sales(spark, odd))._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" in plan.split("Exchange hashpartitioning")[0] and "SortAggregate" not in plan.split("Exchange hashpartitioning")[1]

@@ -17,11 +17,17 @@ def read_store_days(spark: SparkSession, commit: Commit) -> DataFrame:
     return stored if len(commit.parts) == 1 else tables.latest_deliveries(stored).select(*tables.SALES_COLUMNS)
 
 
+def latest_rows(deliveries: DataFrame) -> DataFrame:
+    """The latest whole row per store and day. Few rows repeat, so they are shuffled first and sorted
+    only once, in the partitions where they end up."""
+    return tables.latest_deliveries(deliveries.repartition("store_id", "sale_date")).select(*tables.SALES_COLUMNS)
+
+
 def merge_deliveries(log: CommitLog, before: Commit, deliveries: DataFrame, rows: int, progress: dict) -> Commit:
     """Write the latest row per store-day of ``deliveries`` (about ``rows`` of them) as a part and commit it."""
     kept, taken_in = split_parts(before.parts, rows)
     if taken_in:
         deliveries = deliveries.select(*tables.SALES_COLUMNS).unionByName(read_store_days(log.spark, Commit(parts=taken_in)))
     folder = log.new_folder()
-    tables.latest_deliveries(deliveries).select(*tables.SALES_COLUMNS).write.parquet(folder)
+    latest_rows(deliveries).write.parquet(folder)
     return log.commit(before, [*kept, Part(folder, rows + sum(part.rows for part in taken_in))], progress)
